@@ -10,11 +10,14 @@ logic lives in ``sirenscope.plans``, ``sirenscope.operators`` and
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sirenscope.operators import dedup
-from sirenscope.plans import clean, enrich, summaries, weather
+from sirenscope.plans import calls as calls_plans
+from sirenscope.plans import clean, enrich, quality, reports, summaries, weather
+from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import ensure_utc
-from sirenscope.sources.tables import read_table
+from sirenscope.sources.tables import LANDED_TABLES, read_table
 
 CALL_COLUMNS = [
     "INCIDENT_NUMBER",
@@ -174,3 +177,254 @@ def calls_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tract and census year: rate, dense rank and quintile."""
     ensure_utc(spark)
     return summaries.calls_per_capita(enriched_from_tables(spark, data_dir))
+
+
+# ---------------------------------------------------------------- call analytics
+# "Deduplicated calls" are the cleaned latest landing of each call number.
+
+
+def grid_cell_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated calls per year in 1/64-degree grid cells."""
+    ensure_utc(spark)
+    return calls_plans.grid_cell_counts(_deduplicated_calls(spark, data_dir))
+
+
+def hour_weekday_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated calls by weekday and hour, with shares of all calls."""
+    ensure_utc(spark)
+    return calls_plans.hour_weekday_profile(_deduplicated_calls(spark, data_dir))
+
+
+def _assigned_deduplicated_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enrich.call_tract_assignment(_deduplicated_calls(spark, data_dir), _latest_tracts(spark, data_dir))
+
+
+def top_types_per_tract(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each tract's three most frequent call types."""
+    ensure_utc(spark)
+    return calls_plans.top_types_per_tract(_assigned_deduplicated_calls(spark, data_dir))
+
+
+def tract_monthly_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated calls per tract and month."""
+    ensure_utc(spark)
+    return calls_plans.tract_monthly_calls(_assigned_deduplicated_calls(spark, data_dir))
+
+
+def top_call_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The twenty normalised addresses with the most calls."""
+    ensure_utc(spark)
+    return calls_plans.top_call_addresses(_deduplicated_calls(spark, data_dir))
+
+
+def approx_distinct_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month, a sketch estimate of distinct calling addresses."""
+    ensure_utc(spark)
+    return calls_plans.approx_distinct_addresses(_deduplicated_calls(spark, data_dir))
+
+
+def approx_daily_volume_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile of daily calls per call type."""
+    ensure_utc(spark)
+    return calls_plans.daily_volume_quantiles(_deduplicated_calls(spark, data_dir))
+
+
+def heavy_hitter_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Addresses holding at least 1% of all calls."""
+    ensure_utc(spark)
+    return calls_plans.heavy_hitter_addresses(_deduplicated_calls(spark, data_dir))
+
+
+def stratified_call_sample(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    """A reproducible 1% sample of deduplicated calls, even across call types."""
+    ensure_utc(spark)
+    return calls_plans.stratified_call_sample(_deduplicated_calls(spark, data_dir), fraction, seed)
+
+
+def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days whose call count is far above the preceding four weeks."""
+    ensure_utc(spark)
+    return calls_plans.daily_volume_anomalies(_deduplicated_calls(spark, data_dir))
+
+
+def grid_hotspot_gi_star(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
+    """Getis-Ord Gi* hot spots among a year's grid cells."""
+    ensure_utc(spark)
+    cells = calls_plans.grid_cell_counts(_deduplicated_calls(spark, data_dir))
+    return reports.grid_hotspot_gi_star(cells.filter(F.col("incident_year") == year))
+
+
+def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call month, landing lag statistics and late landings."""
+    ensure_utc(spark)
+    return calls_plans.ingestion_lag_profile(clean.clean_incidents(_calls(spark, data_dir)))
+
+
+def call_revision_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls whose type changed between landings."""
+    ensure_utc(spark)
+    landed = read_table(spark, data_dir, "fire_calls", ["INCIDENT_NUMBER", "TYPE", "_INGESTED_AT_UTC"])
+    return calls_plans.call_revision_report(landed)
+
+
+def coordinate_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call year, how call locations were obtained."""
+    ensure_utc(spark)
+    located = clean.clean_incidents(_calls(spark, data_dir), keep_raw_location=True)
+    assigned = enrich.call_tract_assignment(located, _latest_tracts(spark, data_dir))
+    return reports.coordinate_quality_audit(assigned)
+
+
+# ---------------------------------------------------------------- refresh-built reports
+
+
+def _refreshed_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
+    return enriched_from_tables(spark, data_dir, deduplicate=True)
+
+
+def _refreshed_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.weather_impact(_refreshed_enriched(spark, data_dir))
+
+
+def _refreshed_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
+    return summaries.calls_per_capita(_refreshed_enriched(spark, data_dir))
+
+
+def weather_call_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of daily calls with each daily weather measure."""
+    ensure_utc(spark)
+    return reports.weather_call_correlation(_refreshed_daily(spark, data_dir))
+
+
+def seasonal_call_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per active day and weather per calendar month."""
+    ensure_utc(spark)
+    return reports.seasonal_call_profile(_refreshed_daily(spark, data_dir))
+
+
+def weather_volume_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Linear model of daily calls on daily weather."""
+    ensure_utc(spark)
+    return reports.weather_volume_regression(_refreshed_daily(spark, data_dir))
+
+
+def income_equity_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call burden by tract income quintile per census year."""
+    ensure_utc(spark)
+    return reports.income_equity_quintiles(_refreshed_per_capita(spark, data_dir))
+
+
+def tract_rate_change(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Year-over-year change of tract call rates."""
+    ensure_utc(spark)
+    return reports.tract_rate_change(_refreshed_per_capita(spark, data_dir))
+
+
+def top_tracts_by_rate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten highest-rate tracts of each census year."""
+    ensure_utc(spark)
+    return reports.top_tracts_by_rate(_refreshed_per_capita(spark, data_dir))
+
+
+def type_mix_by_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Call-type mix under each present-weather condition."""
+    ensure_utc(spark)
+    return reports.type_mix_by_weather(_refreshed_enriched(spark, data_dir))
+
+
+def census_coverage_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per call year, calls that found a tract and census figures."""
+    ensure_utc(spark)
+    census = dedup.latest_census_snapshot(read_table(spark, data_dir, "census_rows"))
+    return reports.census_coverage_audit(_refreshed_enriched(spark, data_dir), census)
+
+
+# ---------------------------------------------------------------- tracts and weather
+
+
+def tract_polygon_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Structure and bounding box of each latest tract boundary."""
+    ensure_utc(spark)
+    return tracts_plans.tract_polygon_summary(
+        dedup.latest_tract_snapshot(read_table(spark, data_dir, "tract_shapes"))
+    )
+
+
+def tract_neighbors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of tracts sharing boundary, with the shared length."""
+    ensure_utc(spark)
+    return tracts_plans.tract_neighbors(_latest_tracts(spark, data_dir))
+
+
+def hot_tract_clusters(spark: SparkSession, data_dir: str, census_year: int = 2024) -> DataFrame:
+    """Connected clusters of a year's highest-burden tracts."""
+    ensure_utc(spark)
+    neighbors = tracts_plans.tract_neighbors(_latest_tracts(spark, data_dir))
+    return tracts_plans.hot_tract_clusters(_refreshed_per_capita(spark, data_dir), neighbors, census_year)
+
+
+def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and year, missing report hours and the longest gap."""
+    ensure_utc(spark)
+    hourly = weather.weather_hourly(clean.clean_weather(_weather_reports(spark, data_dir)))
+    return weather.weather_coverage_gaps(hourly)
+
+
+# ---------------------------------------------------------------- quality
+
+
+def derived_tables(spark: SparkSession, data_dir: str, deduplicate: bool = False, run_ts=None) -> dict[str, DataFrame]:
+    """The ten derived tables over the landed tables, by name (lazy)."""
+    calls = read_table(spark, data_dir, "fire_calls")
+    census = read_table(spark, data_dir, "census_rows")
+    shapes = read_table(spark, data_dir, "tract_shapes")
+    if deduplicate:
+        calls = dedup.latest_call_snapshot(calls)
+        census = dedup.latest_census_snapshot(census)
+        shapes = dedup.latest_tract_snapshot(shapes)
+    else:
+        calls = calls.select(*CALL_COLUMNS)
+    incidents = clean.clean_incidents(calls)
+    cleaned_weather = clean.clean_weather(_weather_reports(spark, data_dir), run_ts)
+    cleaned_census = clean.clean_census(census, run_ts)
+    cleaned_tracts = clean.clean_tracts(shapes, run_ts)
+    hourly = weather.weather_hourly(cleaned_weather)
+    enriched = enrich.incident_enriched(incidents, cleaned_tracts, cleaned_census, hourly)
+    return {
+        "clean_incidents": incidents,
+        "clean_weather": cleaned_weather,
+        "clean_census": cleaned_census,
+        "clean_tracts": cleaned_tracts,
+        "weather_hourly": hourly,
+        "incident_enriched": enriched,
+        "spatial_hotspots": summaries.spatial_hotspots(enriched),
+        "weather_impact": summaries.weather_impact(enriched),
+        "call_volume_trends": summaries.call_volume_trends(enriched),
+        "calls_per_capita": summaries.calls_per_capita(enriched),
+    }
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 25 declared not-null and unique checks over the derived tables."""
+    ensure_utc(spark)
+    return quality.quality_report(derived_tables(spark, data_dir))
+
+
+def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL counts of every column of the six landed tables."""
+    ensure_utc(spark)
+    return quality.column_null_profile({name: read_table(spark, data_dir, name) for name in LANDED_TABLES})
+
+
+def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated key values of the landed calls, census rows and tracts."""
+    ensure_utc(spark)
+    checks = [
+        ("fire_calls", ["INCIDENT_NUMBER"]),
+        ("census_rows", ["geoid", "year"]),
+        ("tract_shapes", ["GEOID"]),
+    ]
+    parts = [
+        quality.repeated_keys(name, read_table(spark, data_dir, name, key), key) for name, key in checks
+    ]
+    return parts[0].unionByName(parts[1]).unionByName(parts[2])

@@ -107,11 +107,13 @@ def location_coordinate(text: Column, location: Column, index: int) -> Column:
     return F.coalesce(text.cast("double"), F.get(location["coordinates"], index))
 
 
-def clean_incidents(calls: DataFrame) -> DataFrame:
+def clean_incidents(calls: DataFrame, keep_raw_location: bool = False) -> DataFrame:
     """Typed calls: one row per landed row whose call time parses.
 
     Latitude and longitude each fall back to the GeoJSON location on their
     own; the point needs both.  Repeated rows and call numbers are kept.
+    With ``keep_raw_location`` the raw ``_lat_text``, ``_lon_text`` and
+    ``_location`` fields are kept too, for location audits.
     """
     ts = parse_iso_timestamp(F.col("DATETIME"))
     typed = calls.select(
@@ -141,6 +143,7 @@ def clean_incidents(calls: DataFrame) -> DataFrame:
         "longitude",
         G.make_point(F.col("longitude"), F.col("latitude")).alias("incident_geography"),
         "ingested_at_utc",
+        *(["_lat_text", "_lon_text", "_location"] if keep_raw_location else []),
     )
 
 
