@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from sirenscope.operators import dedup
 from sirenscope.plans import calls as calls_plans
-from sirenscope.plans import clean, enrich, quality, reports, summaries, weather
+from sirenscope.plans import clean, enrich, pipeline, quality, reports, summaries, weather
 from sirenscope.plans import tracts as tracts_plans
-from sirenscope.session import ensure_utc
+from sirenscope.session import ensure_utc, run_folder
+from sirenscope.sinks import landing
+from sirenscope.sources import census_api, pages
 from sirenscope.sources.tables import LANDED_TABLES, read_table
 
 CALL_COLUMNS = [
@@ -428,3 +430,78 @@ def key_uniqueness_check(spark: SparkSession, data_dir: str) -> DataFrame:
         quality.repeated_keys(name, read_table(spark, data_dir, name, key), key) for name, key in checks
     ]
     return parts[0].unionByName(parts[1]).unionByName(parts[2])
+
+
+# ---------------------------------------------------------------- sources and sinks
+
+
+def paged_call_ingest(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Land the records of saved feed pages as call rows under their load date.
+
+    Rows are written to ``landing_dir`` (a new folder under the checkpoint
+    root by default) and read back from there.
+    """
+    ensure_utc(spark)
+    rows = pages.paged_call_rows(read_table(spark, data_dir, "call_pages"))
+    target = landing_dir or run_folder(spark, "paged_call_ingest")
+    landing.append_by_load_date(rows, target, F.col("_INGESTED_AT_UTC"))
+    return landing.read_landing(spark, target, rows.schema).select(*pages.LANDED_CALL_FIELDS)
+
+
+def census_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Text census rows from the latest valid answer of each year."""
+    ensure_utc(spark)
+    return census_api.census_response_scan(read_table(spark, data_dir, "census_responses"))
+
+
+def dated_call_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
+    """Append ``fire_calls`` as one batch under UTC load-date folders; read back."""
+    ensure_utc(spark)
+    calls = read_table(spark, data_dir, "fire_calls")
+    target = landing_dir or run_folder(spark, "dated_call_landing")
+    landing.append_by_load_date(calls, target, F.col("_INGESTED_AT_UTC"))
+    return landing.read_landing(spark, target, calls.schema)
+
+
+def ordered_call_page(spark: SparkSession, data_dir: str, offset: int = 5000, limit: int = 5000) -> DataFrame:
+    """One page of cleaned calls in time order, with 1-based positions."""
+    ensure_utc(spark)
+    return calls_plans.ordered_call_page(clean.clean_incidents(_calls(spark, data_dir)), offset, limit)
+
+
+def call_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write clean and quarantined call rows; return the quarantine."""
+    ensure_utc(spark)
+    calls = read_table(spark, data_dir, "fire_calls")
+    clean_rows, quarantined = clean.split_landed_calls(calls)
+    target = output_dir or run_folder(spark, "call_quarantine")
+    clean_rows.write.mode("errorifexists").parquet(f"{target}/clean")
+    quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine")
+
+
+def full_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_ts=None,
+    station: str | None = enrich.DEFAULT_STATION,
+    fail_on_check: bool = True,
+) -> DataFrame:
+    """Deduplicate the landed inputs, write the ten tables, report the checks.
+
+    Raises ``QualityCheckFailed`` after writing when a check fails, unless
+    ``fail_on_check`` is off.
+    """
+    ensure_utc(spark)
+    return pipeline.full_refresh(
+        spark,
+        read_table(spark, data_dir, "fire_calls"),
+        _weather_reports(spark, data_dir),
+        read_table(spark, data_dir, "census_rows"),
+        read_table(spark, data_dir, "tract_shapes"),
+        output_root or run_folder(spark, "full_refresh"),
+        run_ts,
+        station,
+        fail_on_check,
+    )

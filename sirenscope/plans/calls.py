@@ -284,3 +284,49 @@ def call_revision_report(landed: DataFrame) -> DataFrame:
         F.max_by(F.struct("_type"), "_INGESTED_AT_UTC")["_type"].alias("latest_type"),
     )
     return per_call.filter(F.col("types") >= 2)
+
+
+PAGE_ORDER = ["incident_timestamp", "incident_number", "ingested_at_utc", "incident_type", "address"]
+
+
+def ordered_call_page(calls: DataFrame, offset: int = 5000, limit: int = 5000, partitions: int | None = None) -> DataFrame:
+    """Rows ``offset + 1`` to ``offset + limit`` of the calls in time order.
+
+    Rows sort by time, then call number, landing time, type and address,
+    ascending with NULLs last; ``position`` is 1-based over all rows.  The
+    sort is range-partitioned, so no task holds more than its share of rows
+    however deep the page: per-partition row counts (one number per
+    partition) give each partition's first position, and only partitions
+    that overlap the page are read.  The sorted rows are checkpointed once
+    so both passes see the same order.
+    """
+    from sirenscope.session import cut_lineage
+
+    spark = calls.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    order = [F.col(c).asc_nulls_last() for c in PAGE_ORDER]
+    cols = ["incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"]
+    sorted_rows = (
+        calls.select(*cols)
+        .repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", F.monotonically_increasing_id())
+    )
+    sorted_rows = cut_lineage(sorted_rows)
+    part = F.shiftright(F.col("_id"), 33)
+    counts = sorted(
+        (r["p"], r["n"]) for r in sorted_rows.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect()
+    )
+    starts, running = {}, 0
+    for p, cnt in counts:
+        starts[p] = running
+        running += cnt
+    wanted = [p for p, cnt in counts if starts[p] < offset + limit and starts[p] + cnt > offset]
+    if not wanted:
+        return spark.createDataFrame([], "position long, incident_number string, incident_timestamp timestamp_ntz, incident_type string, address string, latitude double, longitude double, ingested_at_utc timestamp_ntz")
+    start_of = F.element_at(F.create_map(*[x for p in wanted for x in (F.lit(p), F.lit(starts[p]))]), part)
+    position = start_of + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
+    page = sorted_rows.filter(part.isin(wanted)).withColumn("position", position.cast("long"))
+    return page.filter((F.col("position") > offset) & (F.col("position") <= offset + limit)).select(
+        "position", "incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"
+    )

@@ -199,3 +199,43 @@ def clean_tracts(shapes: DataFrame, run_ts=None) -> DataFrame:
         G.parse_wkt_polygon(F.col("geometry")).alias("tract_geography"),
         run_timestamp(run_ts).alias("transformed_at_utc"),
     )
+
+
+QUARANTINE_COLUMNS = [
+    "INCIDENT_NUMBER",
+    "DATETIME",
+    "TYPE",
+    "ADDRESS",
+    "LATITUDE",
+    "LONGITUDE",
+    "_INGESTED_AT_UTC",
+    "landed_path",
+]
+
+
+def quarantine_reason(calls: DataFrame) -> Column:
+    """Why a landed call row cannot be cleaned, or NULL when it can.
+
+    The first that applies: no call number, no valid time, coordinate text
+    that is not a number.
+    """
+    lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
+    bad_number = (lat.isNotNull() & lat.try_cast("double").isNull()) | (
+        lon.isNotNull() & lon.try_cast("double").isNull()
+    )
+    return (
+        F.when(F.col("INCIDENT_NUMBER").isNull(), "missing_number")
+        .when(parse_iso_timestamp(F.col("DATETIME")).isNull(), "bad_time")
+        .when(bad_number, "bad_coordinate")
+    )
+
+
+def split_landed_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(clean rows unchanged, quarantined rows with ``reason``).
+
+    Together they are exactly the input multiset.
+    """
+    reason = quarantine_reason(calls)
+    clean_rows = calls.filter(reason.isNull())
+    quarantined = calls.withColumn("reason", reason).filter(F.col("reason").isNotNull())
+    return clean_rows, quarantined.select(*QUARANTINE_COLUMNS, "reason")

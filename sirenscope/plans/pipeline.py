@@ -1,0 +1,148 @@
+"""The daily full refresh: deduplicate, rebuild, write, check.
+
+Landed inputs are first reduced to their latest landings, so loading a
+snapshot again changes nothing.  The ten derived tables are written by layer,
+each replacing its previous version.  The fact table is written once and read
+back for the four summaries, so it is computed once, not four times.  The
+declared checks then run over the written tables and their report is
+written too; the run fails afterwards if any check failed, as the tables are
+already published by then.
+"""
+
+from __future__ import annotations
+
+import datetime
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sirenscope.operators import dedup
+from sirenscope.plans import clean, enrich, quality, summaries, weather
+
+LAYERS = {
+    "clean_incidents": "silver",
+    "clean_weather": "silver",
+    "clean_census": "silver",
+    "clean_tracts": "silver",
+    "weather_hourly": "intermediate",
+    "incident_enriched": "gold",
+    "spatial_hotspots": "gold",
+    "weather_impact": "gold",
+    "call_volume_trends": "gold",
+    "calls_per_capita": "gold",
+}
+
+
+class QualityCheckFailed(RuntimeError):
+    """At least one declared check failed; the tables are already written."""
+
+    def __init__(self, failed: list[str], report_path: str):
+        super().__init__(f"{len(failed)} data checks failed: {', '.join(failed)} (report: {report_path})")
+        self.failed = failed
+        self.report_path = report_path
+
+
+def table_path(root: str, name: str, version: str) -> str:
+    """Folder of one version of a derived table.
+
+    Versions sort by run time; a new run adds a version instead of deleting
+    the old one, and readers take the greatest (``current_table``).
+    """
+    return f"{root}/{LAYERS[name]}/{name}/version={version}"
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest written version of a derived table."""
+    jvm = spark.sparkContext._jvm
+    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{LAYERS[name]}/{name}")
+    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = sorted(
+        s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("version=")
+    )
+    if not versions:
+        raise FileNotFoundError(f"no version of {name} under {root}")
+    return spark.read.parquet(f"{base.toString()}/{versions[-1]}")
+
+
+def new_version(run_ts) -> str:
+    if isinstance(run_ts, str):
+        run_ts = datetime.datetime.fromisoformat(run_ts)
+    return f"{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+
+
+def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    # Each run writes into its own version folder, so nothing is overwritten.
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+
+
+def full_refresh(
+    spark: SparkSession,
+    calls: DataFrame,
+    weather_reports: DataFrame,
+    census_rows: DataFrame,
+    tract_shapes: DataFrame,
+    output_root: str,
+    run_ts=None,
+    station: str | None = enrich.DEFAULT_STATION,
+    fail_on_check: bool = True,
+) -> DataFrame:
+    """Rebuild and write all ten tables under ``output_root``; return the report.
+
+    ``run_ts`` stamps the audit columns; pass a fixed value for runs that
+    must write identical tables.  Each table gets a new version folder that
+    replaces the previous one for readers of ``current_table``.  The fact
+    table is partitioned by call year.
+    """
+    if run_ts is None:
+        run_ts = spark.sql("SELECT current_timestamp() AS t").first()["t"]
+    root = output_root.rstrip("/")
+    version = new_version(run_ts)
+    incidents = clean.clean_incidents(dedup.latest_call_snapshot(calls))
+    silver = {
+        "clean_incidents": incidents,
+        "clean_weather": clean.clean_weather(weather_reports, run_ts),
+        "clean_census": clean.clean_census(dedup.latest_census_snapshot(census_rows), run_ts),
+        "clean_tracts": clean.clean_tracts(dedup.latest_tract_snapshot(tract_shapes), run_ts),
+    }
+    for name, df in silver.items():
+        _write(df, table_path(root, name, version))
+    written = {name: spark.read.parquet(table_path(root, name, version)) for name in silver}
+    _write(weather.weather_hourly(written["clean_weather"]), table_path(root, "weather_hourly", version))
+    written["weather_hourly"] = spark.read.parquet(table_path(root, "weather_hourly", version))
+    enriched = enrich.incident_enriched(
+        written["clean_incidents"],
+        written["clean_tracts"],
+        written["clean_census"],
+        written["weather_hourly"],
+        station,
+    )
+    _write(enriched, table_path(root, "incident_enriched", version), ["incident_year"])
+    fact = (
+        spark.read.parquet(table_path(root, "incident_enriched", version))
+        .withColumn("incident_year", F.col("incident_year").cast("long"))
+        .select(*enrich.ENRICHED_COLUMNS)
+    )
+    written["incident_enriched"] = fact
+    gold = {
+        "spatial_hotspots": summaries.spatial_hotspots(fact),
+        "weather_impact": summaries.weather_impact(fact),
+        "call_volume_trends": summaries.call_volume_trends(fact),
+        "calls_per_capita": summaries.calls_per_capita(fact),
+    }
+    for name, df in gold.items():
+        _write(df, table_path(root, name, version))
+        written[name] = spark.read.parquet(table_path(root, name, version))
+    report_path = f"{root}/checks/quality_report/version={version}"
+    _write(quality.quality_report(written).coalesce(1), report_path)
+    report = spark.read.parquet(report_path)
+    failed = [
+        f"{r['table_name']}.{r['column_name']} {r['check_name']}"
+        for r in report.filter(~F.col("passed")).orderBy("table_name", "column_name", "check_name").collect()
+    ]
+    if failed and fail_on_check:
+        raise QualityCheckFailed(failed, report_path)
+    return report
