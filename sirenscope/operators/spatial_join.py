@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from sirenscope.functions import geometry as G
 from sirenscope.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, maybe_broadcast
 
-DEFAULT_CELLS_PER_DEGREE = 128
+DEFAULT_CELLS_PER_DEGREE = 256
 # Slack, in degrees, when deciding which edges touch a cell band; it only
 # keeps extra edges, so results never depend on it.
 _EDGE_MARGIN = 1e-9
@@ -32,9 +32,15 @@ def polygon_cells(
     keep: list[str],
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
 ) -> DataFrame:
-    """One row per polygon and covered grid cell, with that cell's edges.
+    """One row per polygon and covered grid cell that may hold its points.
 
-    Output columns: ``keep``, ``_cx``, ``_cy`` and ``_edges``.
+    Output columns: ``keep``, ``_cx``, ``_cy``, ``_uniform`` and ``_edges``.
+    When no edge's bounding box reaches the cell, the boundary does not
+    enter it, so every point of the cell is inside or every point is
+    outside; the cell's centre decides which, once, here.  Cells uniformly
+    outside are dropped and uniformly inside ones need no per-point test
+    (``_uniform`` true, no edges).  Other cells carry the edges a ray from
+    any of their points toward +longitude can meet.
     """
     c = float(cells_per_degree)
     boxed = polygons.select(
@@ -54,20 +60,38 @@ def polygon_cells(
             F.floor(F.col("_box.min_lat") * c), F.floor(F.col("_box.max_lat") * c)
         ).alias("_cys"),
     ).select(*keep, "_all_edges", "_cx", F.explode("_cys").alias("_cy"))
-    band_low = F.col("_cy") / c - _EDGE_MARGIN
-    band_high = (F.col("_cy") + 1) / c + _EDGE_MARGIN
-    west_edge = F.col("_cx") / c - _EDGE_MARGIN
-    edges = F.filter(
+    south = F.col("_cy") / c - _EDGE_MARGIN
+    north = (F.col("_cy") + 1) / c + _EDGE_MARGIN
+    west = F.col("_cx") / c - _EDGE_MARGIN
+    east = (F.col("_cx") + 1) / c + _EDGE_MARGIN
+    band_edges = F.filter(
         "_all_edges",
-        lambda e: (F.least(e["y1"], e["y2"]) <= band_high)
-        & (F.greatest(e["y1"], e["y2"]) >= band_low)
-        & (F.greatest(e["x1"], e["x2"]) >= west_edge),
+        lambda e: (F.least(e["y1"], e["y2"]) <= north)
+        & (F.greatest(e["y1"], e["y2"]) >= south)
+        & (F.greatest(e["x1"], e["x2"]) >= west),
     )
-    return (
-        cells.select(*keep, "_cx", "_cy", edges.alias("_edges"))
-        # A cell with no edges east of its west side cannot hold a point of
-        # this polygon: any inside point would see an odd number of them.
-        .filter(F.size("_edges") > 0)
+    banded = cells.select(*keep, "_cx", "_cy", band_edges.alias("_band"))
+    # A point inside the polygon sees an odd number of edges to its east, so
+    # a cell without any can hold none of its points.
+    banded = banded.filter(F.size("_band") > 0)
+    touched = F.exists(
+        "_band",
+        lambda e: (F.least(e["x1"], e["x2"]) <= east) & (F.greatest(e["x1"], e["x2"]) >= west),
+    )
+    centre_x = (F.col("_cx") + 0.5) / c
+    centre_y = (F.col("_cy") + 0.5) / c
+    classified = banded.withColumns(
+        {
+            "_uniform": ~touched,
+            "_centre_in": G.strictly_contains(centre_x, centre_y, F.col("_band")),
+        }
+    )
+    return classified.filter(~F.col("_uniform") | F.col("_centre_in")).select(
+        *keep,
+        "_cx",
+        "_cy",
+        "_uniform",
+        F.when(F.col("_uniform"), F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).otherwise(F.col("_band")).alias("_edges"),
     )
 
 
@@ -91,7 +115,7 @@ def point_in_polygon_join(
     c = float(cells_per_degree)
     cells = polygon_cells(polygons, polygon_col, polygon_keep, cells_per_degree)
     cells = maybe_broadcast(
-        cells, F.size("_edges") * 40 + 64 * (len(polygon_keep) + 2), broadcast_limit_bytes
+        cells, F.size("_edges") * 40 + 64 * (len(polygon_keep) + 3), broadcast_limit_bytes
     )
     px, py = F.col(lon_col), F.col(lat_col)
     keyed = points.withColumns(
@@ -100,6 +124,6 @@ def point_in_polygon_join(
     cond = (
         (keyed["_pcx"] == cells["_cx"])
         & (keyed["_pcy"] == cells["_cy"])
-        & G.strictly_contains(px, py, cells["_edges"])
+        & (cells["_uniform"] | G.strictly_contains(px, py, cells["_edges"]))
     )
-    return keyed.join(cells, cond, "left").drop("_pcx", "_pcy", "_cx", "_cy", "_edges")
+    return keyed.join(cells, cond, "left").drop("_pcx", "_pcy", "_cx", "_cy", "_uniform", "_edges")
