@@ -14,12 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from sirenscope.functions.schemas import schema
+
 log = logging.getLogger(__name__)
 
 DEFAULT_STATION = "XSW00090017"
 DEFAULT_PATH_TEMPLATE = "{root}/{year}/{station}_{year}.parquet"
 # Columns of the yearly files that downstream cleaning reads, with types.
-YEARLY_SCHEMA = StructType.fromDDL(
+YEARLY_SCHEMA = schema(
     "STATION string, Station_name string, DATE string, Year bigint, Minute bigint, "
     "temperature double, REM string, temperature_Report_Type string, landed_path string"
 )
