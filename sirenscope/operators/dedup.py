@@ -67,3 +67,28 @@ def latest_tract_snapshot(shapes: DataFrame) -> DataFrame:
         [F.col("landed_path").desc(), F.col("geometry").asc_nulls_last()]
         + [F.col(c).asc_nulls_last() for c in rest],
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names) for
+# the snapshot rules above.
+LATEST_CENSUS_SNAPSHOT_SQL = """
+SELECT DISTINCT c.*
+FROM census_rows c
+JOIN (SELECT geoid, year, max(landed_path) AS latest
+      FROM census_rows WHERE geoid IS NOT NULL GROUP BY geoid, year) m
+  ON c.geoid = m.geoid AND c.year = m.year AND c.landed_path = m.latest
+"""
+
+LATEST_TRACT_SNAPSHOT_SQL = """
+SELECT GEOID, STATEFP, COUNTYFP, TRACTCE, NAME, NAMELSAD, MTFCC, FUNCSTAT, ALAND, AWATER,
+       INTPTLAT, INTPTLON, geometry, landed_path
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY GEOID
+    ORDER BY landed_path DESC, geometry ASC NULLS LAST, STATEFP ASC NULLS LAST, COUNTYFP ASC NULLS LAST,
+             TRACTCE ASC NULLS LAST, NAME ASC NULLS LAST, NAMELSAD ASC NULLS LAST, MTFCC ASC NULLS LAST,
+             FUNCSTAT ASC NULLS LAST, ALAND ASC NULLS LAST, AWATER ASC NULLS LAST, INTPTLAT ASC NULLS LAST,
+             INTPTLON ASC NULLS LAST) AS rn
+  FROM tract_shapes WHERE GEOID IS NOT NULL)
+WHERE rn = 1
+"""

@@ -330,3 +330,67 @@ def ordered_call_page(calls: DataFrame, offset: int = 5000, limit: int = 5000, p
     return page.filter((F.col("position") > offset) & (F.col("position") <= offset + limit)).select(
         "position", "incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"
     )
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# Deduplicated, cleaned calls: the latest landing per call number (rows
+# without a number kept once each), then the ISO time parse and the
+# coordinate fallback (DuckDB lists are 1-based).
+DEDUPLICATED_CALLS_SQL = r"""
+WITH ranked AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY INCIDENT_NUMBER,
+      CASE WHEN INCIDENT_NUMBER IS NULL THEN
+        struct_pack(d := DATETIME, t := TYPE, a := ADDRESS, la := LATITUDE, lo := LONGITUDE,
+                    r := REPORT_LOCATION, i := _INGESTED_AT_UTC, p := landed_path) END
+    ORDER BY _INGESTED_AT_UTC DESC, landed_path DESC, DATETIME ASC NULLS LAST, TYPE ASC NULLS LAST,
+             ADDRESS ASC NULLS LAST, LATITUDE ASC NULLS LAST, LONGITUDE ASC NULLS LAST) AS rn
+  FROM fire_calls),
+latest AS (SELECT * FROM ranked WHERE rn = 1),
+timed AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(DATETIME, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+         THEN try_cast(replace(DATETIME, 'T', ' ') AS TIMESTAMP) END AS ts,
+    coalesce(CAST(LATITUDE AS DOUBLE), REPORT_LOCATION.coordinates[2]) AS lat,
+    coalesce(CAST(LONGITUDE AS DOUBLE), REPORT_LOCATION.coordinates[1]) AS lon
+  FROM latest)
+SELECT * FROM timed WHERE ts IS NOT NULL
+"""
+
+HOUR_WEEKDAY_PROFILE_SQL = f"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
+cells AS (SELECT CAST(isodow(ts) AS BIGINT) AS day_of_week, CAST(hour(ts) AS BIGINT) AS hour_of_day,
+                 count(*) AS calls FROM calls GROUP BY 1, 2)
+SELECT day_of_week, hour_of_day, calls, calls / sum(calls) OVER () AS share FROM cells
+"""
+
+GRID_CELL_COUNTS_SQL = f"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL})
+SELECT CAST(year(ts) AS BIGINT) AS incident_year, CAST(floor(lon * 64) AS BIGINT) AS cell_x,
+       CAST(floor(lat * 64) AS BIGINT) AS cell_y, count(*) AS calls
+FROM calls WHERE lat IS NOT NULL AND lon IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+TOP_CALL_ADDRESSES_SQL = rf"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
+keyed AS (SELECT NULLIF(upper(trim(regexp_replace(ADDRESS, '\s+', ' ', 'g'))), '') AS address_key, ts FROM calls),
+counted AS (SELECT address_key, count(*) AS calls, min(ts) AS first_call, max(ts) AS last_call
+            FROM keyed WHERE address_key IS NOT NULL GROUP BY address_key)
+SELECT row_number() OVER (ORDER BY calls DESC, address_key ASC) AS position, address_key, calls, first_call, last_call
+FROM counted ORDER BY calls DESC, address_key ASC LIMIT 20
+"""
+
+CALL_REVISION_REPORT_SQL = """
+WITH landings AS (
+  SELECT INCIDENT_NUMBER, _INGESTED_AT_UTC, min(TYPE) AS type_
+  FROM fire_calls WHERE INCIDENT_NUMBER IS NOT NULL GROUP BY 1, 2),
+per_call AS (
+  SELECT INCIDENT_NUMBER, count(*) AS landings,
+         arg_min(type_, _INGESTED_AT_UTC) AS first_type, arg_max(type_, _INGESTED_AT_UTC) AS latest_type
+  FROM landings GROUP BY 1),
+types AS (
+  SELECT INCIDENT_NUMBER, count(DISTINCT TYPE) AS types
+  FROM fire_calls WHERE INCIDENT_NUMBER IS NOT NULL GROUP BY 1)
+SELECT p.INCIDENT_NUMBER, p.landings, t.types, p.first_type, p.latest_type
+FROM per_call p JOIN types t USING (INCIDENT_NUMBER) WHERE t.types >= 2
+"""

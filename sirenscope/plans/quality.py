@@ -120,3 +120,17 @@ def repeated_keys(table_name: str, df: DataFrame, key: Sequence[str]) -> DataFra
         F.array(*[F.col(k).cast("string") for k in key]).alias("key_value"),
         F.col("occurrences").cast("long"),
     )
+
+
+# Reference SQL (DuckDB) for the repeated keys of the landed tables.
+KEY_UNIQUENESS_CHECK_SQL = """
+SELECT 'fire_calls' AS table_name, ['INCIDENT_NUMBER'] AS key_columns, [INCIDENT_NUMBER] AS key_value,
+       count(*) AS occurrences
+FROM fire_calls WHERE INCIDENT_NUMBER IS NOT NULL GROUP BY INCIDENT_NUMBER HAVING count(*) > 1
+UNION ALL
+SELECT 'census_rows', ['geoid', 'year'], [geoid, CAST(year AS VARCHAR)], count(*)
+FROM census_rows WHERE geoid IS NOT NULL AND year IS NOT NULL GROUP BY geoid, year HAVING count(*) > 1
+UNION ALL
+SELECT 'tract_shapes', ['GEOID'], [GEOID], count(*)
+FROM tract_shapes WHERE GEOID IS NOT NULL GROUP BY GEOID HAVING count(*) > 1
+"""
