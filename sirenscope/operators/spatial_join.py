@@ -19,11 +19,9 @@ from pyspark.sql import functions as F
 
 from sirenscope.functions import geometry as G
 from sirenscope.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, maybe_broadcast
+from sirenscope.session import cut_lineage
 
-DEFAULT_CELLS_PER_DEGREE = 256
-# Slack, in degrees, when deciding which edges touch a cell band; it only
-# keeps extra edges, so results never depend on it.
-_EDGE_MARGIN = 1e-9
+DEFAULT_CELLS_PER_DEGREE = 512
 
 
 def polygon_cells(
@@ -32,66 +30,70 @@ def polygon_cells(
     keep: list[str],
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
 ) -> DataFrame:
-    """One row per polygon and covered grid cell that may hold its points.
+    """One row per polygon and grid cell that may hold its points.
 
     Output columns: ``keep``, ``_cx``, ``_cy``, ``_uniform`` and ``_edges``.
-    When no edge's bounding box reaches the cell, the boundary does not
-    enter it, so every point of the cell is inside or every point is
-    outside; the cell's centre decides which, once, here.  Cells uniformly
-    outside are dropped and uniformly inside ones need no per-point test
-    (``_uniform`` true, no edges).  Other cells carry the edges a ray from
-    any of their points toward +longitude can meet.
+    Edges are first spread over the grid rows (latitude bands) their boxes
+    cover and gathered per polygon and row.  A cell of a row can hold points
+    of the polygon only between the row's westmost and eastmost edge; it
+    keeps the row's edges that reach its column or lie east of it, which are
+    all an eastward ray from a point of the cell can meet.  When no edge's
+    box covers the cell, the boundary does not enter it, so all its points
+    share the inside test of its centre, decided here once: such cells are
+    dropped when outside and need no per-point test when inside.  Cell
+    indices come from ``floor(coordinate * cells_per_degree)`` for edges and
+    points alike, so the cuts are exact.
     """
     c = float(cells_per_degree)
-    boxed = polygons.select(
-        *keep,
-        G.polygon_edges(F.col(polygon_col)).alias("_all_edges"),
-        G.bounding_box(F.col(polygon_col)).alias("_box"),
+    numbered = polygons.select(*keep, F.col(polygon_col).alias("_poly")).withColumn(
+        "_pid", F.monotonically_increasing_id()
     )
-    cells = boxed.select(
+    edges = numbered.select(*keep, "_pid", F.explode(G.polygon_edges(F.col("_poly"))).alias("e"))
+    e = F.col("e")
+    cell_edges = edges.select(
         *keep,
-        "_all_edges",
-        F.explode(
-            F.sequence(
-                F.floor(F.col("_box.min_lon") * c), F.floor(F.col("_box.max_lon") * c)
-            )
-        ).alias("_cx"),
-        F.sequence(
-            F.floor(F.col("_box.min_lat") * c), F.floor(F.col("_box.max_lat") * c)
-        ).alias("_cys"),
-    ).select(*keep, "_all_edges", "_cx", F.explode("_cys").alias("_cy"))
-    south = F.col("_cy") / c - _EDGE_MARGIN
-    north = (F.col("_cy") + 1) / c + _EDGE_MARGIN
-    west = F.col("_cx") / c - _EDGE_MARGIN
-    east = (F.col("_cx") + 1) / c + _EDGE_MARGIN
-    band_edges = F.filter(
-        "_all_edges",
-        lambda e: (F.least(e["y1"], e["y2"]) <= north)
-        & (F.greatest(e["y1"], e["y2"]) >= south)
-        & (F.greatest(e["x1"], e["x2"]) >= west),
+        "_pid",
+        F.struct(
+            e["x1"].alias("x1"),
+            e["y1"].alias("y1"),
+            e["x2"].alias("x2"),
+            e["y2"].alias("y2"),
+            F.floor(F.least(e["x1"], e["x2"]) * c).alias("cx0"),
+            F.floor(F.greatest(e["x1"], e["x2"]) * c).alias("cx1"),
+        ).alias("e"),
+        F.floor(F.least(e["y1"], e["y2"]) * c).alias("_cy0"),
+        F.floor(F.greatest(e["y1"], e["y2"]) * c).alias("_cy1"),
     )
-    banded = cells.select(*keep, "_cx", "_cy", band_edges.alias("_band"))
-    # A point inside the polygon sees an odd number of edges to its east, so
-    # a cell without any can hold none of its points.
-    banded = banded.filter(F.size("_band") > 0)
-    touched = F.exists(
-        "_band",
-        lambda e: (F.least(e["x1"], e["x2"]) <= east) & (F.greatest(e["x1"], e["x2"]) >= west),
+    rows = cell_edges.select(*keep, "_pid", "e", F.explode(F.sequence("_cy0", "_cy1")).alias("_cy"))
+    bands = rows.groupBy("_pid", "_cy", *keep).agg(
+        F.collect_list("e").alias("_row_edges"),
+        F.min("e.cx0").alias("_west"),
+        F.max("e.cx1").alias("_east"),
+    )
+    cells = bands.select(
+        *keep, "_cy", "_row_edges", F.explode(F.sequence("_west", "_east")).alias("_cx")
     )
+    reach = F.filter("_row_edges", lambda x: x["cx1"] >= F.col("_cx"))
+    cells = cells.select(*keep, "_cx", "_cy", reach.alias("_band"))
+    touched = F.exists("_band", lambda x: x["cx0"] <= F.col("_cx"))
     centre_x = (F.col("_cx") + 0.5) / c
     centre_y = (F.col("_cy") + 0.5) / c
-    classified = banded.withColumns(
+    classified = cells.withColumns(
         {
             "_uniform": ~touched,
             "_centre_in": G.strictly_contains(centre_x, centre_y, F.col("_band")),
         }
     )
+    plain = F.transform(
+        "_band",
+        lambda x: F.struct(x["x1"].alias("x1"), x["y1"].alias("y1"), x["x2"].alias("x2"), x["y2"].alias("y2")),
+    )
     return classified.filter(~F.col("_uniform") | F.col("_centre_in")).select(
         *keep,
         "_cx",
         "_cy",
         "_uniform",
-        F.when(F.col("_uniform"), F.array().cast("array<struct<x1:double,y1:double,x2:double,y2:double>>")).otherwise(F.col("_band")).alias("_edges"),
+        F.when(F.col("_uniform"), F.array().cast(G.ArrayType(G.EDGE))).otherwise(plain).alias("_edges"),
     )
 
 
@@ -113,7 +115,9 @@ def point_in_polygon_join(
     excluded.  ``polygon_keep`` columns must not clash with ``points``.
     """
     c = float(cells_per_degree)
-    cells = polygon_cells(polygons, polygon_col, polygon_keep, cells_per_degree)
+    # The cell table is small and built once: checkpointed, then measured and
+    # broadcast (or shuffled on the cell key when it is too large).
+    cells = cut_lineage(polygon_cells(polygons, polygon_col, polygon_keep, cells_per_degree))
     cells = maybe_broadcast(
         cells, F.size("_edges") * 40 + 64 * (len(polygon_keep) + 3), broadcast_limit_bytes
     )
