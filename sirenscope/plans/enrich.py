@@ -2,9 +2,9 @@
 
 Three left joins.  Tract: a point-in-polygon grid join.  Census: tract and
 the call's year.  Weather: the same clock hour at one station.  The census
-and hourly-weather sides are small dimension tables, broadcast after their
-size is measured, so at any scale the fact table streams through one
-map-only stage with no shuffle of the calls.
+and hourly-weather sides are small dimension tables: each is checkpointed
+once, measured and broadcast, so at any scale the fact table streams
+through one map-only stage with no shuffle of the calls.
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ from sirenscope.functions.timestamps import truncate
 from sirenscope.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, maybe_broadcast
 from sirenscope.operators.spatial_join import DEFAULT_CELLS_PER_DEGREE, point_in_polygon_join
 from sirenscope.plans.clean import INCIDENT_COLUMNS
+from sirenscope.session import cut_lineage
 
 DEFAULT_STATION = "XSW00090017"
 
@@ -96,7 +97,7 @@ def incident_enriched(
         "total_population",
         "median_household_income",
     )
-    demographics = maybe_broadcast(demographics, 96, broadcast_limit_bytes)
+    demographics = maybe_broadcast(cut_lineage(demographics), 96, broadcast_limit_bytes)
     with_census = with_tract.join(
         demographics,
         (F.col("tract_geoid") == F.col("_c_geoid"))
@@ -116,7 +117,7 @@ def incident_enriched(
         "visibility_km",
         "present_weather",
     )
-    weather = maybe_broadcast(weather, 96, broadcast_limit_bytes)
+    weather = maybe_broadcast(cut_lineage(weather), 96, broadcast_limit_bytes)
     joined = with_census.join(
         weather, truncate("hour", F.col("incident_timestamp")) == F.col("_w_hour"), "left"
     )
