@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sirenscope.operators import dedup
 from sirenscope.plans import calls as calls_plans
-from sirenscope.plans import clean, enrich, pipeline, quality, reports, summaries, weather
+from sirenscope.plans import clean, enrich, quality, refresh, reports, summaries, weather
 from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import ensure_utc, run_folder
 from sirenscope.sinks import landing
@@ -494,7 +494,7 @@ def full_refresh(
     ``fail_on_check`` is off.
     """
     ensure_utc(spark)
-    return pipeline.full_refresh(
+    return refresh.full_refresh(
         spark,
         read_table(spark, data_dir, "fire_calls"),
         _weather_reports(spark, data_dir),
@@ -505,3 +505,9 @@ def full_refresh(
         station,
         fail_on_check,
     )
+
+
+def call_location_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
+    """Deduplicated call points grouped into ``k`` k-means clusters."""
+    ensure_utc(spark)
+    return calls_plans.call_location_clusters(_deduplicated_calls(spark, data_dir), k, seed)

@@ -394,3 +394,38 @@ types AS (
 SELECT p.INCIDENT_NUMBER, p.landings, t.types, p.first_type, p.latest_type
 FROM per_call p JOIN types t USING (INCIDENT_NUMBER) WHERE t.types >= 2
 """
+
+
+def call_location_clusters(calls: DataFrame, k: int = 8, seed: int = 42, max_iter: int = 30) -> DataFrame:
+    """Group call points into ``k`` spatial clusters with Spark's k-means.
+
+    Uses MLlib's distributed k-means (k-means|| initialisation), so each
+    iteration is one pass with a map-side combine of per-cluster sums; only
+    the ``k`` centres travel to the driver.  Points at latitude and
+    longitude 0 are placeholders, not locations, and are left out.  One row
+    per cluster: centre, number of calls and the within-cluster sum of
+    squared distances (degrees squared).
+    """
+    from pyspark.ml.clustering import KMeans
+    from pyspark.ml.feature import VectorAssembler
+
+    points = calls.filter(
+        F.col("incident_geography").isNotNull() & ~((F.col("latitude") == 0) & (F.col("longitude") == 0))
+    ).select("longitude", "latitude")
+    features = VectorAssembler(inputCols=["longitude", "latitude"], outputCol="features").transform(points)
+    model = KMeans(k=k, seed=seed, maxIter=max_iter, featuresCol="features", predictionCol="cluster").fit(features)
+    centres = model.clusterCenters()
+    spark = calls.sparkSession
+    centre_df = spark.createDataFrame(
+        [(i, float(c[0]), float(c[1])) for i, c in enumerate(centres)],
+        "cluster long, center_lon double, center_lat double",
+    )
+    assigned = model.transform(features).select(F.col("cluster").cast("long"), "longitude", "latitude")
+    joined = assigned.join(F.broadcast(centre_df), "cluster")
+    sq = (F.col("longitude") - F.col("center_lon")) ** 2 + (F.col("latitude") - F.col("center_lat")) ** 2
+    stats = joined.groupBy("cluster", "center_lon", "center_lat").agg(
+        F.count("*").alias("calls"), F.sum(sq).alias("within_sum_of_squares")
+    )
+    return stats.select(
+        F.col("cluster").alias("cluster_id"), "center_lon", "center_lat", "calls", "within_sum_of_squares"
+    )

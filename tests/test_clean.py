@@ -20,6 +20,7 @@ def _calls(spark, rows):
 
 
 def test_coordinates_fall_back_independently(spark):
+    # Call numbers, addresses and coordinates here are made up for the test.
     rows = [
         ("F1", "2024-01-05T10:05:00.000", "Aid", "1 Main", None, "-122.3", ("Point", [-122.4, 47.6]), T0, "p1"),
         ("F2", "2024-01-05 11:00:00", "Aid", "2 Main", None, None, None, T0, "p1"),

@@ -74,3 +74,18 @@ def test_malformed_wkt_fails(spark):
     df = spark.createDataFrame([("LINESTRING (0 0, 1 1)",)], "w string")
     with pytest.raises(PySparkException):
         df.select(G.parse_wkt_polygon(F.col("w"))).collect()
+
+
+def test_kmeans_clusters_cover_all_points(spark):
+    from sirenscope.plans.calls import call_location_clusters
+
+    # Two made-up groups of call points far apart, plus a placeholder at zero.
+    rows = [(float(-122.3 + i * 1e-4), 47.6, "p") for i in range(20)]
+    rows += [(float(-122.1 + i * 1e-4), 47.4, "p") for i in range(10)]
+    rows += [(0.0, 0.0, "p")]
+    df = spark.createDataFrame(rows, "longitude double, latitude double, t string").withColumn(
+        "incident_geography", F.struct(F.col("longitude").alias("lon"), F.col("latitude").alias("lat"))
+    )
+    out = call_location_clusters(df, k=2).collect()
+    assert sorted(r["calls"] for r in out) == [10, 20]
+    assert all(r["within_sum_of_squares"] < 1e-4 for r in out)

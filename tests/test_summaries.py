@@ -14,6 +14,7 @@ ENRICHED_SCHEMA = (
 )
 
 
+# Enriched call rows below are made up for the tests.
 def row(ts, type_=None, tract=None, year=None, pop=None, income=None, temp_f=None, precip=None, wx=None):
     t = datetime.datetime.fromisoformat(ts)
     return (
