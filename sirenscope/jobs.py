@@ -511,3 +511,11 @@ def call_location_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed:
     """Deduplicated call points grouped into ``k`` k-means clusters."""
     ensure_utc(spark)
     return calls_plans.call_location_clusters(_deduplicated_calls(spark, data_dir), k, seed)
+
+
+def daily_volume_forecast(spark: SparkSession, data_dir: str, horizon_days: int = 28) -> DataFrame:
+    """Expected daily calls per type for the weeks after the last call day."""
+    from sirenscope.plans import forecast
+
+    ensure_utc(spark)
+    return forecast.daily_volume_forecast(_deduplicated_calls(spark, data_dir), horizon_days)
