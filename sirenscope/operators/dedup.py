@@ -92,3 +92,18 @@ FROM (
   FROM tract_shapes WHERE GEOID IS NOT NULL)
 WHERE rn = 1
 """
+
+LATEST_CALL_SNAPSHOT_SQL = """
+SELECT INCIDENT_NUMBER, DATETIME, TYPE, ADDRESS, LATITUDE, LONGITUDE, REPORT_LOCATION, _INGESTED_AT_UTC, landed_path
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY INCIDENT_NUMBER,
+      CASE WHEN INCIDENT_NUMBER IS NULL THEN
+        struct_pack(d := DATETIME, t := TYPE, a := ADDRESS, la := LATITUDE, lo := LONGITUDE,
+                    r := REPORT_LOCATION, i := _INGESTED_AT_UTC, p := landed_path) END
+    ORDER BY _INGESTED_AT_UTC DESC, landed_path DESC, DATETIME ASC NULLS LAST, TYPE ASC NULLS LAST,
+             ADDRESS ASC NULLS LAST, LATITUDE ASC NULLS LAST, LONGITUDE ASC NULLS LAST,
+             REPORT_LOCATION ASC NULLS LAST) AS rn
+  FROM fire_calls)
+WHERE rn = 1
+"""

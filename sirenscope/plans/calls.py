@@ -429,3 +429,37 @@ def call_location_clusters(calls: DataFrame, k: int = 8, seed: int = 42, max_ite
     return stats.select(
         F.col("cluster").alias("cluster_id"), "center_lon", "center_lat", "calls", "within_sum_of_squares"
     )
+
+INGESTION_LAG_PROFILE_SQL = r"""
+WITH cleaned AS (
+  SELECT INCIDENT_NUMBER AS n,
+         CASE WHEN regexp_full_match(DATETIME, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+              THEN try_cast(replace(DATETIME, 'T', ' ') AS TIMESTAMP) END AS ts,
+         CAST(_INGESTED_AT_UTC AS TIMESTAMP) AS landed
+  FROM fire_calls),
+per_call AS (
+  SELECT n, min(landed) AS landed, min(ts) AS call_time FROM cleaned
+  WHERE ts IS NOT NULL AND n IS NOT NULL GROUP BY n),
+lags AS (
+  SELECT date_trunc('month', call_time) AS incident_month,
+         (epoch_us(landed) - epoch_us(call_time)) / 3.6e9 AS lag FROM per_call)
+SELECT incident_month, count(*) AS calls, count(*) FILTER (WHERE lag > 168) AS late_calls,
+       quantile_disc(lag, 0.5) AS median_lag_hours, max(lag) AS max_lag_hours
+FROM lags GROUP BY incident_month
+"""
+
+DAILY_VOLUME_ANOMALIES_SQL = f"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
+daily AS (SELECT CAST(ts AS DATE) AS d, count(*) AS n FROM calls GROUP BY 1),
+span AS (SELECT min(d) AS lo, max(d) AS hi FROM daily),
+calendar AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+filled AS (SELECT c.d, coalesce(n, 0) AS calls FROM calendar c LEFT JOIN daily USING (d)),
+stats AS (
+  SELECT d, calls,
+         count(*) OVER w AS k, avg(calls) OVER w AS baseline_mean, stddev_samp(calls) OVER w AS baseline_stddev
+  FROM filled WINDOW w AS (ORDER BY d ROWS BETWEEN 28 PRECEDING AND 1 PRECEDING))
+SELECT d AS incident_date, calls, baseline_mean, baseline_stddev,
+       CASE WHEN baseline_stddev <> 0 THEN (calls - baseline_mean) / baseline_stddev END AS z_score,
+       CASE WHEN baseline_stddev <> 0 THEN (calls - baseline_mean) / baseline_stddev END >= 3 AS is_anomaly
+FROM stats WHERE k = 28
+"""

@@ -239,3 +239,40 @@ def split_landed_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean_rows = calls.filter(reason.isNull())
     quarantined = calls.withColumn("reason", reason).filter(F.col("reason").isNotNull())
     return clean_rows, quarantined.select(*QUARANTINE_COLUMNS, "reason")
+
+
+# Reference SQL (DuckDB, tables registered as views under their names).
+# The ISO time test and parse shared by the call queries.
+ISO_TIME_SQL = r"""CASE WHEN regexp_full_match(DATETIME, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+         THEN try_cast(replace(DATETIME, 'T', ' ') AS TIMESTAMP) END"""
+
+CLEAN_INCIDENTS_SQL = f"""
+WITH typed AS (
+  SELECT INCIDENT_NUMBER AS incident_number, {ISO_TIME_SQL} AS incident_timestamp, TYPE AS incident_type,
+         ADDRESS AS address,
+         coalesce(CAST(LATITUDE AS DOUBLE), REPORT_LOCATION.coordinates[2]) AS latitude,
+         coalesce(CAST(LONGITUDE AS DOUBLE), REPORT_LOCATION.coordinates[1]) AS longitude,
+         CAST(_INGESTED_AT_UTC AS TIMESTAMP) AS ingested_at_utc
+  FROM fire_calls)
+SELECT incident_number, incident_timestamp,
+       CAST(year(incident_timestamp) AS BIGINT) AS incident_year, CAST(month(incident_timestamp) AS BIGINT) AS incident_month,
+       CAST(day(incident_timestamp) AS BIGINT) AS incident_day, CAST(hour(incident_timestamp) AS BIGINT) AS incident_hour,
+       incident_type, address, latitude, longitude,
+       CASE WHEN latitude IS NOT NULL AND longitude IS NOT NULL
+            THEN struct_pack(lon := longitude, lat := latitude) END AS incident_geography,
+       ingested_at_utc
+FROM typed WHERE incident_timestamp IS NOT NULL
+"""
+
+CALL_QUARANTINE_SQL = f"""
+SELECT INCIDENT_NUMBER, DATETIME, TYPE, ADDRESS, LATITUDE, LONGITUDE, _INGESTED_AT_UTC, landed_path, reason
+FROM (
+  SELECT *, CASE
+    WHEN INCIDENT_NUMBER IS NULL THEN 'missing_number'
+    WHEN ({ISO_TIME_SQL}) IS NULL THEN 'bad_time'
+    WHEN (LATITUDE IS NOT NULL AND try_cast(LATITUDE AS DOUBLE) IS NULL)
+      OR (LONGITUDE IS NOT NULL AND try_cast(LONGITUDE AS DOUBLE) IS NULL) THEN 'bad_coordinate'
+  END AS reason
+  FROM fire_calls)
+WHERE reason IS NOT NULL
+"""

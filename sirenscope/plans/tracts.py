@@ -122,3 +122,27 @@ def hot_tract_clusters(per_capita: DataFrame, neighbors: DataFrame, census_year:
     return members.join(sizes, "cluster_id").select(
         "tract_geoid", "cluster_id", "cluster_size", "cluster_incidents"
     )
+
+
+# Reference SQL (DuckDB) for the polygon summary, counting brackets and
+# coordinate pairs in the text of the latest tract boundaries.
+TRACT_POLYGON_SUMMARY_SQL = r"""
+WITH latest AS (
+  SELECT GEOID, geometry FROM (
+    SELECT *, row_number() OVER (PARTITION BY GEOID ORDER BY landed_path DESC, geometry ASC) AS rn
+    FROM tract_shapes WHERE GEOID IS NOT NULL)
+  WHERE rn = 1),
+counted AS (
+  SELECT GEOID, upper(trim(geometry)) LIKE 'MULTIPOLYGON%' AS is_multi,
+         CAST(len(regexp_extract_all(geometry, '\(\s*\(')) AS BIGINT) AS parts,
+         CAST(len(regexp_extract_all(geometry, '\(\s*[-+0-9.]')) AS BIGINT) AS rings,
+         regexp_extract_all(geometry, '([-+0-9.eE]+)\s+([-+0-9.eE]+)', 1) AS lons,
+         regexp_extract_all(geometry, '([-+0-9.eE]+)\s+([-+0-9.eE]+)', 2) AS lats
+  FROM latest)
+SELECT GEOID, is_multi, parts, rings, rings - parts AS holes, CAST(len(lons) AS BIGINT) AS vertices,
+       list_min(list_transform(lons, lambda x: CAST(x AS DOUBLE))) AS min_lon,
+       list_max(list_transform(lons, lambda x: CAST(x AS DOUBLE))) AS max_lon,
+       list_min(list_transform(lats, lambda x: CAST(x AS DOUBLE))) AS min_lat,
+       list_max(list_transform(lats, lambda x: CAST(x AS DOUBLE))) AS max_lat
+FROM counted
+"""

@@ -72,3 +72,32 @@ def weather_coverage_gaps(hourly: DataFrame) -> DataFrame:
         (hours_in_year - F.col("hours_reported")).alias("hours_missing"),
         F.greatest(F.col("_inner_gap"), trailing).cast("long").alias("longest_gap_hours"),
     )
+
+
+# Reference SQL (DuckDB) for the coverage report: distinct reported clock
+# hours per station and year, gaps between them and to the year's ends.
+WEATHER_COVERAGE_GAPS_SQL = r"""
+WITH obs AS (
+  SELECT STATION AS station_id,
+         CASE WHEN regexp_full_match(DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+              THEN try_cast(replace(DATE, 'T', ' ') AS TIMESTAMP) END AS ts
+  FROM weather_obs),
+hours AS (SELECT DISTINCT station_id, CAST(year(ts) AS BIGINT) AS year, date_trunc('hour', ts) AS h
+          FROM obs WHERE ts IS NOT NULL),
+gaps AS (
+  SELECT station_id, year, h,
+         date_diff('hour',
+                   coalesce(lag(h) OVER (PARTITION BY station_id, year ORDER BY h),
+                            make_timestamp(year, 1, 1, 0, 0, 0) - INTERVAL 1 HOUR), h) - 1 AS gap_before
+  FROM hours),
+per_year AS (
+  SELECT station_id, year, count(*) AS hours_reported, max(gap_before) AS inner_gap, max(h) AS last_h
+  FROM gaps GROUP BY station_id, year)
+SELECT station_id, year,
+       date_diff('hour', make_timestamp(year, 1, 1, 0, 0, 0), make_timestamp(year + 1, 1, 1, 0, 0, 0)) AS hours_in_year,
+       hours_reported,
+       date_diff('hour', make_timestamp(year, 1, 1, 0, 0, 0), make_timestamp(year + 1, 1, 1, 0, 0, 0))
+         - hours_reported AS hours_missing,
+       greatest(inner_gap, date_diff('hour', last_h, make_timestamp(year + 1, 1, 1, 0, 0, 0)) - 1) AS longest_gap_hours
+FROM per_year
+"""

@@ -72,3 +72,27 @@ def census_response_scan(responses: DataFrame) -> DataFrame:
     if not valid_years:
         raise NoValidCensusYear("no census year returned a valid answer")
     return census_rows_from_answers(answers)
+
+
+# Reference SQL (DuckDB) for the scan: the latest valid answer per year,
+# values looked up by header name (DuckDB lists are 1-based).
+CENSUS_RESPONSE_SCAN_SQL = """
+WITH parsed AS (
+  SELECT year, requested_at,
+         CASE WHEN status = 200 AND json_valid(body) THEN json_transform(body, '[["VARCHAR"]]') END AS m
+  FROM census_responses),
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY year ORDER BY requested_at DESC) AS rn
+    FROM parsed WHERE len(m) >= 2)
+  WHERE rn = 1),
+data AS (SELECT year, m[1] AS header, unnest(m[2:]) AS r FROM latest)
+SELECT r[list_position(header, 'B01003_001E')] AS B01003_001E,
+       r[list_position(header, 'B19013_001E')] AS B19013_001E,
+       r[list_position(header, 'state')] AS state,
+       r[list_position(header, 'county')] AS county,
+       r[list_position(header, 'tract')] AS tract,
+       CAST(year AS BIGINT) AS year,
+       r[list_position(header, 'state')] || r[list_position(header, 'county')] || r[list_position(header, 'tract')] AS geoid
+FROM data
+"""

@@ -70,3 +70,22 @@ def page_records(pages: DataFrame) -> DataFrame:
 def paged_call_rows(pages: DataFrame) -> DataFrame:
     """Landed call rows from saved pages, counting each page offset once."""
     return page_records(latest_successful_pages(pages))
+
+
+# Reference SQL (DuckDB) for landed call rows from saved pages.
+PAGED_CALL_INGEST_SQL = """
+WITH latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY page_offset ORDER BY fetched_at DESC, body ASC) AS rn
+    FROM call_pages WHERE status = 200)
+  WHERE rn = 1),
+records AS (
+  SELECT fetched_at, unnest(json_transform(body,
+    '[{"incident_number":"VARCHAR","datetime":"VARCHAR","type":"VARCHAR","address":"VARCHAR",
+       "latitude":"VARCHAR","longitude":"VARCHAR","report_location":{"type":"VARCHAR","coordinates":["DOUBLE"]}}]')) AS r
+  FROM latest)
+SELECT r.incident_number AS INCIDENT_NUMBER, r.datetime AS DATETIME, r.type AS TYPE, r.address AS ADDRESS,
+       r.latitude AS LATITUDE, r.longitude AS LONGITUDE, r.report_location AS REPORT_LOCATION,
+       fetched_at AS _INGESTED_AT_UTC
+FROM records
+"""

@@ -9,7 +9,8 @@ import pytest
 
 from sirenscope import jobs
 from sirenscope.operators import dedup
-from sirenscope.plans import calls, quality
+from sirenscope.plans import calls, clean, quality, tracts, weather
+from sirenscope.sources import census_api, pages
 
 TABLES = ["fire_calls", "census_rows", "tract_shapes", "weather_obs", "call_pages", "census_responses"]
 
@@ -21,10 +22,23 @@ CASES = [
     ("grid_cell_counts", jobs.grid_cell_counts, calls.GRID_CELL_COUNTS_SQL),
     ("top_call_addresses", jobs.top_call_addresses, calls.TOP_CALL_ADDRESSES_SQL),
     ("call_revision_report", jobs.call_revision_report, calls.CALL_REVISION_REPORT_SQL),
+    ("clean_incidents", jobs.clean_incidents, clean.CLEAN_INCIDENTS_SQL),
+    ("latest_call_snapshot", jobs.latest_call_snapshot, dedup.LATEST_CALL_SNAPSHOT_SQL),
+    ("call_quarantine", jobs.call_quarantine, clean.CALL_QUARANTINE_SQL),
+    ("ingestion_lag_profile", jobs.ingestion_lag_profile, calls.INGESTION_LAG_PROFILE_SQL),
+    ("daily_volume_anomalies", jobs.daily_volume_anomalies, calls.DAILY_VOLUME_ANOMALIES_SQL),
+    ("weather_coverage_gaps", jobs.weather_coverage_gaps, weather.WEATHER_COVERAGE_GAPS_SQL),
+    ("census_response_scan", jobs.census_response_scan, census_api.CENSUS_RESPONSE_SCAN_SQL),
+    ("paged_call_ingest", jobs.paged_call_ingest, pages.PAGED_CALL_INGEST_SQL),
+    ("tract_polygon_summary", jobs.tract_polygon_summary, tracts.TRACT_POLYGON_SUMMARY_SQL),
 ]
 
 
 def _norm(v):
+    if hasattr(v, "asDict"):
+        v = tuple(v)
+    if isinstance(v, dict):
+        v = tuple(v.values())
     if isinstance(v, float):
         return round(v, 9) if not math.isnan(v) else "nan"
     if isinstance(v, datetime.datetime):
