@@ -16,7 +16,7 @@ from sirenscope.operators import dedup
 from sirenscope.plans import calls as calls_plans
 from sirenscope.plans import clean, enrich, quality, refresh, reports, summaries, weather
 from sirenscope.plans import tracts as tracts_plans
-from sirenscope.session import ensure_utc, run_folder
+from sirenscope.session import cut_lineage, ensure_utc, run_folder
 from sirenscope.sinks import landing
 from sirenscope.sources import census_api, pages
 from sirenscope.sources.tables import LANDED_TABLES, read_table
@@ -375,8 +375,15 @@ def weather_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- quality
 
 
-def derived_tables(spark: SparkSession, data_dir: str, deduplicate: bool = False, run_ts=None) -> dict[str, DataFrame]:
-    """The ten derived tables over the landed tables, by name (lazy)."""
+def derived_tables(
+    spark: SparkSession, data_dir: str, deduplicate: bool = False, run_ts=None, materialize_fact: bool = False
+) -> dict[str, DataFrame]:
+    """The ten derived tables over the landed tables, by name (lazy).
+
+    With ``materialize_fact`` the fact table is checkpointed once, so that
+    several consumers (the four summaries and its own checks) read it rather
+    than each recomputing the joins.
+    """
     calls = read_table(spark, data_dir, "fire_calls")
     census = read_table(spark, data_dir, "census_rows")
     shapes = read_table(spark, data_dir, "tract_shapes")
@@ -392,6 +399,8 @@ def derived_tables(spark: SparkSession, data_dir: str, deduplicate: bool = False
     cleaned_tracts = clean.clean_tracts(shapes, run_ts)
     hourly = weather.weather_hourly(cleaned_weather)
     enriched = enrich.incident_enriched(incidents, cleaned_tracts, cleaned_census, hourly)
+    if materialize_fact:
+        enriched = cut_lineage(enriched)
     return {
         "clean_incidents": incidents,
         "clean_weather": cleaned_weather,
@@ -409,7 +418,7 @@ def derived_tables(spark: SparkSession, data_dir: str, deduplicate: bool = False
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 25 declared not-null and unique checks over the derived tables."""
     ensure_utc(spark)
-    return quality.quality_report(derived_tables(spark, data_dir))
+    return quality.quality_report(derived_tables(spark, data_dir, materialize_fact=True))
 
 
 def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
