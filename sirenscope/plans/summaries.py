@@ -134,3 +134,110 @@ def calls_per_capita(enriched: DataFrame, nulls_first: bool = True) -> DataFrame
             "incident_burden_quintile"
         ),
     )
+
+
+def _over_enriched(select_sql: str) -> str:
+    from sirenscope.plans.enrich import INCIDENT_ENRICHED_SQL
+
+    return f"WITH enriched AS ({INCIDENT_ENRICHED_SQL}){select_sql}"
+
+
+# Reference SQL (DuckDB) over the fact table's reference SQL.  Doubles round
+# half up through their shortest decimal text, as Spark's round does.
+CALLS_PER_CAPITA_SQL = _over_enriched("""
+, grouped AS (
+  SELECT census_year, tract_geoid, tract_name, tract_full_name, total_population, median_household_income,
+         count(*) AS total_incidents
+  FROM enriched WHERE tract_geoid IS NOT NULL AND total_population IS NOT NULL
+  GROUP BY census_year, tract_geoid, tract_name, tract_full_name, total_population, median_household_income),
+rated AS (
+  SELECT *, CAST(round(CAST(CAST(CAST(total_incidents AS DOUBLE) / NULLIF(total_population, 0) * 1000 AS VARCHAR)
+                       AS DECIMAL(38, 18)), 2) AS DOUBLE) AS incidents_per_1000_residents
+  FROM grouped)
+SELECT census_year, tract_geoid, tract_name, tract_full_name, total_population, median_household_income,
+       total_incidents, incidents_per_1000_residents,
+       dense_rank() OVER (PARTITION BY census_year ORDER BY incidents_per_1000_residents DESC NULLS FIRST)
+         AS incident_burden_rank,
+       ntile(5) OVER (PARTITION BY census_year ORDER BY incidents_per_1000_residents DESC NULLS FIRST,
+                      tract_geoid ASC NULLS LAST, tract_name ASC NULLS LAST, tract_full_name ASC NULLS LAST,
+                      total_population ASC NULLS LAST, median_household_income ASC NULLS LAST)
+         AS incident_burden_quintile
+FROM rated
+""")
+
+CALL_VOLUME_TRENDS_SQL = _over_enriched("""
+, monthly AS (
+  SELECT date_trunc('month', incident_timestamp) AS incident_month, incident_type, count(*) AS total_incidents,
+         count(DISTINCT date_trunc('day', incident_timestamp)) AS active_incident_days
+  FROM enriched GROUP BY 1, 2),
+rolled AS (
+  SELECT *, sum(total_incidents) OVER w AS s3, count(*) OVER w AS n3
+  FROM monthly WINDOW w AS (PARTITION BY incident_type ORDER BY incident_month ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT incident_month, incident_type, total_incidents, active_incident_days,
+       ((200 * total_incidents + active_incident_days) // (2 * active_incident_days)) / 100.0 AS avg_daily_incidents,
+       ((200 * s3 + n3) // (2 * n3)) / 100.0 AS rolling_3_month_avg_incidents
+FROM rolled
+""")
+
+
+def _mean_sql(col: str, places: int) -> str:
+    """Exact mean of a measure in millionths, rounded half away from zero."""
+    k = 10 ** (6 - places)
+    m = f"CAST(round({col} * 1000000) AS HUGEINT)"
+    return (
+        f"CASE WHEN count({col}) > 0 THEN CAST(sign(sum({m})) * ((2 * abs(sum({m})) + count({col}) * {k}) "
+        f"// (2 * count({col}) * {k})) AS DOUBLE) / {10 ** places} END"
+    )
+
+
+def _sum_sql(col: str, places: int) -> str:
+    k = 10 ** (6 - places)
+    m = f"CAST(round({col} * 1000000) AS HUGEINT)"
+    return f"CAST(sign(sum({m})) * ((2 * abs(sum({m})) + {k}) // (2 * {k})) AS DOUBLE) / {10 ** places}"
+
+
+def _mode_sql(keys: list[str], value: str, name: str, where: str) -> str:
+    key_list = ", ".join(keys)
+    return f"""{name}_counts AS (
+  SELECT {key_list}, {value} AS v, count(*) AS cnt FROM enriched WHERE {where} AND {value} IS NOT NULL
+  GROUP BY {key_list}, {value}),
+{name} AS (
+  SELECT {key_list}, arg_min(v, struct_pack(a := -cnt, b := v)) AS mode_value FROM {name}_counts GROUP BY {key_list})"""
+
+
+def _join_on(keys: list[str], left: str, right: str) -> str:
+    return " AND ".join(f"{left}.{k} IS NOT DISTINCT FROM {right}.{k}" for k in keys)
+
+
+_HOTSPOT_FILTER = "tract_geoid IS NOT NULL AND census_year IS NOT NULL"
+SPATIAL_HOTSPOTS_SQL = _over_enriched(f"""
+, grouped AS (
+  SELECT {", ".join(TRACT_YEAR_KEYS)}, count(*) AS total_incidents,
+         {_mean_sql("temperature_f", 1)} AS avg_temperature_f,
+         {_mean_sql("precipitation_6hr_mm", 2)} AS avg_precipitation_mm
+  FROM enriched WHERE {_HOTSPOT_FILTER} GROUP BY {", ".join(TRACT_YEAR_KEYS)}),
+{_mode_sql(TRACT_YEAR_KEYS, "incident_type", "type_mode", _HOTSPOT_FILTER)}
+SELECT {", ".join("g." + k for k in TRACT_YEAR_KEYS)}, g.total_incidents,
+       CASE WHEN g.total_population > 0 THEN
+         ((2 * g.total_incidents * 1000000 + g.total_population) // (2 * g.total_population) + 5) // 10 / 100.0
+       END AS incidents_per_1000_residents,
+       g.avg_temperature_f, g.avg_precipitation_mm, m.mode_value AS most_common_incident_type
+FROM grouped g LEFT JOIN type_mode m ON {_join_on(TRACT_YEAR_KEYS, "g", "m")}
+""")
+
+WEATHER_IMPACT_SQL = _over_enriched(f"""
+, daily AS (SELECT date_trunc('day', incident_timestamp) AS incident_date, * FROM enriched),
+grouped AS (
+  SELECT incident_date, count(*) AS total_incidents,
+         {_mean_sql("temperature_f", 1)} AS avg_temperature_f,
+         {_mean_sql("relative_humidity_pct", 1)} AS avg_relative_humidity_pct,
+         {_mean_sql("wind_speed_mps", 2)} AS avg_wind_speed_mps,
+         {_mean_sql("visibility_km", 2)} AS avg_visibility_km,
+         {_sum_sql("precipitation_6hr_mm", 2)} AS total_precipitation_mm
+  FROM daily GROUP BY incident_date),
+{_mode_sql(["incident_date"], "present_weather", "wx_mode", "TRUE").replace("FROM enriched", "FROM daily")},
+{_mode_sql(["incident_date"], "incident_type", "type_mode", "TRUE").replace("FROM enriched", "FROM daily")}
+SELECT g.*, w.mode_value AS dominant_weather_condition, t.mode_value AS most_common_incident_type
+FROM grouped g LEFT JOIN wx_mode w ON g.incident_date = w.incident_date
+LEFT JOIN type_mode t ON g.incident_date = t.incident_date
+""")

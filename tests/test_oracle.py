@@ -68,3 +68,31 @@ def test_job_matches_reference_sql(spark, small_dir, duck, name, job, sql):
     want = sorted((tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall()), key=_key)
     assert len(got) == len(want)
     assert got == want
+
+
+def test_tract_assignment_matches_reference_sql(spark, small_dir, duck):
+    from sirenscope.plans import enrich
+
+    got_df = jobs.call_tract_assignment(spark, small_dir)
+    got = sorted((tuple(_norm(v) for v in r) for r in got_df.collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in duck.execute(enrich.CALL_TRACT_ASSIGNMENT_SQL).fetchall()), key=_key)
+    assert got == want
+
+
+@pytest.mark.parametrize(
+    "name", ["incident_enriched", "calls_per_capita", "call_volume_trends", "spatial_hotspots", "weather_impact"]
+)
+def test_fact_table_and_summaries_match_reference_sql(spark, small_dir, duck, name):
+    from sirenscope.plans import enrich, summaries
+
+    sql = {
+        "incident_enriched": enrich.INCIDENT_ENRICHED_SQL,
+        "calls_per_capita": summaries.CALLS_PER_CAPITA_SQL,
+        "call_volume_trends": summaries.CALL_VOLUME_TRENDS_SQL,
+        "spatial_hotspots": summaries.SPATIAL_HOTSPOTS_SQL,
+        "weather_impact": summaries.WEATHER_IMPACT_SQL,
+    }[name]
+    got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, small_dir).collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall()), key=_key)
+    assert len(got) == len(want)
+    assert got == want
