@@ -244,22 +244,37 @@ hourly AS (
     FROM wclean WHERE observed_at_utc IS NOT NULL)
   WHERE rn = 1 AND station_id = 'XSW00090017')"""
 
-INCIDENT_ENRICHED_SQL = (
-    """WITH
+def incident_enriched_sql(deduplicate: bool = False) -> str:
+    """Reference SQL of the fact table; ``deduplicate`` first keeps latest landings."""
+    from sirenscope.operators.dedup import (
+        LATEST_CALL_SNAPSHOT_SQL,
+        LATEST_CENSUS_SNAPSHOT_SQL,
+        LATEST_TRACT_SNAPSHOT_SQL,
+    )
+
+    calls_source = _clean_incidents_sql()
+    census_source = "census_rows"
+    tract_source = "SELECT * FROM tract_shapes WHERE GEOID IS NOT NULL"
+    if deduplicate:
+        calls_source = calls_source.replace("FROM fire_calls)", f"FROM ({LATEST_CALL_SNAPSHOT_SQL}))")
+        census_source = f"({LATEST_CENSUS_SNAPSHOT_SQL})"
+        tract_source = LATEST_TRACT_SNAPSHOT_SQL
+    return (
+        f"""WITH
 tracts AS (
   SELECT row_number() OVER () AS tract_row, GEOID AS tract_geoid, NAME AS tract_name, NAMELSAD AS tract_full_name,
          geometry AS wkt
-  FROM tract_shapes WHERE GEOID IS NOT NULL),"""
-    + _calls_cte(_clean_incidents_sql())
-    + ",\n"
-    + CONTAINMENT_SQL
-    + """,
+  FROM ({tract_source})),"""
+        + _calls_cte(calls_source)
+        + ",\n"
+        + CONTAINMENT_SQL
+        + f""",
 census AS (
   SELECT geoid AS c_geoid, CAST(year AS BIGINT) AS census_year, CAST(B01003_001E AS BIGINT) AS total_population,
          NULLIF(CAST(B19013_001E AS BIGINT), -666666666) AS median_household_income
-  FROM census_rows WHERE geoid IS NOT NULL),"""
-    + WEATHER_HOURLY_CTE
-    + """
+  FROM {census_source} WHERE geoid IS NOT NULL),"""
+        + WEATHER_HOURLY_CTE
+        + """
 SELECT c.incident_number, c.incident_timestamp, c.incident_year, c.incident_month, c.incident_day, c.incident_hour,
        c.incident_type, c.address, c.latitude, c.longitude, c.incident_geography, c.ingested_at_utc,
        t.tract_geoid, t.tract_name, t.tract_full_name, s.census_year, s.total_population, s.median_household_income,
@@ -272,4 +287,7 @@ LEFT JOIN tracts t ON t.tract_row = i.tract_row
 LEFT JOIN census s ON s.c_geoid = t.tract_geoid AND s.census_year = c.incident_year
 LEFT JOIN hourly w ON w.w_hour = date_trunc('hour', c.incident_timestamp)
 """
-)
+    )
+
+
+INCIDENT_ENRICHED_SQL = incident_enriched_sql()

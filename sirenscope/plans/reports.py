@@ -272,3 +272,102 @@ def weather_volume_regression(daily: DataFrame) -> DataFrame:
     return spark.createDataFrame(
         [(names[i], float(beta[i]), n, r2) for i in range(k)], schema
     )
+
+
+def _refreshed(select_sql: str) -> str:
+    """Reference SQL (DuckDB) over the refresh-built (deduplicated) tables.
+
+    ``select_sql`` continues a WITH list that defines ``enriched``,
+    ``impact`` (weather_impact) and ``per_capita`` (calls_per_capita).
+    """
+    from sirenscope.plans import summaries
+    from sirenscope.plans.enrich import incident_enriched_sql
+
+    fact = incident_enriched_sql(True)
+    impact = summaries._over_enriched(summaries.WEATHER_IMPACT_BODY, fact)
+    per_capita = summaries._over_enriched(summaries.CALLS_PER_CAPITA_BODY, fact)
+    return f"WITH enriched AS ({fact}),\nimpact AS ({impact}),\nper_capita AS ({per_capita})" + select_sql
+
+
+TYPE_MIX_BY_WEATHER_SQL = _refreshed("""
+, counts AS (SELECT present_weather, incident_type, count(*) AS calls FROM enriched GROUP BY ALL)
+SELECT present_weather, incident_type, calls, calls / sum(calls) OVER (PARTITION BY present_weather) AS share
+FROM counts
+""")
+
+
+def _census_coverage_sql() -> str:
+    from sirenscope.operators.dedup import LATEST_CENSUS_SNAPSHOT_SQL
+
+    return _refreshed(f"""
+, per_year AS (
+  SELECT incident_year, count(*) AS calls, count(tract_geoid) AS in_tract, count(census_year) AS with_census,
+         count(total_population) AS with_population
+  FROM enriched GROUP BY incident_year),
+census_years AS (SELECT year, count(*) AS n FROM ({LATEST_CENSUS_SNAPSHOT_SQL}) GROUP BY year)
+SELECT p.*, coalesce(c.n, 0) AS census_rows_for_year
+FROM per_year p LEFT JOIN census_years c ON c.year = p.incident_year
+""")
+
+
+CENSUS_COVERAGE_AUDIT_SQL = _census_coverage_sql()
+
+TRACT_RATE_CHANGE_SQL = _refreshed("""
+SELECT c.tract_geoid, c.census_year, c.incidents_per_1000_residents AS rate, p.incidents_per_1000_residents AS prior_rate,
+       CAST(round(CAST(CAST(c.incidents_per_1000_residents AS VARCHAR) AS DECIMAL(38, 18))
+                  - CAST(CAST(p.incidents_per_1000_residents AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS change
+FROM per_capita c JOIN per_capita p ON c.tract_geoid = p.tract_geoid AND c.census_year = p.census_year + 1
+""")
+
+TOP_TRACTS_BY_RATE_SQL = _refreshed("""
+SELECT census_year, position, tract_geoid, tract_name, incidents_per_1000_residents, total_incidents, total_population
+FROM (SELECT *, row_number() OVER (PARTITION BY census_year ORDER BY incidents_per_1000_residents DESC, tract_geoid)
+               AS position
+      FROM per_capita WHERE incidents_per_1000_residents IS NOT NULL)
+WHERE position <= 10
+""")
+
+INCOME_EQUITY_QUINTILES_SQL = _refreshed("""
+, bucketed AS (
+  SELECT *, ntile(5) OVER (PARTITION BY census_year ORDER BY median_household_income, tract_geoid) AS income_quintile
+  FROM per_capita WHERE median_household_income IS NOT NULL AND median_household_income >= 0),
+grouped AS (
+  SELECT census_year, income_quintile, count(*) AS tracts, sum(total_incidents) AS total_incidents,
+         sum(total_population) AS total_population
+  FROM bucketed GROUP BY ALL)
+SELECT census_year, income_quintile, tracts, CAST(total_incidents AS BIGINT) AS total_incidents,
+       CAST(total_population AS BIGINT) AS total_population,
+       CASE WHEN total_population > 0 THEN
+         ((2 * total_incidents * 100000 + total_population) // (2 * total_population)) / 100.0 END
+         AS incidents_per_1000_residents
+FROM grouped
+""")
+
+SEASONAL_CALL_PROFILE_SQL = _refreshed("""
+, grouped AS (
+  SELECT CAST(month(incident_date) AS BIGINT) AS month_of_year, count(*) AS days,
+         sum(total_incidents) AS total_incidents,
+         count(avg_temperature_f) AS n_t,
+         sum(CAST(round(avg_temperature_f * 1000000) AS HUGEINT)) AS s_t,
+         count(*) FILTER (WHERE total_precipitation_mm > 0) AS wet_days
+  FROM impact GROUP BY 1)
+SELECT month_of_year, days, CAST(total_incidents AS BIGINT) AS total_incidents,
+       ((200 * total_incidents + days) // (2 * days)) / 100.0 AS avg_daily_incidents,
+       CASE WHEN n_t > 0 THEN CAST(sign(s_t) * ((2 * abs(s_t) + n_t * 100000) // (2 * n_t * 100000)) AS DOUBLE) / 10 END
+         AS avg_temperature_f,
+       wet_days
+FROM grouped
+""")
+
+WEATHER_CALL_CORRELATION_SQL = _refreshed(
+    "\n"
+    + "\nUNION ALL\n".join(
+        f"""SELECT '{m}' AS measure, count({m}) FILTER (WHERE total_incidents IS NOT NULL) AS days_used,
+       CASE WHEN count({m}) FILTER (WHERE total_incidents IS NOT NULL) >= 2
+                 AND var_pop({m}) FILTER (WHERE total_incidents IS NOT NULL) > 0
+                 AND var_pop(total_incidents) FILTER (WHERE {m} IS NOT NULL) > 0
+            THEN corr(total_incidents, {m}) END AS correlation
+FROM impact"""
+        for m in WEATHER_MEASURES
+    )
+)

@@ -136,15 +136,16 @@ def calls_per_capita(enriched: DataFrame, nulls_first: bool = True) -> DataFrame
     )
 
 
-def _over_enriched(select_sql: str) -> str:
+def _over_enriched(select_sql: str, enriched_sql: str | None = None) -> str:
+    """A summary's reference SQL over the fact table's (by default, not deduplicated)."""
     from sirenscope.plans.enrich import INCIDENT_ENRICHED_SQL
 
-    return f"WITH enriched AS ({INCIDENT_ENRICHED_SQL}){select_sql}"
+    return f"WITH enriched AS ({enriched_sql or INCIDENT_ENRICHED_SQL}){select_sql}"
 
 
 # Reference SQL (DuckDB) over the fact table's reference SQL.  Doubles round
 # half up through their shortest decimal text, as Spark's round does.
-CALLS_PER_CAPITA_SQL = _over_enriched("""
+CALLS_PER_CAPITA_BODY = """
 , grouped AS (
   SELECT census_year, tract_geoid, tract_name, tract_full_name, total_population, median_household_income,
          count(*) AS total_incidents
@@ -163,9 +164,10 @@ SELECT census_year, tract_geoid, tract_name, tract_full_name, total_population,
                       total_population ASC NULLS LAST, median_household_income ASC NULLS LAST)
          AS incident_burden_quintile
 FROM rated
-""")
+"""
+CALLS_PER_CAPITA_SQL = _over_enriched(CALLS_PER_CAPITA_BODY)
 
-CALL_VOLUME_TRENDS_SQL = _over_enriched("""
+CALL_VOLUME_TRENDS_BODY = """
 , monthly AS (
   SELECT date_trunc('month', incident_timestamp) AS incident_month, incident_type, count(*) AS total_incidents,
          count(DISTINCT date_trunc('day', incident_timestamp)) AS active_incident_days
@@ -177,7 +179,8 @@ SELECT incident_month, incident_type, total_incidents, active_incident_days,
        ((200 * total_incidents + active_incident_days) // (2 * active_incident_days)) / 100.0 AS avg_daily_incidents,
        ((200 * s3 + n3) // (2 * n3)) / 100.0 AS rolling_3_month_avg_incidents
 FROM rolled
-""")
+"""
+CALL_VOLUME_TRENDS_SQL = _over_enriched(CALL_VOLUME_TRENDS_BODY)
 
 
 def _mean_sql(col: str, places: int) -> str:
@@ -210,7 +213,7 @@ def _join_on(keys: list[str], left: str, right: str) -> str:
 
 
 _HOTSPOT_FILTER = "tract_geoid IS NOT NULL AND census_year IS NOT NULL"
-SPATIAL_HOTSPOTS_SQL = _over_enriched(f"""
+SPATIAL_HOTSPOTS_BODY = f"""
 , grouped AS (
   SELECT {", ".join(TRACT_YEAR_KEYS)}, count(*) AS total_incidents,
          {_mean_sql("temperature_f", 1)} AS avg_temperature_f,
@@ -223,9 +226,10 @@ SELECT {", ".join("g." + k for k in TRACT_YEAR_KEYS)}, g.total_incidents,
        END AS incidents_per_1000_residents,
        g.avg_temperature_f, g.avg_precipitation_mm, m.mode_value AS most_common_incident_type
 FROM grouped g LEFT JOIN type_mode m ON {_join_on(TRACT_YEAR_KEYS, "g", "m")}
-""")
+"""
+SPATIAL_HOTSPOTS_SQL = _over_enriched(SPATIAL_HOTSPOTS_BODY)
 
-WEATHER_IMPACT_SQL = _over_enriched(f"""
+WEATHER_IMPACT_BODY = f"""
 , daily AS (SELECT date_trunc('day', incident_timestamp) AS incident_date, * FROM enriched),
 grouped AS (
   SELECT incident_date, count(*) AS total_incidents,
@@ -240,4 +244,5 @@ grouped AS (
 SELECT g.*, w.mode_value AS dominant_weather_condition, t.mode_value AS most_common_incident_type
 FROM grouped g LEFT JOIN wx_mode w ON g.incident_date = w.incident_date
 LEFT JOIN type_mode t ON g.incident_date = t.incident_date
-""")
+"""
+WEATHER_IMPACT_SQL = _over_enriched(WEATHER_IMPACT_BODY)

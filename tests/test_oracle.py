@@ -96,3 +96,25 @@ def test_fact_table_and_summaries_match_reference_sql(spark, small_dir, duck, na
     want = sorted((tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall()), key=_key)
     assert len(got) == len(want)
     assert got == want
+
+
+REFRESHED = [
+    "type_mix_by_weather",
+    "census_coverage_audit",
+    "tract_rate_change",
+    "top_tracts_by_rate",
+    "income_equity_quintiles",
+    "seasonal_call_profile",
+    "weather_call_correlation",
+]
+
+
+@pytest.mark.parametrize("name", REFRESHED)
+def test_refresh_built_reports_match_reference_sql(spark, small_dir, duck, name):
+    from sirenscope.plans import reports
+
+    sql = getattr(reports, name.upper() + "_SQL")
+    got = sorted((tuple(_norm(v) for v in r) for r in getattr(jobs, name)(spark, small_dir).collect()), key=_key)
+    want = sorted((tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall()), key=_key)
+    assert len(got) == len(want)
+    assert got == want
