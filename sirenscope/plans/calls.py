@@ -463,3 +463,90 @@ SELECT d AS incident_date, calls, baseline_mean, baseline_stddev,
        CASE WHEN baseline_stddev <> 0 THEN (calls - baseline_mean) / baseline_stddev END >= 3 AS is_anomaly
 FROM stats WHERE k = 28
 """
+
+
+def _assigned_sql(calls_sql: str) -> str:
+    """Calls (``calls_sql`` with ``lat``/``lon``) joined to the latest tracts that contain them."""
+    from sirenscope.plans.enrich import CONTAINMENT_SQL, _latest_tracts_cte
+
+    return (
+        "WITH "
+        + _latest_tracts_cte()
+        + f""",
+cleaned AS (
+  SELECT * EXCLUDE (LATITUDE, LONGITUDE), LATITUDE AS lat_text, LONGITUDE AS lon_text,
+         lon AS longitude, lat AS latitude
+  FROM ({calls_sql})),
+calls AS (SELECT row_number() OVER () AS call_row, * FROM cleaned),
+"""
+        + CONTAINMENT_SQL
+        + """,
+assigned AS (
+  SELECT c.*, t.tract_geoid FROM calls c
+  LEFT JOIN inside i ON i.call_row = c.call_row LEFT JOIN tracts t ON t.tract_row = i.tract_row)
+"""
+    )
+
+
+TOP_TYPES_PER_TRACT_SQL = _assigned_sql(DEDUPLICATED_CALLS_SQL) + """,
+counts AS (
+  SELECT tract_geoid, TYPE AS incident_type, count(*) AS calls FROM assigned
+  WHERE tract_geoid IS NOT NULL AND TYPE IS NOT NULL GROUP BY 1, 2)
+SELECT tract_geoid, incident_type, type_rank, calls, share FROM (
+  SELECT *, row_number() OVER (PARTITION BY tract_geoid ORDER BY calls DESC, incident_type) AS type_rank,
+         calls / sum(calls) OVER (PARTITION BY tract_geoid) AS share
+  FROM counts)
+WHERE type_rank <= 3
+"""
+
+TRACT_MONTHLY_CALLS_SQL = _assigned_sql(DEDUPLICATED_CALLS_SQL) + """
+SELECT tract_geoid, date_trunc('month', ts) AS incident_month, count(*) AS calls FROM assigned GROUP BY 1, 2
+"""
+
+_CLEANED_RAW_CALLS_SQL = r"""
+SELECT * FROM (
+  SELECT *,
+    CASE WHEN regexp_full_match(DATETIME, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?')
+         THEN try_cast(replace(DATETIME, 'T', ' ') AS TIMESTAMP) END AS ts,
+    coalesce(CAST(LATITUDE AS DOUBLE), REPORT_LOCATION.coordinates[2]) AS lat,
+    coalesce(CAST(LONGITUDE AS DOUBLE), REPORT_LOCATION.coordinates[1]) AS lon
+  FROM fire_calls)
+WHERE ts IS NOT NULL
+"""
+
+COORDINATE_QUALITY_AUDIT_SQL = _assigned_sql(_CLEANED_RAW_CALLS_SQL) + """
+SELECT CAST(year(ts) AS BIGINT) AS incident_year, count(*) AS calls,
+       count(*) FILTER (WHERE lat_text IS NOT NULL AND lon_text IS NOT NULL) AS from_text,
+       count(*) FILTER (WHERE (lat_text IS NULL AND REPORT_LOCATION.coordinates[2] IS NOT NULL)
+                           OR (lon_text IS NULL AND REPORT_LOCATION.coordinates[1] IS NOT NULL)) AS used_fallback,
+       count(*) FILTER (WHERE lat IS NULL OR lon IS NULL) AS without_point,
+       count(*) FILTER (WHERE lat = 0 AND lon = 0) AS zero_point,
+       count(*) FILTER (WHERE lat IS NOT NULL AND lon IS NOT NULL AND tract_geoid IS NULL) AS outside_tracts
+FROM assigned GROUP BY 1
+"""
+
+HEAVY_HITTER_ADDRESSES_SQL = rf"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
+keyed AS (SELECT NULLIF(upper(trim(regexp_replace(ADDRESS, '\s+', ' ', 'g'))), '') AS address_key FROM calls),
+counts AS (SELECT address_key, count(*) AS calls FROM keyed WHERE address_key IS NOT NULL GROUP BY 1)
+SELECT address_key, CAST(calls AS DOUBLE) AS estimated_calls FROM counts
+WHERE calls >= 0.01 * (SELECT sum(calls) FROM counts)
+"""
+
+DAILY_VOLUME_QUANTILES_SQL = f"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
+daily AS (SELECT TYPE AS t, CAST(ts AS DATE) AS d, count(*) AS n FROM calls WHERE TYPE IS NOT NULL GROUP BY 1, 2),
+span AS (SELECT min(CAST(ts AS DATE)) AS lo, max(CAST(ts AS DATE)) AS hi FROM calls),
+cal AS (SELECT CAST(unnest(generate_series(lo, hi, INTERVAL 1 DAY)) AS DATE) AS d FROM span),
+types AS (SELECT DISTINCT t FROM daily),
+filled AS (
+  SELECT types.t, cal.d, coalesce(daily.n, 0) AS n
+  FROM types CROSS JOIN cal LEFT JOIN daily ON daily.t = types.t AND daily.d = cal.d),
+ranked AS (
+  SELECT t, n, row_number() OVER (PARTITION BY t ORDER BY n) AS r, count(*) OVER (PARTITION BY t) AS cnt FROM filled)
+SELECT t AS incident_type, max(cnt) AS days,
+       CAST(max(n) FILTER (WHERE r = ceil(0.5 * cnt)) AS DOUBLE) AS p50,
+       CAST(max(n) FILTER (WHERE r = ceil(0.9 * cnt)) AS DOUBLE) AS p90,
+       CAST(max(n) FILTER (WHERE r = ceil(0.99 * cnt)) AS DOUBLE) AS p99
+FROM ranked GROUP BY t
+"""

@@ -31,6 +31,11 @@ CASES = [
     ("census_response_scan", jobs.census_response_scan, census_api.CENSUS_RESPONSE_SCAN_SQL),
     ("paged_call_ingest", jobs.paged_call_ingest, pages.PAGED_CALL_INGEST_SQL),
     ("tract_polygon_summary", jobs.tract_polygon_summary, tracts.TRACT_POLYGON_SUMMARY_SQL),
+    ("top_types_per_tract", jobs.top_types_per_tract, calls.TOP_TYPES_PER_TRACT_SQL),
+    ("tract_monthly_calls", jobs.tract_monthly_calls, calls.TRACT_MONTHLY_CALLS_SQL),
+    ("coordinate_quality_audit", jobs.coordinate_quality_audit, calls.COORDINATE_QUALITY_AUDIT_SQL),
+    ("heavy_hitter_addresses", jobs.heavy_hitter_addresses, calls.HEAVY_HITTER_ADDRESSES_SQL),
+    ("approx_daily_volume_quantiles", jobs.approx_daily_volume_quantiles, calls.DAILY_VOLUME_QUANTILES_SQL),
 ]
 
 
