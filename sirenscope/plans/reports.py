@@ -48,7 +48,9 @@ def weather_call_correlation(daily: DataFrame) -> DataFrame:
             F.count(x).alias(f"{m}__n"),
             F.var_pop(x).alias(f"{m}__vx"),
             F.var_pop(yy).alias(f"{m}__vy"),
-            F.corr(yy, x).alias(f"{m}__r"),
+            # Pearson's r as covariance over the product of deviations;
+            # try_divide keeps a zero variance from failing the job.
+            F.try_divide(F.covar_pop(yy, x), F.sqrt(F.var_pop(x) * F.var_pop(yy))).alias(f"{m}__r"),
         ]
     wide = daily.agg(*aggs)
     stacked = wide.select(
