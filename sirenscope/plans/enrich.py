@@ -244,8 +244,14 @@ hourly AS (
     FROM wclean WHERE observed_at_utc IS NOT NULL)
   WHERE rn = 1 AND station_id = 'XSW00090017')"""
 
-def incident_enriched_sql(deduplicate: bool = False) -> str:
-    """Reference SQL of the fact table; ``deduplicate`` first keeps latest landings."""
+def incident_enriched_sql(deduplicate: bool = False, latest_dimensions: bool | None = None) -> str:
+    """Reference SQL of the fact table.
+
+    ``deduplicate`` first keeps the latest landing of calls, census rows and
+    tracts; ``latest_dimensions`` does so for census rows and tracts only.
+    """
+    if latest_dimensions is None:
+        latest_dimensions = deduplicate
     from sirenscope.operators.dedup import (
         LATEST_CALL_SNAPSHOT_SQL,
         LATEST_CENSUS_SNAPSHOT_SQL,
@@ -257,6 +263,7 @@ def incident_enriched_sql(deduplicate: bool = False) -> str:
     tract_source = "SELECT * FROM tract_shapes WHERE GEOID IS NOT NULL"
     if deduplicate:
         calls_source = calls_source.replace("FROM fire_calls)", f"FROM ({LATEST_CALL_SNAPSHOT_SQL}))")
+    if latest_dimensions:
         census_source = f"({LATEST_CENSUS_SNAPSHOT_SQL})"
         tract_source = LATEST_TRACT_SNAPSHOT_SQL
     return (
