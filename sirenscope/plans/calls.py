@@ -550,3 +550,20 @@ SELECT t AS incident_type, max(cnt) AS days,
        CAST(max(n) FILTER (WHERE r = ceil(0.99 * cnt)) AS DOUBLE) AS p99
 FROM ranked GROUP BY t
 """
+
+
+def _ordered_page_sql(offset: int = 5000, limit: int = 5000) -> str:
+    from sirenscope.plans.clean import CLEAN_INCIDENTS_SQL
+
+    return f"""
+SELECT position, incident_number, incident_timestamp, incident_type, address, latitude, longitude, ingested_at_utc
+FROM (
+  SELECT *, row_number() OVER (ORDER BY incident_timestamp ASC NULLS LAST, incident_number ASC NULLS LAST,
+                                        ingested_at_utc ASC NULLS LAST, incident_type ASC NULLS LAST,
+                                        address ASC NULLS LAST) AS position
+  FROM ({CLEAN_INCIDENTS_SQL}))
+WHERE position > {offset} AND position <= {offset + limit}
+"""
+
+
+ORDERED_CALL_PAGE_SQL = _ordered_page_sql()

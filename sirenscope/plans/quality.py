@@ -134,3 +134,71 @@ UNION ALL
 SELECT 'tract_shapes', ['GEOID'], [GEOID], count(*)
 FROM tract_shapes WHERE GEOID IS NOT NULL GROUP BY GEOID HAVING count(*) > 1
 """
+
+
+# Top-level columns of the landed tables, in stored order.
+LANDED_COLUMNS = {
+    "fire_calls": ["INCIDENT_NUMBER", "DATETIME", "TYPE", "ADDRESS", "LATITUDE", "LONGITUDE", "REPORT_LOCATION",
+                   "_INGESTED_AT_UTC", "landed_path"],
+    "call_pages": ["page_offset", "page_limit", "fetched_at", "status", "body"],
+    "weather_obs": ["STATION", "Station_name", "DATE", "LATITUDE", "LONGITUDE", "ELEVATION", "Year", "Month", "Day",
+                    "Hour", "Minute", "temperature", "dew_point_temperature", "wet_bulb_temperature",
+                    "relative_humidity", "station_level_pressure", "sea_level_pressure", "pressure_3hr_change",
+                    "wind_direction", "wind_speed", "precipitation_6_hour", "visibility", "pres_wx_MW1", "REM",
+                    "temperature_Quality_Code", "wind_speed_Quality_Code", "visibility_Quality_Code",
+                    "temperature_Report_Type", "landed_path"],
+    "census_responses": ["year", "requested_at", "status", "body"],
+    "census_rows": ["B01003_001E", "B19013_001E", "state", "county", "tract", "year", "geoid", "landed_path"],
+    "tract_shapes": ["GEOID", "STATEFP", "COUNTYFP", "TRACTCE", "NAME", "NAMELSAD", "MTFCC", "FUNCSTAT", "ALAND",
+                     "AWATER", "INTPTLAT", "INTPTLON", "geometry", "landed_path"],
+}
+
+COLUMN_NULL_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, '{col}' AS column_name, count(*) AS row_count, "
+    f'count(*) FILTER (WHERE "{col}" IS NULL) AS null_count, count(*) FILTER (WHERE "{col}" IS NULL) = 0 AS passed '
+    f"FROM {table}"
+    for table, cols in LANDED_COLUMNS.items()
+    for col in cols
+)
+
+
+def _quality_report_sql() -> str:
+    from sirenscope.plans import summaries
+    from sirenscope.plans.clean import CLEAN_INCIDENTS_SQL
+    from sirenscope.plans.enrich import INCIDENT_ENRICHED_SQL
+
+    weather_time = (
+        r"CASE WHEN regexp_full_match(DATE, '[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?') "
+        r"THEN try_cast(replace(DATE, 'T', ' ') AS TIMESTAMP) END"
+    )
+    tables = {
+        "clean_incidents": CLEAN_INCIDENTS_SQL,
+        "clean_weather": f"SELECT STATION AS station_id, {weather_time} AS observed_at_utc, "
+        "CASE WHEN LATITUDE IS NOT NULL AND LONGITUDE IS NOT NULL THEN 1 END AS station_geography "
+        f"FROM weather_obs WHERE ({weather_time}) IS NOT NULL",
+        "clean_census": "SELECT geoid AS tract_geoid, year AS census_year FROM census_rows WHERE geoid IS NOT NULL",
+        "clean_tracts": "SELECT GEOID AS tract_geoid, geometry AS tract_geography FROM tract_shapes WHERE GEOID IS NOT NULL",
+        "incident_enriched": INCIDENT_ENRICHED_SQL,
+        "spatial_hotspots": summaries.SPATIAL_HOTSPOTS_SQL,
+        "weather_impact": summaries.WEATHER_IMPACT_SQL,
+        "call_volume_trends": summaries.CALL_VOLUME_TRENDS_SQL,
+        "calls_per_capita": summaries.CALLS_PER_CAPITA_SQL,
+    }
+    parts = []
+    for name, (not_null, unique) in DECLARED_CHECKS.items():
+        source = f"({tables[name]})"
+        for col in not_null:
+            parts.append(
+                f"SELECT '{name}' AS table_name, '{col}' AS column_name, 'not_null' AS check_name, "
+                f"count(*) FILTER (WHERE {col} IS NULL) AS failures, "
+                f"count(*) FILTER (WHERE {col} IS NULL) = 0 AS passed FROM {source}"
+            )
+        for col in unique:
+            parts.append(
+                f"SELECT '{name}', '{col}', 'unique', count(*), count(*) = 0 FROM "
+                f"(SELECT {col} FROM {source} WHERE {col} IS NOT NULL GROUP BY {col} HAVING count(*) > 1)"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+QUALITY_REPORT_SQL = _quality_report_sql()

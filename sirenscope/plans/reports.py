@@ -373,3 +373,36 @@ FROM impact"""
         for m in WEATHER_MEASURES
     )
 )
+
+
+def _gi_star_sql() -> str:
+    from sirenscope.plans.calls import DEDUPLICATED_CALLS_SQL
+
+    return f"""
+WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
+cells AS (
+  SELECT CAST(floor(lon * 64) AS BIGINT) AS cx, CAST(floor(lat * 64) AS BIGINT) AS cy, count(*) AS calls
+  FROM calls WHERE lat IS NOT NULL AND lon IS NOT NULL AND year(ts) = 2024 GROUP BY 1, 2),
+stats AS (
+  SELECT min(cx) AS x0, max(cx) AS x1, min(cy) AS y0, max(cy) AS y1, sum(calls) AS s1, sum(calls * calls) AS s2
+  FROM cells),
+params AS (
+  SELECT *, CAST((x1 - x0 + 1) * (y1 - y0 + 1) AS DOUBLE) AS n FROM stats),
+moments AS (SELECT *, s1 / n AS m, sqrt(greatest(s2 / n - (s1 / n) * (s1 / n), 0)) AS s FROM params),
+block AS (
+  SELECT a.cx, a.cy, a.calls, sum(b.calls) AS l
+  FROM cells a JOIN cells b ON b.cx BETWEEN a.cx - 1 AND a.cx + 1 AND b.cy BETWEEN a.cy - 1 AND a.cy + 1
+  GROUP BY a.cx, a.cy, a.calls),
+weighted AS (
+  SELECT b.*, m, s, n,
+         CAST((least(cx + 1, x1) - greatest(cx - 1, x0) + 1) * (least(cy + 1, y1) - greatest(cy - 1, y0) + 1) AS DOUBLE) AS w
+  FROM block b, moments),
+scored AS (
+  SELECT cx, cy, calls,
+         CASE WHEN s > 0 AND n >= 2 THEN (l - m * w) / (s * sqrt((n * w - w * w) / (n - 1))) END AS gi_star
+  FROM weighted)
+SELECT cx AS cell_x, cy AS cell_y, calls, gi_star, gi_star >= 1.96 AS is_hotspot FROM scored
+"""
+
+
+GRID_HOTSPOT_GI_STAR_SQL = _gi_star_sql()

@@ -50,3 +50,13 @@ def tracts_as_wkt(tracts: DataFrame, polygon_col: str, multi_col: str, attribute
         *[F.col(c).cast("string").alias(c) for c in attributes],
         G.polygon_to_wkt(F.col(polygon_col), F.col(multi_col)).alias("geometry"),
     )
+
+
+# Reference SQL (DuckDB) for one batch of calls landed and read back: the
+# rows unchanged plus their zero-padded UTC load date.
+DATED_CALL_LANDING_SQL = """
+SELECT *, strftime(CAST(_INGESTED_AT_UTC AS TIMESTAMP), '%Y') AS load_year,
+       strftime(CAST(_INGESTED_AT_UTC AS TIMESTAMP), '%m') AS load_month,
+       strftime(CAST(_INGESTED_AT_UTC AS TIMESTAMP), '%d') AS load_day
+FROM fire_calls
+"""

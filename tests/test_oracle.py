@@ -9,7 +9,8 @@ import pytest
 
 from sirenscope import jobs
 from sirenscope.operators import dedup
-from sirenscope.plans import calls, clean, quality, tracts, weather
+from sirenscope.plans import calls, clean, quality, reports, tracts, weather
+from sirenscope.sinks import landing
 from sirenscope.sources import census_api, pages
 
 TABLES = ["fire_calls", "census_rows", "tract_shapes", "weather_obs", "call_pages", "census_responses"]
@@ -36,6 +37,11 @@ CASES = [
     ("coordinate_quality_audit", jobs.coordinate_quality_audit, calls.COORDINATE_QUALITY_AUDIT_SQL),
     ("heavy_hitter_addresses", jobs.heavy_hitter_addresses, calls.HEAVY_HITTER_ADDRESSES_SQL),
     ("approx_daily_volume_quantiles", jobs.approx_daily_volume_quantiles, calls.DAILY_VOLUME_QUANTILES_SQL),
+    ("ordered_call_page", jobs.ordered_call_page, calls.ORDERED_CALL_PAGE_SQL),
+    ("grid_hotspot_gi_star", jobs.grid_hotspot_gi_star, reports.GRID_HOTSPOT_GI_STAR_SQL),
+    ("column_null_profile", jobs.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
+    ("dated_call_landing", jobs.dated_call_landing, landing.DATED_CALL_LANDING_SQL),
+    ("quality_report", jobs.quality_report, quality.QUALITY_REPORT_SQL),
 ]
 
 
