@@ -289,16 +289,45 @@ def call_revision_report(landed: DataFrame) -> DataFrame:
 PAGE_ORDER = ["incident_timestamp", "incident_number", "ingested_at_utc", "incident_type", "address"]
 
 
-def ordered_call_page(calls: DataFrame, offset: int = 5000, limit: int = 5000, partitions: int | None = None) -> DataFrame:
+PAGE_COLUMNS = ["incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"]
+# Pages ending within this many rows are cut from a bounded top-k.
+TOP_K_PAGE_LIMIT = 1_000_000
+
+
+def ordered_call_page(
+    calls: DataFrame,
+    offset: int = 5000,
+    limit: int = 5000,
+    partitions: int | None = None,
+    top_k_limit: int = TOP_K_PAGE_LIMIT,
+) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` of the calls in time order.
 
     Rows sort by time, then call number, landing time, type and address,
-    ascending with NULLs last; ``position`` is 1-based over all rows.  The
-    sort is range-partitioned, so no task holds more than its share of rows
-    however deep the page: per-partition row counts (one number per
-    partition) give each partition's first position, and only partitions
-    that overlap the page are read.  The sorted rows are checkpointed once
-    so both passes see the same order.
+    ascending with NULLs last; ``position`` is 1-based over all rows.  A page
+    ending within ``top_k_limit`` rows is cut from a top-k: every task keeps
+    at most ``offset + limit`` rows and the merge is bounded by the same
+    number.  Deeper pages use a range-partitioned sort, so no task holds more
+    than its share of rows however deep the page.
+    """
+    if offset + limit <= top_k_limit:
+        order = [F.col(c).asc_nulls_last() for c in PAGE_ORDER]
+        head = calls.select(*PAGE_COLUMNS).orderBy(*order).limit(offset + limit)
+        position = F.row_number().over(Window.partitionBy().orderBy(*order))
+        return (
+            head.withColumn("position", position.cast("long"))
+            .filter(F.col("position") > offset)
+            .select("position", *[c for c in PAGE_COLUMNS if c != "ingested_at_utc"], "ingested_at_utc")
+        )
+    return deep_ordered_call_page(calls, offset, limit, partitions)
+
+
+def deep_ordered_call_page(calls: DataFrame, offset: int, limit: int, partitions: int | None = None) -> DataFrame:
+    """The page by a range-partitioned sort and per-partition row counts.
+
+    Per-partition counts (one number per partition) give each partition's
+    first position, and only partitions that overlap the page are read.  The
+    sorted rows are checkpointed once so both passes see the same order.
     """
     from sirenscope.session import cut_lineage
 

@@ -85,3 +85,11 @@ def test_regression_recovers_a_known_plane(spark):
     for term, coef in want.items():
         assert abs(got[term]["coefficient"] - coef) < 1e-6
         assert got[term]["days_used"] == 40 and abs(got[term]["r_squared"] - 1.0) < 1e-9
+
+
+def test_ordered_page_paths_agree(spark, small_dir):
+    cleaned = jobs.clean_incidents(spark, small_dir)
+    small = calls_plans.ordered_call_page(cleaned, 4000, 300)
+    deep = calls_plans.ordered_call_page(cleaned, 4000, 300, top_k_limit=0)
+    assert small.count() == 300
+    assert sorted(map(str, small.collect())) == sorted(map(str, deep.collect()))
