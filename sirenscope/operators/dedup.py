@@ -45,16 +45,17 @@ def latest_call_snapshot(calls: DataFrame) -> DataFrame:
 def latest_census_snapshot(rows: DataFrame) -> DataFrame:
     """Rows of the latest landing of each (geoid, year), each distinct row once.
 
-    Rows with a NULL geoid are dropped.  The window and the distinct share one
-    shuffle, since hashing on (geoid, year) already clusters whole rows.
+    Rows with a NULL geoid are dropped.  Copies are removed first, with a
+    map-side combine, so a snapshot landed many times cannot pile its copies
+    into one task; the window then sees at most one row per landing of a key.
     """
     w = Window.partitionBy("geoid", "year")
     return (
         rows.filter(F.col("geoid").isNotNull())
+        .dropDuplicates()
         .withColumn("_latest", F.max("landed_path").over(w))
         .filter(F.col("landed_path") == F.col("_latest"))
         .drop("_latest")
-        .dropDuplicates()
     )
 
 
