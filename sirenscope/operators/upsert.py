@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 
 from sirenscope.operators.dedup import latest_call_snapshot
 
-DEFAULT_BUCKETS = 16
+# Size the bucket count so one bucket holds a few gigabytes of call rows: a
+# batch rewrites every bucket it touches.
+DEFAULT_BUCKETS = 64
 
 
 def _bucket(buckets: int):
@@ -70,8 +72,9 @@ def merge_batch(
         stored = spark.read.schema(batch.schema).parquet(*stored_paths)
         incoming = stored.unionByName(keyed)
     merged = latest_call_snapshot(incoming).withColumn("bucket", _bucket(buckets))
-    # One file per touched bucket: hash-partition on the bucket before writing.
-    merged.repartition(len(touched), "bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
+    # Written by the merge's own tasks (no extra shuffle); each task writes its
+    # rows' buckets, sorted so that it keeps one file open at a time.
+    merged.sortWithinPartitions("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
         f"{root}/version={version}"
     )
     return rejected
