@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sirenscope.functions.numeric import EXACT, exact_mean, ratio
-from sirenscope.functions.timestamps import truncate
 
 WEATHER_MEASURES = [
     "avg_temperature_f",
