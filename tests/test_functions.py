@@ -89,3 +89,25 @@ def test_kmeans_clusters_cover_all_points(spark):
     out = call_location_clusters(df, k=2).collect()
     assert sorted(r["calls"] for r in out) == [10, 20]
     assert all(r["within_sum_of_squares"] < 1e-4 for r in out)
+
+
+def test_variant_records_round_trip(spark, small_dir):
+    from sirenscope.sources.tables import read_table
+    from sirenscope.sources.variant import as_variant, variant_field
+
+    calls = read_table(spark, small_dir, "fire_calls").limit(200)
+    wrapped = as_variant(calls)
+    r = F.col("record")
+    read = wrapped.select(
+        variant_field(r, "$.INCIDENT_NUMBER").alias("INCIDENT_NUMBER"),
+        variant_field(r, "$.DATETIME").alias("DATETIME"),
+        variant_field(r, "$.LATITUDE").alias("LATITUDE"),
+        variant_field(r, "$.REPORT_LOCATION.coordinates[1]", "double").alias("lat"),
+        variant_field(r, "$.report_location", "string").alias("wrong_case"),
+    )
+    want = calls.select(
+        "INCIDENT_NUMBER", "DATETIME", "LATITUDE", F.get("REPORT_LOCATION.coordinates", 1).alias("lat")
+    ).collect()
+    got = read.collect()
+    assert [tuple(g)[:4] for g in got] == [tuple(w) for w in want]
+    assert all(g["wrong_case"] is None for g in got)
