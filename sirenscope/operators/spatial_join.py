@@ -106,9 +106,14 @@ def point_in_polygon_join(
     polygon_keep: list[str],
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Left join every point to each polygon that strictly contains it.
 
+    ``cells`` may pass a table already built by ``polygon_cells`` with the
+    same ``cells_per_degree``, so repeated joins against the same polygons
+    build it once.
+
     A point with a NULL coordinate, or inside no polygon, keeps one row with
     NULL polygon columns; a point inside several polygons gets one row each.
     Containment is planar in longitude and latitude, with boundaries
@@ -117,7 +122,8 @@ def point_in_polygon_join(
     c = float(cells_per_degree)
     # The cell table is small and built once: checkpointed, then measured and
     # broadcast (or shuffled on the cell key when it is too large).
-    cells = cut_lineage(polygon_cells(polygons, polygon_col, polygon_keep, cells_per_degree))
+    if cells is None:
+        cells = cut_lineage(polygon_cells(polygons, polygon_col, polygon_keep, cells_per_degree))
     cells = maybe_broadcast(
         cells, F.size("_edges") * 40 + 64 * (len(polygon_keep) + 3), broadcast_limit_bytes
     )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from sirenscope.functions.numeric import round_exact
 from sirenscope.functions.timestamps import truncate
 from sirenscope.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, maybe_broadcast
-from sirenscope.operators.spatial_join import DEFAULT_CELLS_PER_DEGREE, point_in_polygon_join
+from sirenscope.operators.spatial_join import DEFAULT_CELLS_PER_DEGREE, point_in_polygon_join, polygon_cells
 from sirenscope.plans.clean import INCIDENT_COLUMNS
 from sirenscope.session import cut_lineage
 
@@ -43,12 +43,32 @@ def celsius_to_fahrenheit(c):
     return round_exact(c * 9 / 5 + 32, 1)
 
 
+ENRICH_TRACT_COLUMNS = ["tract_geoid", "tract_name", "tract_full_name"]
+
+
+def tract_cells(
+    tracts: DataFrame,
+    tract_columns: list[str] | None = None,
+    cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
+) -> DataFrame:
+    """The grid cell table of cleaned tracts, built once and checkpointed.
+
+    Pass it to ``incident_enriched`` or ``call_tract_assignment`` when the
+    same tracts are joined repeatedly (incremental refreshes, streams).
+    """
+    keep = tract_columns or ENRICH_TRACT_COLUMNS
+    return cut_lineage(
+        polygon_cells(tracts.select(*keep, "tract_geography"), "tract_geography", keep, cells_per_degree)
+    )
+
+
 def call_tract_assignment(
     incidents: DataFrame,
     tracts: DataFrame,
     tract_columns: list[str] | None = None,
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Each call row with every tract whose polygon strictly contains it.
 
@@ -66,6 +86,7 @@ def call_tract_assignment(
         keep,
         cells_per_degree,
         broadcast_limit_bytes,
+        cells,
     )
 
 
@@ -77,6 +98,7 @@ def incident_enriched(
     station: str | None = DEFAULT_STATION,
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    cells: DataFrame | None = None,
 ) -> DataFrame:
     """Attach tract, census figures for the call year and same-hour weather.
 
@@ -87,9 +109,10 @@ def incident_enriched(
     with_tract = call_tract_assignment(
         incidents,
         tracts,
-        ["tract_geoid", "tract_name", "tract_full_name"],
+        ENRICH_TRACT_COLUMNS,
         cells_per_degree,
         broadcast_limit_bytes,
+        cells,
     )
     demographics = census.select(
         F.col("tract_geoid").alias("_c_geoid"),

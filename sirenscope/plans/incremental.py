@@ -68,16 +68,18 @@ def refresh_years(
     census: DataFrame,
     hourly_weather: DataFrame,
     station: str | None = enrich.DEFAULT_STATION,
+    cells: DataFrame | None = None,
 ) -> None:
     """Recompute and write the given call years from all landed calls.
 
-    ``tracts``, ``census`` and ``hourly_weather`` are cleaned dimension tables.
+    ``tracts``, ``census`` and ``hourly_weather`` are cleaned dimension tables;
+    ``cells`` optionally the tracts' prebuilt cell table (``enrich.tract_cells``).
     """
     if not years:
         return
     root = root.rstrip("/")
     calls = clean.clean_incidents(latest_call_snapshot(all_calls)).filter(F.col("incident_year").isin(years))
-    fact = enrich.incident_enriched(calls, tracts, census, hourly_weather, station)
+    fact = enrich.incident_enriched(calls, tracts, census, hourly_weather, station, cells=cells)
     fact_root = f"{root}/incident_enriched"
     versioned.write_partitions(fact.withColumn(YEAR, F.col("incident_year")), fact_root, YEAR)
     fresh = versioned.read_latest(spark, fact_root, YEAR, fact.schema, years).drop(YEAR)
