@@ -27,10 +27,15 @@ def enrich_new_calls(
     table_dir: str,
     checkpoint_dir: str,
     station: str | None = DEFAULT_STATION,
+    cells: DataFrame | None = None,
 ) -> None:
-    """Enrich all landing files not seen before and append them, then stop."""
+    """Enrich all landing files not seen before and append them, then stop.
+
+    ``cells`` optionally passes the tracts' prebuilt cell table
+    (``plans.enrich.tract_cells``) so restarts do not rebuild it.
+    """
     stream = spark.readStream.schema(source_schema).option("recursiveFileLookup", "true").parquet(landing_dir)
-    enriched = incident_enriched(clean_incidents(stream), tracts, census, hourly_weather, station)
+    enriched = incident_enriched(clean_incidents(stream), tracts, census, hourly_weather, station, cells=cells)
     query = (
         enriched.writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_dir)
