@@ -10,6 +10,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.token_counts import token_counts
 
 
@@ -26,3 +27,8 @@ def _tokenizer_file(name: str) -> bytes:
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and whether it passes 4,096 tokens."""
     return token_counts(_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"), budget=4096)
+
+
+def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    return round_trip_digests(_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
