@@ -8,8 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from sirenscope.llm import language_id
 from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.token_counts import token_counts
 
@@ -24,6 +26,11 @@ def _tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
+def _in_fold(folds: int, fold: int) -> Column:
+    """Whether a document belongs to the fold that training must not see."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds == fold
+
+
 def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count of every document, and whether it passes 4,096 tokens."""
     return token_counts(_table(spark, data_dir, "documents"), _tokenizer_file("piece_bpe_32k.model"), budget=4096)
@@ -32,3 +39,11 @@ def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_encodings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
     return round_trip_digests(_table(spark, data_dir, "documents"), _tokenizer_file("word_bpe_49k.json"))
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language of every document, learned from two thirds of them."""
+    documents = _table(spark, data_dir, "documents")
+    model = language_id.learn(documents.where(~_in_fold(3, 1)))
+    found = language_id.identify(documents, model)
+    return found.select("doc_id", _in_fold(3, 1).alias("held_out"), "lang_pred", "score", "rejected")
