@@ -11,10 +11,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm import language_id
+from sirenscope.llm import language_id, toxicity
 from sirenscope.llm.bpe_stream import round_trip_digests
+from sirenscope.llm.host_reputation import Rule, judge_urls
 from sirenscope.llm.token_counts import token_counts
 
+URL_RULES = (
+    Rule("allow", "com", "/"),
+    Rule("block", "example.com", "/en/"),
+    Rule("allow", "www.example.com", "/en/"),
+    Rule("block", "net", "/es/"),
+    Rule("block", "net", "/fr/"),
+)
+
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
@@ -47,3 +56,16 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     model = language_id.learn(documents.where(~_in_fold(3, 1)))
     found = language_id.identify(documents, model)
     return found.select("doc_id", _in_fold(3, 1).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity of every document with its offending sentences, learned from two thirds of the labels."""
+    documents = _table(spark, data_dir, "documents")
+    model = toxicity.learn(documents, _table(spark, data_dir, "labels").where(~_in_fold(3, 1)))
+    found = toxicity.score_documents(documents, model, least_score=0.7)
+    return found.select("doc_id", _in_fold(3, 1).alias("held_out"), "score", "predicted", "offending")
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Allow or block every page by the url rules, else by what its host is known for."""
+    return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)

@@ -12,8 +12,8 @@ import pyarrow as pa
 
 _SMALL = np.arange(256, dtype=np.uint8)
 _SMALL[ord("A") : ord("Z") + 1] += 32
-_SPACE = np.zeros(256, bool)
-_SPACE[[32, *range(9, 14)]] = True
+SPACES = np.zeros(256, bool)
+SPACES[[32, *range(9, 14)]] = True
 _BYTE = np.random.default_rng(20_240_229).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
 _BASE = 0x9E3779B97F4A7C15
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
@@ -47,13 +47,16 @@ def column_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 class Words:
     """``hashes`` of all words of a column; those of row i are ``edges[i]`` to ``edges[i + 1]``.
 
-    ``starts`` and ``ends`` give each word's place in ``data``, the lower-cased bytes.
+    ``starts`` and ``ends`` give each word's place in ``data``, the lower-cased
+    bytes; text i has the bytes ``texts[i]`` to ``texts[i + 1]``.  ``between``
+    marks the bytes that separate words.
     """
 
-    def __init__(self, column: pa.Array):
+    def __init__(self, column: pa.Array, between: np.ndarray = SPACES):
         raw, rows = column_bytes(column)
         self.data = data = _SMALL[raw]
-        inside = ~_SPACE[data]
+        self.texts = rows
+        inside = ~between[data]
         begins, stops = np.ones(len(data) + 1, bool), np.ones(len(data) + 1, bool)
         np.logical_not(inside, out=begins[1:])
         begins[rows] = True
