@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sirenscope.llm import language_id, toxicity
 from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.host_reputation import Rule, judge_urls
+from sirenscope.llm.impact_search import top_k
 from sirenscope.llm.token_counts import token_counts
 
 URL_RULES = (
@@ -69,3 +70,8 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the url rules, else by what its host is known for."""
     return judge_urls(_table(spark, data_dir, "pages"), URL_RULES)
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the 20 others with the greatest inner product."""
+    return top_k(_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 20 == 0, k=20, scale=64)
