@@ -16,6 +16,7 @@ from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.host_reputation import Rule, judge_urls
 from sirenscope.llm.impact_search import top_k
 from sirenscope.llm.token_counts import token_counts
+from sirenscope.llm.weighted_sampling import fingerprint_edits
 
 URL_RULES = (
     Rule("allow", "com", "/"),
@@ -75,3 +76,8 @@ def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every twentieth embedding, the 20 others with the greatest inner product."""
     return top_k(_table(spark, data_dir, "embeddings"), lambda vec_id: vec_id % 20 == 0, k=20, scale=64)
+
+
+def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version, with their likeness."""
+    return fingerprint_edits(_table(spark, data_dir, "documents"))
