@@ -15,6 +15,7 @@ from sirenscope.llm import language_id, toxicity
 from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.host_reputation import Rule, judge_urls
 from sirenscope.llm.impact_search import top_k
+from sirenscope.llm.ngram_join import near_duplicate_groups
 from sirenscope.llm.token_counts import token_counts
 from sirenscope.llm.weighted_sampling import fingerprint_edits
 
@@ -81,3 +82,8 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fingerprints of every document and of an edited version, with their likeness."""
     return fingerprint_edits(_table(spark, data_dir, "documents"))
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicate_groups(_table(spark, data_dir, "documents"), words=5, percent=75)
