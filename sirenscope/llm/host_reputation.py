@@ -16,6 +16,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenscope.session import cut_lineage
+
 
 class Rule(NamedTuple):
     """``verdict`` (allow or block) for urls of ``host`` and its subdomains whose path begins with ``path``."""
@@ -61,7 +63,7 @@ def host_rates(outcomes: DataFrame) -> DataFrame:
         F.substring_index("host", ".", -2).alias("domain"),
     )
     # One row per host from here on; written once, as each level reads it.
-    counts = counts.checkpoint()
+    counts = cut_lineage(counts)
     every = counts.agg(F.sum("pages").alias("pages"), F.sum("bad").alias("bad")).first()
     size = (every.pages or 0) + 1
     base = ((every.bad or 0) + 0.5) / size

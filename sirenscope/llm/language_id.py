@@ -162,6 +162,20 @@ def learn(
     return train([text for text, _ in found], [label for _, label in found])
 
 
+def _name(model: LanguageModel | None, column: pa.Array) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """Language, confidence and rejection of each text."""
+    data, edges = column_bytes(column)
+    # ASCII letters are counted at once; only other texts are read again.
+    plain = sums((_LETTERS[data] != 32) & (data < 128), edges, np.logical_or)
+    spoken = np.array([bool(x) or any(map(str.isalpha, column[i].as_py() or "")) for i, x in enumerate(plain)], bool)
+    if model is None:
+        return [UNDETERMINED] * len(spoken), np.zeros(len(spoken)), np.ones(len(spoken), bool)
+    found = model.confidences(data, edges)
+    scores = np.where(spoken, found.max(axis=1), 0.0)
+    names = [model.languages[i] if x else UNDETERMINED for i, x in zip(found.argmax(axis=1), spoken)]
+    return names, scores, ~spoken | (scores < model.least_confidence)
+
+
 def identify(
     documents: DataFrame, model: LanguageModel | None, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -176,23 +190,21 @@ def identify(
 
     def name(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):
-            data, edges = column_bytes(batch.column(1))
-            # ASCII letters are counted at once; only other texts are read again.
-            plain = sums((_LETTERS[data] != 32) & (data < 128), edges, np.logical_or)
-            spoken = np.array([
-                bool(x) or any(map(str.isalpha, batch.column(1)[i].as_py() or "")) for i, x in enumerate(plain)
-            ])
-            if model is None:
-                spoken[:] = False
-                best, scores = np.zeros(len(spoken), int), np.zeros(len(spoken))
-            else:
-                found = model.confidences(data, edges)
-                best, scores = found.argmax(axis=1), np.where(spoken, found.max(axis=1), 0.0)
-            names = [model.languages[i] if x else UNDETERMINED for i, x in zip(best, spoken)]
-            rejected = ~spoken | (scores < (model.least_confidence if model else 1))
+            names, scores, rejected = _name(model, batch.column(1))
             columns = [batch.column(0), pa.array(names, pa.string()), pa.array(scores), pa.array(rejected)]
             yield pa.RecordBatch.from_arrays(columns, [id_column, "lang_pred", "score", "rejected"])
 
     picked = documents.select(documents[id_column], documents[text_column].cast("string"))
     schema = f"`{id_column}` {picked.dtypes[0][1]}, lang_pred string, score double, rejected boolean"
     return picked.mapInArrow(name, schema)
+
+
+def keep_identified(documents: DataFrame, model: LanguageModel | None, text_column: str = "text") -> DataFrame:
+    """The rows, with all their columns, whose text ``identify`` does not reject."""
+    text = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text=text):
+            yield batch.filter(pa.array(~_name(model, batch.column(text))[2]))
+
+    return documents.mapInArrow(keep, documents.schema)

@@ -16,6 +16,7 @@ from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.host_reputation import Rule, judge_urls
 from sirenscope.llm.impact_search import top_k
 from sirenscope.llm.ngram_join import near_duplicate_groups
+from sirenscope.llm.packing import pack_documents
 from sirenscope.llm.token_counts import token_counts
 from sirenscope.llm.weighted_sampling import fingerprint_edits
 
@@ -87,3 +88,8 @@ def document_fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document."""
     return near_duplicate_groups(_table(spark, data_dir, "documents"), words=5, percent=75)
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document packed into sequences for a byte-level model: its UTF-8 bytes and an end mark."""
+    return pack_documents(_table(spark, data_dir, "documents"), F.coalesce(F.octet_length("text"), F.lit(0)) + 1)

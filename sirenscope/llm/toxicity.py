@@ -82,6 +82,11 @@ class ToxicityModel:
         return np.where(scores != 0, _chance(scores + self.bias), 0.0)
 
 
+def _any(chances: np.ndarray, sentences: _Sentences) -> np.ndarray:
+    """Noisy-or: each text's chance that any of its sentences is toxic."""
+    return 1 - np.exp(sums(np.log1p(-chances), sentences.texts))
+
+
 def _telling(examples: list[_Sentences], labels: np.ndarray, least_sigmas: float) -> np.ndarray:
     """Features that toxic texts hold more often than chance explains, by ``least_sigmas``."""
     held, held_toxic = np.zeros((2, 1 << BUCKET_BITS), np.int32)
@@ -185,7 +190,7 @@ def score_documents(
         for batch in slices(batches):
             sentences = _Sentences(batch.column(1))
             chances = model.sentence_chances(sentences, table)
-            scores = 1 - np.exp(sums(np.log1p(-chances), sentences.texts))
+            scores = _any(chances, sentences)
             raw, _ = column_bytes(batch.column(1))
             starts = sentences.words.starts[sentences.edges[:-1]]
             ends = sentences.words.ends[sentences.edges[1:] - 1]
@@ -205,3 +210,18 @@ def score_documents(
     picked = documents.select(documents[id_column], documents[text_column].cast("string"))
     schema = f"`{id_column}` {picked.dtypes[0][1]}, score double, predicted int, offending array<string>"
     return picked.mapInArrow(score, schema)
+
+
+def keep_clean(
+    documents: DataFrame, model: ToxicityModel, text_column: str = "text", least_score: float = 0.7
+) -> DataFrame:
+    """The rows, with all their columns, whose text scores below ``least_score``."""
+    text = documents.columns.index(text_column)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = model.table()
+        for batch in slices(batches, text=text):
+            sentences = _Sentences(batch.column(text))
+            yield batch.filter(pa.array(_any(model.sentence_chances(sentences, table), sentences) < least_score))
+
+    return documents.mapInArrow(keep, documents.schema)
