@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm import language_id, toxicity
+from sirenscope.llm import katz, language_id, toxicity
 from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.host_reputation import Rule, judge_urls
 from sirenscope.llm.impact_search import top_k
@@ -93,3 +93,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document packed into sequences for a byte-level model: its UTF-8 bytes and an end mark."""
     return pack_documents(_table(spark, data_dir, "documents"), F.coalesce(F.octet_length("text"), F.lit(0)) + 1)
+
+
+def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Language-model score of every document, learned from six sevenths of them."""
+    documents = _table(spark, data_dir, "documents")
+    model = katz.learn(documents.where(~_in_fold(7, 2)))
+    return katz.score_documents(documents, model).select(
+        "doc_id",
+        _in_fold(7, 2).alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.tokens).cast("long").alias("train_tokens"),
+        "base_score",
+        "score",
+    )
