@@ -1,8 +1,8 @@
 """Ready-to-run jobs: each takes a session and the folder of landed tables.
 
 Every function here reads the landed Parquet tables it needs from
-``data_dir``, pins the session to UTC and returns a lazy DataFrame; nothing
-runs until the caller writes or collects the result.  The DataFrame-level
+``data_dir``, pins the session to UTC and returns a DataFrame.  Jobs that join
+small tables or write results run their first Spark jobs when called.  The DataFrame-level
 logic lives in ``sirenscope.plans``, ``sirenscope.operators`` and
 ``sirenscope.sources`` for callers that already hold DataFrames.
 """
@@ -18,7 +18,7 @@ from sirenscope.plans import clean, enrich, quality, refresh, reports, summaries
 from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import cut_lineage, ensure_utc, run_folder
 from sirenscope.sinks import landing
-from sirenscope.sources import census_api, pages
+from sirenscope.sources import archives, census_api, pages
 from sirenscope.sources.tables import LANDED_TABLES, read_table
 
 CALL_COLUMNS = [
@@ -252,7 +252,9 @@ def daily_volume_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_hotspot_gi_star(spark: SparkSession, data_dir: str, year: int = 2024) -> DataFrame:
     """Getis-Ord Gi* hot spots among a year's grid cells."""
     ensure_utc(spark)
-    cells = calls_plans.grid_cell_counts(_deduplicated_calls(spark, data_dir))
+    # Calls at latitude and longitude 0 have no known place.
+    placed = _deduplicated_calls(spark, data_dir).filter("latitude <> 0 or longitude <> 0")
+    cells = calls_plans.grid_cell_counts(placed)
     return reports.grid_hotspot_gi_star(cells.filter(F.col("incident_year") == year))
 
 
@@ -307,7 +309,9 @@ def seasonal_call_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def weather_volume_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     """Linear model of daily calls on daily weather."""
     ensure_utc(spark)
-    return reports.weather_volume_regression(_refreshed_daily(spark, data_dir))
+    observed = clean.clean_weather(_weather_reports(spark, data_dir))
+    daily = reports.with_reported_precipitation(_refreshed_daily(spark, data_dir), observed, enrich.DEFAULT_STATION)
+    return reports.weather_volume_regression(daily)
 
 
 def income_equity_quintiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,6 +467,11 @@ def census_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return census_api.census_response_scan(read_table(spark, data_dir, "census_responses"))
 
 
+def tract_archive_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tract attributes as text and boundaries as WKT from every downloaded archive."""
+    return archives.read_archives(spark.read.parquet(f"{data_dir}/tract_archives.parquet"), archives.TRACT_ATTRIBUTES)
+
+
 def dated_call_landing(spark: SparkSession, data_dir: str, landing_dir: str | None = None) -> DataFrame:
     """Append ``fire_calls`` as one batch under UTC load-date folders; read back."""
     ensure_utc(spark)
@@ -486,7 +495,7 @@ def call_quarantine(spark: SparkSession, data_dir: str, output_dir: str | None =
     target = output_dir or run_folder(spark, "call_quarantine")
     clean_rows.write.mode("errorifexists").parquet(f"{target}/clean")
     quarantined.write.mode("errorifexists").parquet(f"{target}/quarantine")
-    return spark.read.parquet(f"{target}/quarantine")
+    return spark.read.parquet(f"{target}/quarantine").select(*clean.QUARANTINE_COLUMNS, "reason")
 
 
 def full_refresh(
@@ -495,12 +504,13 @@ def full_refresh(
     output_root: str | None = None,
     run_ts=None,
     station: str | None = enrich.DEFAULT_STATION,
-    fail_on_check: bool = True,
+    on_failure: str = "report",
 ) -> DataFrame:
     """Deduplicate the landed inputs, write the ten tables, report the checks.
 
-    Raises ``QualityCheckFailed`` after writing when a check fails, unless
-    ``fail_on_check`` is off.
+    When a check fails, ``on_failure`` chooses between returning the report with
+    its failed checks (``report``) and raising ``QualityCheckFailed`` after all
+    writing (``raise``, for scheduled runs).
     """
     ensure_utc(spark)
     return refresh.full_refresh(
@@ -512,7 +522,7 @@ def full_refresh(
         output_root or run_folder(spark, "full_refresh"),
         run_ts,
         station,
-        fail_on_check,
+        on_failure,
     )
 
 

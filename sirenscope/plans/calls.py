@@ -8,11 +8,14 @@ or call types, never on raw call rows.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenscope.functions.text import address_key
 from sirenscope.functions.timestamps import truncate
+from sirenscope.session import cut_lineage
 
 DEFAULT_CELLS_PER_DEGREE = 64
 
@@ -189,16 +192,48 @@ def heavy_hitter_addresses(calls: DataFrame, share: float = 0.01) -> DataFrame:
 def stratified_call_sample(calls: DataFrame, fraction: float = 0.01, seed: int = 42) -> DataFrame:
     """Keep each call with probability ``fraction``, reproducibly.
 
-    The draw is a hash of the seed and the whole row, uniform on [0, 1), so
-    it is independent per distinct row, identical under any partitioning,
-    and every call type (stratum) keeps about ``fraction`` of its rows.
+    The draw is a hash of the seed and the whole row, uniform on [0, 1), so it
+    is the same under any partitioning.  A call type of n rows may keep
+    ``3 * sqrt(n * fraction * (1 - fraction)) + 1`` rows more or fewer than
+    ``n * fraction``; where chance goes further, the type's threshold moves to
+    the edge of that band.
     """
     cols = ["incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude"]
-    rows = calls.select(*cols)
     draw = F.xxhash64(F.lit(seed), *[F.col(c) for c in cols]).bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)) / F.lit(
         float(2**63)
     )
-    return rows.filter(draw < F.lit(fraction))
+    rows = calls.select(*cols, draw.alias("_draw"))
+    sizes = rows.groupBy("incident_type").agg(F.count("*").alias("n"), F.count_if(F.col("_draw") < fraction).alias("kept"))
+    thresholds = {}
+    for r in sizes.collect():  # one row per call type
+        mean, slack = r.n * fraction, 3 * math.sqrt(r.n * fraction * (1 - fraction)) + 1
+        if abs(r.kept - mean) > slack:
+            edge = math.floor(mean + slack) if r.kept > mean else math.ceil(mean - slack)
+            of_type = rows.filter(F.col("incident_type").eqNullSafe(F.lit(r.incident_type)))
+            thresholds[r.incident_type] = _draw_of_rank(of_type, edge, fraction)
+    threshold = F.lit(fraction)
+    for kind, value in thresholds.items():
+        threshold = F.when(F.col("incident_type").eqNullSafe(F.lit(kind)), F.lit(value)).otherwise(threshold)
+    return rows.filter(F.col("_draw") < threshold).select(*cols)
+
+
+def _draw_of_rank(rows: DataFrame, count: int, guess: float) -> float:
+    """A threshold below which ``count`` of the rows' draws lie (or as near as equal rows allow).
+
+    Bisection over counts, so no task sorts the rows or holds more than a number.
+    """
+    low, high = 0.0, min(1.0, 4 * guess + 1e-3)
+    while rows.filter(F.col("_draw") < high).count() < count and high < 1:
+        high = min(1.0, 2 * high)
+    while high - low > 1e-15:
+        steps = [low + (high - low) * i / 64 for i in range(1, 64)]
+        found = rows.agg(*[F.count_if(F.col("_draw") < x).alias(str(i)) for i, x in enumerate(steps)]).first()
+        if count in tuple(found):
+            return steps[tuple(found).index(count)]
+        below = sum(n < count for n in found)
+        edges = [low, *steps, high]
+        low, high = edges[below], edges[below + 1]
+    return low
 
 
 def daily_volume_anomalies(calls: DataFrame, window_days: int = 28, threshold: float = 3.0) -> DataFrame:
@@ -286,79 +321,37 @@ def call_revision_report(landed: DataFrame) -> DataFrame:
     return per_call.filter(F.col("types") >= 2)
 
 
-PAGE_ORDER = ["incident_timestamp", "incident_number", "ingested_at_utc", "incident_type", "address"]
-
-
 PAGE_COLUMNS = ["incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"]
-# Pages ending within this many rows are cut from a bounded top-k.
-TOP_K_PAGE_LIMIT = 1_000_000
+# Rows equal in all of these are interchangeable.
+PAGE_ORDER = ["incident_timestamp", "incident_number", "ingested_at_utc", "incident_type", "address", "latitude", "longitude"]
 
 
-def ordered_call_page(
-    calls: DataFrame,
-    offset: int = 5000,
-    limit: int = 5000,
-    partitions: int | None = None,
-    top_k_limit: int = TOP_K_PAGE_LIMIT,
-) -> DataFrame:
+def ordered_call_page(calls: DataFrame, offset: int = 5000, limit: int = 5000, partitions: int | None = None) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` of the calls in time order.
 
-    Rows sort by time, then call number, landing time, type and address,
-    ascending with NULLs last; ``position`` is 1-based over all rows.  A page
-    ending within ``top_k_limit`` rows is cut from a top-k: every task keeps
-    at most ``offset + limit`` rows and the merge is bounded by the same
-    number.  Deeper pages use a range-partitioned sort, so no task holds more
-    than its share of rows however deep the page.
+    Rows sort by ``PAGE_ORDER``, ascending with NULLs last; ``position`` is
+    1-based over all rows.  The sort is range-partitioned, and one count per
+    partition gives each partition's first position, so only the partitions
+    that overlap the page are read again and no task holds more than its share
+    of rows, however deep the page.  The sorted rows are checkpointed once, so
+    both passes see the same order.
     """
-    if offset + limit <= top_k_limit:
-        order = [F.col(c).asc_nulls_last() for c in PAGE_ORDER]
-        head = calls.select(*PAGE_COLUMNS).orderBy(*order).limit(offset + limit)
-        position = F.row_number().over(Window.partitionBy().orderBy(*order))
-        return (
-            head.withColumn("position", position.cast("long"))
-            .filter(F.col("position") > offset)
-            .select("position", *[c for c in PAGE_COLUMNS if c != "ingested_at_utc"], "ingested_at_utc")
-        )
-    return deep_ordered_call_page(calls, offset, limit, partitions)
-
-
-def deep_ordered_call_page(calls: DataFrame, offset: int, limit: int, partitions: int | None = None) -> DataFrame:
-    """The page by a range-partitioned sort and per-partition row counts.
-
-    Per-partition counts (one number per partition) give each partition's
-    first position, and only partitions that overlap the page are read.  The
-    sorted rows are checkpointed once so both passes see the same order.
-    """
-    from sirenscope.session import cut_lineage
-
     spark = calls.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in PAGE_ORDER]
-    cols = ["incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"]
-    sorted_rows = (
-        calls.select(*cols)
-        .repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_id", F.monotonically_increasing_id())
-    )
-    sorted_rows = cut_lineage(sorted_rows)
+    rows = calls.select(*PAGE_COLUMNS).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    rows = cut_lineage(rows.withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_id"), 33)
-    counts = sorted(
-        (r["p"], r["n"]) for r in sorted_rows.groupBy(part.alias("p")).agg(F.count("*").alias("n")).collect()
-    )
-    starts, running = {}, 0
-    for p, cnt in counts:
-        starts[p] = running
-        running += cnt
-    wanted = [p for p, cnt in counts if starts[p] < offset + limit and starts[p] + cnt > offset]
-    if not wanted:
-        return spark.createDataFrame([], "position long, incident_number string, incident_timestamp timestamp_ntz, incident_type string, address string, latitude double, longitude double, ingested_at_utc timestamp_ntz")
-    start_of = F.element_at(F.create_map(*[x for p in wanted for x in (F.lit(p), F.lit(starts[p]))]), part)
+    starts, wanted, start = {}, [], 0
+    for r in sorted(rows.groupBy(part.alias("part")).count().collect()):
+        starts[r.part] = start
+        if start < offset + limit and start + r["count"] > offset:
+            wanted.append(r.part)
+        start += r["count"]
+    start_of = F.element_at(F.create_map(*[F.lit(x) for p in wanted for x in (p, starts[p])]), part) if wanted else F.lit(0)
     position = start_of + F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1
-    page = sorted_rows.filter(part.isin(wanted)).withColumn("position", position.cast("long"))
-    return page.filter((F.col("position") > offset) & (F.col("position") <= offset + limit)).select(
-        "position", "incident_number", "incident_timestamp", "incident_type", "address", "latitude", "longitude", "ingested_at_utc"
-    )
+    page = rows.filter(part.isin(wanted)).withColumn("position", position.cast("long"))
+    return page.filter(F.col("position").between(offset + 1, offset + limit)).select("position", *PAGE_COLUMNS)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -238,7 +238,7 @@ def split_landed_calls(calls: DataFrame) -> tuple[DataFrame, DataFrame]:
     reason = quarantine_reason(calls)
     clean_rows = calls.filter(reason.isNull())
     quarantined = calls.withColumn("reason", reason).filter(F.col("reason").isNotNull())
-    return clean_rows, quarantined.select(*QUARANTINE_COLUMNS, "reason")
+    return clean_rows, quarantined
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

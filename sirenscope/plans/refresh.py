@@ -11,14 +11,12 @@ already published by then.
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sirenscope.operators import dedup
 from sirenscope.plans import clean, enrich, quality, summaries, weather
+from sirenscope.sinks import versioned
 
 LAYERS = {
     "clean_incidents": "silver",
@@ -43,32 +41,23 @@ class QualityCheckFailed(RuntimeError):
         self.report_path = report_path
 
 
-def table_path(root: str, name: str, version: str) -> str:
+def table_path(root: str, name: str, version: int) -> str:
     """Folder of one version of a derived table.
 
-    Versions sort by run time; a new run adds a version instead of deleting
-    the old one, and readers take the greatest (``current_table``).
+    A run's version is one more than the greatest before it.  It adds folders
+    instead of deleting the old ones; readers take the latest complete one
+    (``current_table``).
     """
     return f"{root}/{LAYERS[name]}/{name}/version={version}"
 
 
 def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """The latest written version of a derived table."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(f"{root.rstrip('/')}/{LAYERS[name]}/{name}")
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    versions = sorted(
-        s.getPath().getName() for s in fs.listStatus(base) if s.getPath().getName().startswith("version=")
-    )
-    if not versions:
+    folder = f"{root.rstrip('/')}/{LAYERS[name]}/{name}"
+    complete = versioned.versions(spark, folder, complete=True)
+    if not complete:
         raise FileNotFoundError(f"no version of {name} under {root}")
-    return spark.read.parquet(f"{base.toString()}/{versions[-1]}")
-
-
-def new_version(run_ts) -> str:
-    if isinstance(run_ts, str):
-        run_ts = datetime.datetime.fromisoformat(run_ts)
-    return f"{run_ts:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
+    return spark.read.parquet(table_path(root.rstrip("/"), name, max(complete)))
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -88,19 +77,19 @@ def full_refresh(
     output_root: str,
     run_ts=None,
     station: str | None = enrich.DEFAULT_STATION,
-    fail_on_check: bool = True,
+    on_failure: str = "raise",
 ) -> DataFrame:
     """Rebuild and write all ten tables under ``output_root``; return the report.
 
     ``run_ts`` stamps the audit columns; pass a fixed value for runs that
-    must write identical tables.  Each table gets a new version folder that
+    must write identical tables.  ``on_failure`` is ``raise`` or ``report``.  Each table gets a new version folder that
     replaces the previous one for readers of ``current_table``.  The fact
     table is partitioned by call year.
     """
     if run_ts is None:
         run_ts = spark.sql("SELECT current_timestamp() AS t").first()["t"]
     root = output_root.rstrip("/")
-    version = new_version(run_ts)
+    version = 1 + max(max(versioned.versions(spark, f"{root}/{layer}/{name}"), default=0) for name, layer in LAYERS.items())
     incidents = clean.clean_incidents(dedup.latest_call_snapshot(calls))
     silver = {
         "clean_incidents": incidents,
@@ -143,6 +132,6 @@ def full_refresh(
         f"{r['table_name']}.{r['column_name']} {r['check_name']}"
         for r in report.filter(~F.col("passed")).orderBy("table_name", "column_name", "check_name").collect()
     ]
-    if failed and fail_on_check:
+    if failed and on_failure == "raise":
         raise QualityCheckFailed(failed, report_path)
     return report

@@ -227,7 +227,7 @@ def grid_hotspot_gi_star(cells: DataFrame, z_threshold: float = 1.96) -> DataFra
     if s == 0 or n < 2:
         gi = F.lit(None).cast("double")
     else:
-        gi = (F.col("_l") - F.lit(mean) * w) / (F.lit(s) * F.sqrt((F.lit(float(n)) * w - w * w) / F.lit(n - 1.0)))
+        gi = (F.col("_l") - F.lit(mean) * w) / F.nullif(F.lit(s) * F.sqrt((F.lit(float(n)) * w - w * w) / F.lit(n - 1.0)), F.lit(0.0))
     return block.select(
         F.col("cell_x").cast("long"),
         F.col("cell_y").cast("long"),
@@ -237,41 +237,52 @@ def grid_hotspot_gi_star(cells: DataFrame, z_threshold: float = 1.96) -> DataFra
     )
 
 
+def with_reported_precipitation(daily: DataFrame, reports: DataFrame, station: str) -> DataFrame:
+    """``daily`` with ``total_precipitation_mm`` taken from all of a station's reports.
+
+    Six-hour precipitation comes with synoptic reports, which the hourly table
+    rarely keeps.  Each report time counts once, with its greatest reading.
+    """
+    times = (
+        reports.filter((F.col("station_id") == station) & F.col("precipitation_6hr_mm").isNotNull())
+        .groupBy("observed_at_utc")
+        .agg(F.max("precipitation_6hr_mm").alias("_mm"))
+    )
+    days = times.groupBy(F.to_date("observed_at_utc").alias("incident_date")).agg(F.sum("_mm").alias("total_precipitation_mm"))
+    return daily.drop("total_precipitation_mm").join(days, "incident_date", "left")
+
+
 def weather_volume_regression(daily: DataFrame) -> DataFrame:
     """Least-squares fit of daily calls on four daily weather measures.
 
-    Spark aggregates the normal equations (sums of products over days) in
-    one pass; the 5x5 system is solved on the driver.
+    Spark aggregates the means and then the centred sums of products over days;
+    the system of four unknowns is solved on the driver.  Coefficients are NULL
+    when the days do not determine them.
     """
     spark: SparkSession = daily.sparkSession
-    rows = daily.filter(
-        F.col("total_incidents").isNotNull() & F.col(REGRESSION_TERMS[0]).isNotNull()
-        & F.col(REGRESSION_TERMS[1]).isNotNull() & F.col(REGRESSION_TERMS[2]).isNotNull()
-        & F.col(REGRESSION_TERMS[3]).isNotNull()
-    )
-    xs = [F.lit(1.0)] + [F.col(t).cast("double") for t in REGRESSION_TERMS]
-    yv = F.col("total_incidents").cast("double")
-    k = len(xs)
-    aggs = [F.count("*").alias("n"), F.sum(yv * yv).alias("yy")]
-    aggs += [F.sum(xs[i] * yv).alias(f"xy{i}") for i in range(k)]
-    aggs += [F.sum(xs[i] * xs[j]).alias(f"xx{i}_{j}") for i in range(k) for j in range(i, k)]
-    r = rows.agg(*aggs).first()
+    names = [*REGRESSION_TERMS, "total_incidents"]
+    rows = daily.select(*[F.col(x).cast("double").alias(x) for x in names]).dropna()
     schema = "term string, coefficient double, days_used long, r_squared double"
-    n = int(r["n"] or 0)
-    names = ["intercept"] + REGRESSION_TERMS
-    if n == 0:
-        return spark.createDataFrame([(t, None, 0, None) for t in names], schema)
-    xtx = np.zeros((k, k))
-    for i in range(k):
-        for j in range(i, k):
-            xtx[i, j] = xtx[j, i] = r[f"xx{i}_{j}"]
-    xty = np.array([r[f"xy{i}"] for i in range(k)])
-    beta, *_ = np.linalg.lstsq(xtx, xty, rcond=None)
-    sse = r["yy"] - 2 * beta @ xty + beta @ xtx @ beta
-    sst = r["yy"] - xty[0] ** 2 / n
-    r2 = float(1 - sse / sst) if sst > 0 else None
+    first = rows.agg(F.count("*"), *[F.avg(x) for x in names]).first()
+    n, means = first[0], first[1:]
+    beta, r2 = None, None
+    if n >= 5:
+        centred = [F.col(x) - F.lit(mean) for x, mean in zip(names, means)]
+        pairs = [(i, j) for i in range(5) for j in range(i, 5)]
+        products = rows.agg(*[F.sum(centred[i] * centred[j]).alias(f"_{i}{j}") for i, j in pairs]).first()
+        table = np.zeros((5, 5))
+        for (i, j), value in zip(pairs, products):
+            table[i, j] = table[j, i] = value
+        xx, xy, yy = table[:4, :4], table[:4, 4], table[4, 4]
+        spread = np.sqrt(np.diag(xx))
+        scale = np.abs(means[:4]) * math.sqrt(n) + 1e-300
+        # Measures that hardly vary, or that depend on each other, leave more than one best fit.
+        if (spread > 1e-9 * scale).all() and np.linalg.matrix_rank(xx / np.outer(spread, spread), tol=1e-9) == 4:
+            slopes = np.linalg.solve(xx / np.outer(spread, spread), xy / spread) / spread
+            beta = [means[4] - float(slopes @ means[:4]), *map(float, slopes)]
+            r2 = float(slopes @ xy / yy) if yy > 1e-12 * n * max(means[4] ** 2, 1e-300) else None
     return spark.createDataFrame(
-        [(names[i], float(beta[i]), n, r2) for i in range(k)], schema
+        [(term, beta and beta[i], n, r2) for i, term in enumerate(["intercept", *REGRESSION_TERMS])], schema
     )
 
 
@@ -381,7 +392,7 @@ def _gi_star_sql() -> str:
 WITH calls AS ({DEDUPLICATED_CALLS_SQL}),
 cells AS (
   SELECT CAST(floor(lon * 64) AS BIGINT) AS cx, CAST(floor(lat * 64) AS BIGINT) AS cy, count(*) AS calls
-  FROM calls WHERE lat IS NOT NULL AND lon IS NOT NULL AND year(ts) = 2024 GROUP BY 1, 2),
+  FROM calls WHERE (lat <> 0 OR lon <> 0) AND lat IS NOT NULL AND lon IS NOT NULL AND year(ts) = 2024 GROUP BY 1, 2),
 stats AS (
   SELECT min(cx) AS x0, max(cx) AS x1, min(cy) AS y0, max(cy) AS y1, sum(calls) AS s1, sum(calls * calls) AS s2
   FROM cells),
@@ -398,7 +409,7 @@ weighted AS (
   FROM block b, moments),
 scored AS (
   SELECT cx, cy, calls,
-         CASE WHEN s > 0 AND n >= 2 THEN (l - m * w) / (s * sqrt((n * w - w * w) / (n - 1))) END AS gi_star
+         CASE WHEN s > 0 AND n >= 2 THEN (l - m * w) / nullif(s * sqrt((n * w - w * w) / (n - 1)), 0) END AS gi_star
   FROM weighted)
 SELECT cx AS cell_x, cy AS cell_y, calls, gi_star, gi_star >= 1.96 AS is_hotspot FROM scored
 """

@@ -60,6 +60,10 @@ def _edges_by_cell(tracts: DataFrame, c: float, suffix: str) -> DataFrame:
     ).select("*", F.explode("_cys").alias("_cy")).drop("_cys")
 
 
+# Overlaps up to this many degrees are rounding, as where two boundaries meet in a point.
+POINT_LENGTH = 1e-12
+
+
 def tract_neighbors(tracts: DataFrame, cells_per_degree: int = NEIGHBOR_CELLS_PER_DEGREE) -> DataFrame:
     """Pairs of tracts whose boundaries share a stretch of positive length.
 
@@ -76,13 +80,14 @@ def tract_neighbors(tracts: DataFrame, cells_per_degree: int = NEIGHBOR_CELLS_PE
     pairs = pairs.dropDuplicates(["g1", "i1", "g2", "i2"])
     dx = F.col("bx1") - F.col("ax1")
     dy = F.col("by1") - F.col("ay1")
-    length = F.sqrt(dx * dx + dy * dy)
+    squared = dx * dx + dy * dy
+    length = F.sqrt(squared)
 
     def offset(px, py):
         return F.abs(dx * (py - F.col("ay1")) - dy * (px - F.col("ax1"))) / length
 
     def along(px, py):
-        return (dx * (px - F.col("ax1")) + dy * (py - F.col("ay1"))) / (length * length)
+        return (dx * (px - F.col("ax1")) + dy * (py - F.col("ay1"))) / squared
 
     t1 = along(F.col("ax2"), F.col("ay2"))
     t2 = along(F.col("bx2"), F.col("by2"))
@@ -93,7 +98,7 @@ def tract_neighbors(tracts: DataFrame, cells_per_degree: int = NEIGHBOR_CELLS_PE
     )
     shared = pairs.select(
         "g1", "g2", F.when(collinear & (hi > lo), (hi - lo) * length).alias("_shared")
-    ).filter(F.col("_shared") > 0)
+    ).filter(F.col("_shared") > POINT_LENGTH)
     return shared.groupBy(F.col("g1").alias("tract_a"), F.col("g2").alias("tract_b")).agg(
         F.sum("_shared").alias("shared_length")
     )

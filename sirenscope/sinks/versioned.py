@@ -42,16 +42,18 @@ def latest_partitions(spark: SparkSession, root: str, key: str) -> dict[str, str
     return {value: path for value, (_, path) in latest.items()}
 
 
-def next_version(spark: SparkSession, root: str) -> int:
+def versions(spark: SparkSession, root: str, complete: bool = False) -> list[int]:
+    """Numbers of the ``version=<n>`` folders under ``root``; only committed ones if ``complete``."""
     base, fs = _fs(spark, root)
     if not fs.exists(base):
-        return 1
-    versions = [
-        int(s.getPath().getName().split("=", 1)[1])
-        for s in fs.listStatus(base)
-        if s.getPath().getName().startswith("version=")
-    ]
-    return max(versions, default=0) + 1
+        return []
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+    folders = [x.getPath() for x in fs.listStatus(base) if x.getPath().getName().startswith("version=")]
+    return [int(x.getName().split("=", 1)[1]) for x in folders if not complete or fs.exists(path(x, "_SUCCESS"))]
+
+
+def next_version(spark: SparkSession, root: str) -> int:
+    return max(versions(spark, root), default=0) + 1
 
 
 def write_partitions(df: DataFrame, root: str, key: str, version: int | None = None) -> int:

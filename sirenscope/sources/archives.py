@@ -16,6 +16,7 @@ import io
 import struct
 import zipfile
 from collections.abc import Iterator
+from itertools import islice
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -25,6 +26,10 @@ from sirenscope.functions.schemas import schema
 POLYGON_SHAPE = 5
 NULL_SHAPE = 0
 BATCH_ROWS = 1000
+#: Attribute columns of the yearly tract editions.
+TRACT_ATTRIBUTES = [
+    "GEOID", "STATEFP", "COUNTYFP", "TRACTCE", "NAME", "NAMELSAD", "MTFCC", "FUNCSTAT", "ALAND", "AWATER", "INTPTLAT", "INTPTLON",
+]
 
 
 def _signed_area(ring: list[tuple[float, float]]) -> float:
@@ -89,8 +94,8 @@ def shapes(shp: bytes) -> Iterator[list[list[tuple[float, float]]] | None]:
         yield [points[a:b] for a, b in zip(starts, bounds)]
 
 
-def attributes(dbf: bytes) -> tuple[list[str], Iterator[list[str | None]]]:
-    """Field names and text values of each live record of a dBase table."""
+def attributes(dbf: bytes) -> tuple[list[str], Iterator[list[str | None] | None]]:
+    """Field names and text values of each record of a dBase table (None for a deleted one)."""
     num_records, header_len, record_len = struct.unpack("<IHH", dbf[4:12])
     names, widths = [], []
     pos = 32
@@ -104,6 +109,7 @@ def attributes(dbf: bytes) -> tuple[list[str], Iterator[list[str | None]]]:
             start = header_len + i * record_len
             rec = dbf[start : start + record_len]
             if rec[:1] == b"*":
+                yield None
                 continue
             values, off = [], 1
             for w in widths:
@@ -123,38 +129,43 @@ def decode_archive(content: bytes, path: str) -> Iterator[dict]:
             raise ValueError(f"{path}: archive lacks a .shp or .dbf member")
         shp, dbf = z.read(members["shp"]), z.read(members["dbf"])
     names, records = attributes(dbf)
-    for rings, values in zip(shapes(shp), records):
+    # The n-th record describes the n-th shape; a deleted record still has its shape.
+    for rings, values in zip(shapes(shp), records, strict=True):
+        if values is None:
+            continue
         row = dict(zip(names, values))
         row["geometry"] = polygon_wkt(rings) if rings else None
         row["archive_path"] = path
         yield row
 
 
-def tract_archive_scan(spark: SparkSession, archive_dir: str, attribute_names: list[str]) -> DataFrame:
-    """Tract rows from every ``*.zip`` archive under ``archive_dir``.
+def read_archives(
+    archives: DataFrame, attribute_names: list[str], name_column: str = "archive_name", content_column: str = "content"
+) -> DataFrame:
+    """Tract rows from a table of archives: text attributes, ``geometry`` and ``archive_path`` (the archive's name).
 
-    ``attribute_names`` lists the attribute columns to return, as text.
+    ``attribute_names`` lists the attribute columns to return.  A tract whose
+    shape is null has a null geometry; deleted records are left out.
     """
     out_schema = schema(", ".join(f"{n} string" for n in attribute_names + ["geometry", "archive_path"]))
     columns = out_schema.fieldNames()
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            for content, path in zip(pdf["content"], pdf["path"]):
-                rows = []
-                for row in decode_archive(bytes(content), path):
-                    rows.append([row.get(c) for c in columns])
-                    if len(rows) >= BATCH_ROWS:
-                        yield pd.DataFrame(rows, columns=columns)
-                        rows = []
-                if rows:
-                    yield pd.DataFrame(rows, columns=columns)
-
-    archives = (
+            for name, content in zip(pdf.iloc[:, 0], pdf.iloc[:, 1]):
+                rows = ([row.get(c) for c in columns] for row in decode_archive(bytes(content), name))
+                while batch := list(islice(rows, BATCH_ROWS)):
+                    yield pd.DataFrame(batch, columns=columns)
+
+    return archives.select(name_column, content_column).mapInPandas(decode, out_schema)
+
+
+def tract_archive_scan(spark: SparkSession, archive_dir: str, attribute_names: list[str]) -> DataFrame:
+    """Tract rows from every ``*.zip`` archive under ``archive_dir``."""
+    files = (
         spark.read.format("binaryFile")
         .option("pathGlobFilter", "*.zip")
         .option("recursiveFileLookup", "true")
         .load(archive_dir)
-        .select("path", "content")
     )
-    return archives.mapInPandas(decode, out_schema)
+    return read_archives(files, attribute_names, "path", "content")

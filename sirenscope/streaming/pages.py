@@ -4,7 +4,8 @@ Each micro-batch of fetched pages keeps, per page offset, its latest
 successful fetch and appends that fetch's records with ``page_offset`` and
 ``fetched_at``.  Readers keep, for each page offset, only the records of its
 latest fetch, so a page fetched again replaces the rows of the earlier
-fetch, whatever batch it arrives in.
+fetch, whatever batch it arrives in.  A fetch without records leaves one row
+without a record, so it replaces earlier rows too.
 """
 
 from __future__ import annotations
@@ -23,10 +24,11 @@ def _records_of_batch(pages: DataFrame) -> DataFrame:
     return latest.select(
         "page_offset",
         "fetched_at",
-        F.explode(F.from_json("body", page_source.ArrayType(page_source.FEED_RECORD))).alias("r"),
+        F.explode_outer(F.from_json("body", page_source.ArrayType(page_source.FEED_RECORD))).alias("r"),
     ).select(
         "page_offset",
         "fetched_at",
+        F.col("r").isNotNull().alias("has_record"),
         *[F.col(f"r.{f.name}").alias(f.name.upper()) for f in page_source.FEED_RECORD.fields],
     )
 
@@ -58,7 +60,7 @@ def current_calls(spark: SparkSession, table_dir: str) -> DataFrame:
     # A fetch replayed into two batches counts once: keep one batch per fetch.
     first_batch = F.min("batch_id").over(Window.partitionBy("page_offset", "fetched_at"))
     latest = latest.withColumn("_first", first_batch).filter(F.col("batch_id") == F.col("_first"))
-    return latest.select(
+    return latest.filter("has_record").select(
         *[f.name.upper() for f in page_source.FEED_RECORD.fields],
         F.col("fetched_at").alias("_INGESTED_AT_UTC"),
     )

@@ -87,9 +87,25 @@ def test_regression_recovers_a_known_plane(spark):
         assert got[term]["days_used"] == 40 and abs(got[term]["r_squared"] - 1.0) < 1e-9
 
 
-def test_ordered_page_paths_agree(spark, small_dir):
-    cleaned = jobs.clean_incidents(spark, small_dir)
-    small = calls_plans.ordered_call_page(cleaned, 4000, 300)
-    deep = calls_plans.ordered_call_page(cleaned, 4000, 300, top_k_limit=0)
-    assert small.count() == 300
-    assert sorted(map(str, small.collect())) == sorted(map(str, deep.collect()))
+def test_consecutive_pages_return_every_row_once(spark, data_root):
+    cleaned = jobs.clean_incidents(spark, f"{data_root}/odd")
+    total = cleaned.count()
+    size = total // 3 + 1
+    pages = [r for i in range(4) for r in calls_plans.ordered_call_page(cleaned, i * size, size).collect()]
+    assert sorted(r.position for r in pages) == list(range(1, total + 1))
+    expected = sorted(str(tuple(r)) for r in cleaned.select(*calls_plans.PAGE_COLUMNS).collect())
+    assert sorted(str(tuple(r[1:])) for r in pages) == expected
+
+
+def test_sample_stays_within_its_band_for_every_seed(spark):
+    rows = [(f"F{i}", "common" if i % 5 else "rare") for i in range(2000)]
+    calls = spark.createDataFrame(rows, "incident_number string, incident_type string").selectExpr(
+        "incident_number", "timestamp_ntz '2024-01-01' as incident_timestamp", "incident_type", "'a' as address",
+        "1d as latitude", "2d as longitude",
+    )
+    for seed in range(12):
+        kept = {r.incident_type: r["count"] for r in calls_plans.stratified_call_sample(calls, 0.01, seed).groupBy("incident_type").count().collect()}
+        for kind, n in (("common", 1600), ("rare", 400)):
+            assert abs(kept.get(kind, 0) - n * 0.01) <= 3 * (n * 0.01 * 0.99) ** 0.5 + 1
+    edge = calls_plans._draw_of_rank(calls.selectExpr("pmod(xxhash64(incident_number), 1000003) / 1000003 as _draw"), 7, 0.01)
+    assert calls.selectExpr("pmod(xxhash64(incident_number), 1000003) / 1000003 as d").filter(F.col("d") < edge).count() == 7

@@ -36,7 +36,7 @@ def test_job_runs_on_odd_rows(spark, odd_dir, name):
 
 def test_full_refresh_reports_failed_checks_after_writing(spark, odd_dir):
     with pytest.raises(QualityCheckFailed) as failure:
-        jobs.full_refresh(spark, odd_dir, run_ts="2026-01-02 00:00:00")
+        jobs.full_refresh(spark, odd_dir, run_ts="2026-01-02 00:00:00", on_failure="raise")
     report = spark.read.parquet(failure.value.report_path)
     assert report.count() == 25
     assert {r["check_name"] for r in report.collect()} == {"not_null", "unique"}
