@@ -138,7 +138,7 @@ def fingerprint_edits(documents: DataFrame, id_column: str = "doc_id", text_colu
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last: tuple = ()  # the row that waits for its next one: group, guest, id, text, signature
-        for batch in slices(batches, text=3, most=6 << 20):
+        for batch in slices(batches, text=3, most=3 << 20):
             groups, guests, ids = (last[i : i + 1] + tuple(batch.column(i).to_pylist()) for i in range(3))
             texts = [*last[3:4], *strings(batch.column(3))]
             pairs = [i for i in range(len(texts) - 1) if not guests[i] and groups[i] == groups[i + 1]]
