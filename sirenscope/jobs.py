@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sirenscope.operators import dedup
 from sirenscope.plans import calls as calls_plans
-from sirenscope.plans import clean, enrich, quality, refresh, reports, summaries, weather
+from sirenscope.plans import clean, enrich, histories, quality, refresh, reports, summaries, weather
 from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import cut_lineage, ensure_utc, run_folder
 from sirenscope.sinks import landing
@@ -279,6 +279,25 @@ def coordinate_quality_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.coordinate_quality_audit(assigned)
 
 
+def call_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of each call with the period in which it was current."""
+    ensure_utc(spark)
+    return histories.call_version_history(read_table(spark, data_dir, "fire_calls"))
+
+
+def address_call_episodes(spark: SparkSession, data_dir: str, gap_minutes: int = 30) -> DataFrame:
+    """Calls that follow each other closely at one address, as one episode each."""
+    ensure_utc(spark)
+    return histories.address_call_episodes(_deduplicated_calls(spark, data_dir), gap_minutes)
+
+
+def call_weather_as_of(spark: SparkSession, data_dir: str, station: str = enrich.DEFAULT_STATION) -> DataFrame:
+    """Deduplicated calls with the weather last reported before each."""
+    ensure_utc(spark)
+    reports_ = clean.clean_weather(_weather_reports(spark, data_dir))
+    return histories.call_weather_as_of(_deduplicated_calls(spark, data_dir), reports_, station)
+
+
 # ---------------------------------------------------------------- refresh-built reports
 
 
