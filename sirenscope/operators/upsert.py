@@ -7,7 +7,8 @@ and incoming rows, and writes those buckets as a new version.  Untouched
 buckets are not rewritten and nothing is deleted: readers take each
 bucket's latest version.  Because the rule picks the same row whatever the
 order of arrival, replaying or repeating a batch changes nothing.  Rows
-without a call number cannot be keyed and are returned as rejected.
+without a call number cannot be keyed; each merge writes them to the table's
+``rejected`` folder and returns them.
 """
 
 from __future__ import annotations
@@ -60,7 +61,8 @@ def merge_batch(
     spark: SparkSession, root: str, batch: DataFrame, version: int, buckets: int = DEFAULT_BUCKETS
 ) -> DataFrame:
     """Merge one landing batch as ``version``; return its rejected rows."""
-    rejected = batch.filter(F.col("INCIDENT_NUMBER").isNull())
+    batch.filter(F.col("INCIDENT_NUMBER").isNull()).write.mode("errorifexists").parquet(f"{root}/rejected/version={version}")
+    rejected = spark.read.schema(batch.schema).parquet(f"{root}/rejected/version={version}")
     keyed = latest_call_snapshot(batch.filter(F.col("INCIDENT_NUMBER").isNotNull()))
     touched = sorted(r[0] for r in keyed.select(_bucket(buckets).alias("b")).distinct().collect())
     if not touched:

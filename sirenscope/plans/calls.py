@@ -281,7 +281,8 @@ def ingestion_lag_profile(calls: DataFrame, late_hours: float = 168.0) -> DataFr
 
     A call's lag is from its earliest call time to its first landing.  The
     median is the lower median (smallest lag whose cumulative share reaches
-    one half), computed exactly with ``percentile_disc``.
+    one half).  Equal lags are counted before they are ordered, so a month's
+    window holds one row per distinct lag and can spill.
     """
     per_call = (
         calls.filter(F.col("incident_number").isNotNull())
@@ -292,10 +293,14 @@ def ingestion_lag_profile(calls: DataFrame, late_hours: float = 168.0) -> DataFr
         F.unix_micros(F.col("_landed").cast("timestamp")) - F.unix_micros(F.col("_call").cast("timestamp"))
     ) / F.lit(3.6e9)
     with_lag = per_call.select(truncate("month", F.col("_call")).alias("incident_month"), lag.alias("lag"))
-    return with_lag.groupBy("incident_month").agg(
-        F.count("*").alias("calls"),
-        F.count_if(F.col("lag") > late_hours).alias("late_calls"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY lag)").cast("double").alias("median_lag_hours"),
+    counts = with_lag.groupBy("incident_month", "lag").agg(F.count("*").alias("n"))
+    month = Window.partitionBy("incident_month")
+    upto = F.sum("n").over(month.orderBy("lag").rowsBetween(Window.unboundedPreceding, 0))
+    ranked = counts.withColumns({"_upto": upto, "_all": F.sum("n").over(month)})
+    return ranked.groupBy("incident_month").agg(
+        F.sum("n").alias("calls"),
+        F.coalesce(F.sum(F.when(F.col("lag") > late_hours, F.col("n"))), F.lit(0)).alias("late_calls"),
+        F.min(F.when(2 * F.col("_upto") >= F.col("_all"), F.col("lag"))).alias("median_lag_hours"),
         F.max("lag").alias("max_lag_hours"),
     )
 

@@ -8,8 +8,7 @@ years, are written as new partition versions (``sinks.versioned``).  The
 trend table's rolling mean crosses year boundaries, so it is recomputed as
 a whole from a small per-year monthly base table (rows per month and type).
 The result equals a full rebuild over all landings, and re-applying a
-landing changes nothing.  A year whose calls all move to other years keeps
-its last rows; that needs every call of the year to be revised away.
+landing changes nothing.  A year whose calls all move away becomes empty.
 """
 
 from __future__ import annotations
@@ -27,11 +26,14 @@ YEAR = "year_key"
 
 
 def touched_years(landing: DataFrame, previous_calls: DataFrame | None) -> list[int]:
-    """Call years of a landing's cleaned rows and of their numbers' earlier versions."""
-    new_years = clean.clean_incidents(landing).select("incident_number", "incident_year")
-    years = new_years.select("incident_year")
+    """Call years of a landing's cleaned rows and of their numbers' earlier versions.
+
+    A revision without a readable time has no year itself but still takes its
+    call out of the year it was in.
+    """
+    years = clean.clean_incidents(landing).select("incident_year")
     if previous_calls is not None:
-        numbers = new_years.select("incident_number").filter(F.col("incident_number").isNotNull()).distinct()
+        numbers = landing.select(F.col("INCIDENT_NUMBER").alias("incident_number")).dropna().distinct()
         before = clean.clean_incidents(latest_call_snapshot(previous_calls)).join(numbers, "incident_number")
         years = years.unionByName(before.select("incident_year"))
     return sorted(r[0] for r in years.distinct().collect() if r[0] is not None)
@@ -81,7 +83,7 @@ def refresh_years(
     calls = clean.clean_incidents(latest_call_snapshot(all_calls)).filter(F.col("incident_year").isin(years))
     fact = enrich.incident_enriched(calls, tracts, census, hourly_weather, station, cells=cells)
     fact_root = f"{root}/incident_enriched"
-    versioned.write_partitions(fact.withColumn(YEAR, F.col("incident_year")), fact_root, YEAR)
+    versioned.write_partitions(fact.withColumn(YEAR, F.col("incident_year")), fact_root, YEAR, years)
     fresh = versioned.read_latest(spark, fact_root, YEAR, fact.schema, years).drop(YEAR)
     tables = {
         "spatial_hotspots": summaries.spatial_hotspots(fresh).withColumn(YEAR, F.col("census_year")),
@@ -90,7 +92,7 @@ def refresh_years(
         "monthly_base": _monthly_base(fresh).withColumn(YEAR, F.year("incident_month")),
     }
     for name, df in tables.items():
-        versioned.write_partitions(df, f"{root}/{name}", YEAR)
+        versioned.write_partitions(df, f"{root}/{name}", YEAR, years)
 
 
 def read_summary(spark: SparkSession, root: str, name: str, schema) -> DataFrame:

@@ -9,6 +9,8 @@ rewritten.  Only committed folders (with ``_SUCCESS``) are read.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -56,11 +58,21 @@ def next_version(spark: SparkSession, root: str) -> int:
     return max(versions(spark, root), default=0) + 1
 
 
-def write_partitions(df: DataFrame, root: str, key: str, version: int | None = None) -> int:
-    """Write ``df``'s partitions of ``key`` as a new version; return it."""
-    v = version if version is not None else next_version(df.sparkSession, root)
-    df.write.mode("errorifexists").partitionBy(key).parquet(f"{root.rstrip('/')}/version={v}")
-    return v
+def write_partitions(df: DataFrame, root: str, key: str, values: Iterable = ()) -> int:
+    """Write ``df``'s partitions of ``key`` as a new version; return it.
+
+    ``values`` names the partitions that are replaced even if ``df`` has no row
+    for them: such a partition is empty from then on.
+    """
+    spark = df.sparkSession
+    version = next_version(spark, root)
+    folder = f"{root.rstrip('/')}/version={version}"
+    # The folders come first, so that the write's commit covers them too.
+    for value in values:
+        path, fs = _fs(spark, f"{folder}/{key}={value}")
+        fs.mkdirs(path)
+    df.write.mode("append").partitionBy(key).parquet(folder)
+    return version
 
 
 def read_latest(spark: SparkSession, root: str, key: str, schema: StructType, values=None) -> DataFrame:
