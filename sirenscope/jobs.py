@@ -18,7 +18,7 @@ from sirenscope.plans import clean, enrich, histories, quality, refresh, reports
 from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import cut_lineage, ensure_utc, run_folder
 from sirenscope.sinks import landing
-from sirenscope.sources import archives, census_api, pages
+from sirenscope.sources import archives, census_api, pages, variant
 from sirenscope.sources.tables import LANDED_TABLES, read_table
 
 CALL_COLUMNS = [
@@ -480,6 +480,14 @@ def paged_call_ingest(spark: SparkSession, data_dir: str, landing_dir: str | Non
     return landing.read_landing(spark, target, rows.schema).select(*pages.LANDED_CALL_FIELDS)
 
 
+def feed_record_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store feed records whole, then clean calls from them and name keys the feed did not have before."""
+    ensure_utc(spark)
+    target = output_dir or run_folder(spark, "feed_record_cleaning")
+    variant.feed_records(pages.latest_successful_pages(read_table(spark, data_dir, "call_pages"))).write.parquet(target)
+    return clean.clean_incidents(variant.landed_fields(spark.read.parquet(target)), keep=("new_fields",))
+
+
 def census_response_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Text census rows from the latest valid answer of each year."""
     ensure_utc(spark)
@@ -545,6 +553,13 @@ def full_refresh(
     )
 
 
+def layer_table_publish(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
+    """Rebuild the ten derived tables and publish them by name in their layers' schemas."""
+    root = output_root or run_folder(spark, "layer_table_publish")
+    full_refresh(spark, data_dir, root)
+    return refresh.publish_tables(spark, root)
+
+
 def call_location_clusters(spark: SparkSession, data_dir: str, k: int = 8, seed: int = 42) -> DataFrame:
     """Deduplicated call points grouped into ``k`` k-means clusters."""
     ensure_utc(spark)

@@ -107,13 +107,14 @@ def location_coordinate(text: Column, location: Column, index: int) -> Column:
     return F.coalesce(text.cast("double"), F.get(location["coordinates"], index))
 
 
-def clean_incidents(calls: DataFrame, keep_raw_location: bool = False) -> DataFrame:
+def clean_incidents(calls: DataFrame, keep_raw_location: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed calls: one row per landed row whose call time parses.
 
     Latitude and longitude each fall back to the GeoJSON location on their
     own; the point needs both.  Repeated rows and call numbers are kept.
     With ``keep_raw_location`` the raw ``_lat_text``, ``_lon_text`` and
-    ``_location`` fields are kept too, for location audits.
+    ``_location`` fields are kept too, for location audits.  ``keep`` names
+    other columns to carry along at the end.
     """
     ts = parse_iso_timestamp(F.col("DATETIME"))
     typed = calls.select(
@@ -125,6 +126,7 @@ def clean_incidents(calls: DataFrame, keep_raw_location: bool = False) -> DataFr
         F.col("LONGITUDE").alias("_lon_text"),
         F.col("REPORT_LOCATION").alias("_location"),
         utc_wall_clock(F.col("_INGESTED_AT_UTC")).alias("ingested_at_utc"),
+        *keep,
     ).filter(F.col("incident_timestamp").isNotNull())
     lat = location_coordinate(F.col("_lat_text"), F.col("_location"), 1)
     lon = location_coordinate(F.col("_lon_text"), F.col("_location"), 0)
@@ -144,6 +146,7 @@ def clean_incidents(calls: DataFrame, keep_raw_location: bool = False) -> DataFr
         G.make_point(F.col("longitude"), F.col("latitude")).alias("incident_geography"),
         "ingested_at_utc",
         *(["_lat_text", "_lon_text", "_location"] if keep_raw_location else []),
+        *keep,
     )
 
 

@@ -11,6 +11,8 @@ already published by then.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,13 +53,18 @@ def table_path(root: str, name: str, version: int) -> str:
     return f"{root}/{LAYERS[name]}/{name}/version={version}"
 
 
-def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
-    """The latest written version of a derived table."""
+def current_path(spark: SparkSession, root: str, name: str) -> str:
+    """Folder of the latest complete version of a derived table."""
     folder = f"{root.rstrip('/')}/{LAYERS[name]}/{name}"
     complete = versioned.versions(spark, folder, complete=True)
     if not complete:
         raise FileNotFoundError(f"no version of {name} under {root}")
-    return spark.read.parquet(table_path(root.rstrip("/"), name, max(complete)))
+    return table_path(root.rstrip("/"), name, max(complete))
+
+
+def current_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The latest complete version of a derived table."""
+    return spark.read.parquet(current_path(spark, root, name))
 
 
 def _write(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
@@ -135,3 +142,42 @@ def full_refresh(
     if failed and on_failure == "raise":
         raise QualityCheckFailed(failed, report_path)
     return report
+
+
+#: Schema and name under which analysts find each derived table.
+PUBLISHED = {
+    "clean_incidents": ("silver", "slv_911_calls"),
+    "clean_weather": ("silver", "slv_weather"),
+    "clean_census": ("silver", "slv_census"),
+    "clean_tracts": ("silver", "slv_census_tracts"),
+    "weather_hourly": ("intermediate", "int_weather_hourly"),
+    "incident_enriched": ("gold", "gld_incident_enriched"),
+    "spatial_hotspots": ("gold", "gld_spatial_hotspots"),
+    "weather_impact": ("gold", "gld_weather_impact"),
+    "call_volume_trends": ("gold", "gld_call_volume_trends"),
+    "calls_per_capita": ("gold", "gld_calls_per_capita"),
+}
+
+
+def publish_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Point each name in ``PUBLISHED`` at its table's latest complete version.
+
+    A name is a view on one version, replaced in a single catalog change, so
+    readers see the old table or the new one, and a failed build changes no
+    name.  Returns ``schema_name``, ``table_name``, ``row_count`` and
+    ``column_count``, read back by name.
+    """
+    found = []
+    for name, (schema, table) in PUBLISHED.items():
+        columns = enrich.ENRICHED_COLUMNS if name == "incident_enriched" else current_table(spark, root, name).columns
+        # The call year comes from folder names, which read as a shorter number.
+        listed = ", ".join(f"CAST({c} AS BIGINT) AS {c}" if c == "incident_year" else f"`{c}`" for c in columns)
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{table} AS SELECT {listed} FROM parquet.`{current_path(spark, root, name)}`")
+        rows = spark.table(f"{schema}.{table}")
+        found.append(
+            rows.agg(F.count("*").alias("row_count")).select(
+                F.lit(schema).alias("schema_name"), F.lit(table).alias("table_name"), "row_count", F.lit(len(rows.columns)).cast("long").alias("column_count")
+            )
+        )
+    return reduce(DataFrame.unionByName, found)
