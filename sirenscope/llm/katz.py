@@ -109,7 +109,7 @@ def learn(documents: DataFrame, text_column: str = "text") -> KatzModel:
     texts = documents.select(documents[text_column].cast("string").alias("text"))
 
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text=0, most=8 << 20):
+        for batch in slices(batches, text=0, most=2 << 20):
             found, times = np.unique(Words(batch.column(0)).hashes, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "count"])
 
@@ -122,7 +122,7 @@ def learn(documents: DataFrame, text_column: str = "text") -> KatzModel:
     known, known_counts, classes = top[np.argsort(top[:, 0])].T
 
     def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text=0, most=8 << 20):
+        for batch in slices(batches, text=0, most=2 << 20):
             _, followed, before = _classes(Words(batch.column(0)), known, classes)
             found, times = np.unique(before * CLASSES + followed, return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["pair", "count"])
@@ -171,7 +171,7 @@ def score_documents(
 
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
-        for batch in slices(batches, most=4 << 20):
+        for batch in slices(batches, most=2 << 20):
             words = Words(batch.column(1))
             place, followed, before = _classes(words, known, classes)
             ends = words.edges + np.arange(len(words.edges))
