@@ -100,7 +100,7 @@ def _send(words: int, parts: int):
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         first = TaskContext.get().partitionId() << 32
-        for number, batch in enumerate(slices(batches, most=6 << 20)):
+        for number, batch in enumerate(slices(batches, most=3 << 20)):
             hashes, edges = shingles(batch.column(1), words)
             sizes, nodes = np.diff(edges), _nodes(hashes, edges)
             texts = np.repeat(np.arange(len(sizes), dtype=np.uint32), sizes)

@@ -87,11 +87,11 @@ def _any(chances: np.ndarray, sentences: _Sentences) -> np.ndarray:
     return 1 - np.exp(sums(np.log1p(-chances), sentences.texts))
 
 
-def _telling(examples: list[_Sentences], labels: np.ndarray, least_sigmas: float) -> np.ndarray:
+def _telling(examples: list[np.ndarray], labels: np.ndarray, least_sigmas: float) -> np.ndarray:
     """Features that toxic texts hold more often than chance explains, by ``least_sigmas``."""
     held, held_toxic = np.zeros((2, 1 << BUCKET_BITS), np.int32)
     for example, toxic in zip(examples, labels):
-        features = np.unique(example.features)
+        features = np.unique(example)
         held[features] += 1
         held_toxic[features] += toxic
     share = labels.mean()
@@ -113,16 +113,17 @@ def train(
     if len(set(labels)) < 2:
         return ToxicityModel(np.zeros(0, np.int64), np.zeros(0, np.float32), -np.inf)
     labels = np.asarray(labels, np.int64)
-    examples = [_Sentences(pa.array([text])) for text in texts]
-    features = _telling(examples, labels, least_sigmas)
+    # Of a text only its features and the edges of its sentences are kept, which take little memory.
+    examples = [(x.features, x.edges) for x in (_Sentences(pa.array([text])) for text in texts)]
+    features = _telling([x for x, _ in examples], labels, least_sigmas)
     place = np.full(1 << BUCKET_BITS, -1, np.int32)
     place[features] = np.arange(len(features))
     bags = []
-    for example, toxic in zip(examples, labels):
-        words, kinds = np.nonzero(place[example.features] >= 0)
-        sentence, local = np.unique(np.searchsorted(example.edges, words, "right"), return_inverse=True)
+    for (found, edges), toxic in zip(examples, labels):
+        words, kinds = np.nonzero(place[found] >= 0)
+        sentence, local = np.unique(np.searchsorted(edges, words, "right"), return_inverse=True)
         if len(sentence):
-            bags.append((place[example.features[words, kinds]], local, len(sentence), toxic))
+            bags.append((place[found[words, kinds]], local, len(sentence), toxic))
     weights, moved = np.zeros(len(features)), np.full(len(features), 1e-2)
     bias, bias_moved = -5.0, 1.0
     random = np.random.default_rng(seed)
