@@ -144,8 +144,15 @@ class StreamingEncoder:
 
     def ids(self, word: str) -> list[int]:
         """Ids of one word as ``words`` gives it."""
-        special = self._special.get(word)
-        return list(self.encode_word(word.encode())) if special is None else [special]
+        if word in self._special:
+            return [self._special[word]]
+        data = word.encode()
+        if len(data) > self.lookahead:
+            return list(self.encode_word(data))
+        # A word within the lookahead is merged at once, as its last bytes would be.
+        symbols = list(map(self._bytes.__getitem__, data))
+        symbols[-1] += self._end
+        return list(map(self._vocabulary.__getitem__, self._merge(symbols)))
 
     def _plain(self, text: str) -> list[str]:
         if text.isascii():
@@ -191,7 +198,8 @@ class StreamingDecoder:
 
     def restart(self) -> None:
         self._begun = False
-        self._characters = codecs.getincrementaldecoder("utf-8")("replace")
+        if self._readable:
+            self._characters = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: Iterable[int]) -> str:
         if self._readable:
@@ -201,7 +209,7 @@ class StreamingDecoder:
         return text
 
     def finish(self) -> str:
-        return self._characters.decode(b"", final=True)
+        return self._characters.decode(b"", final=True) if self._readable else ""
 
 
 @lru_cache(maxsize=1)
