@@ -1,17 +1,18 @@
-"""Language-model scores from a Katz backoff model.
-
-The model is learned in two tables: how often each word occurs, and how often
-each pair of neighbouring classes does.  Each of the most frequent words is a
-class of its own, all others share one, in which a word has the probability
-its own count gives it.  So every word has its probability after every other,
-no pair is left out, and the table of pairs has a size bound whatever the
-corpus.  Small counts are discounted as Good and Turing estimate; what that
-frees goes to unseen events by way of the next lower order, with backoff
-weights that make each context's probabilities sum to exactly one.
-
-Scores need the counts of all words of all texts.  Those of the most frequent
-words travel with the model; only the other words are joined to the table of
-counts, which has no frequent keys left to be skewed by.
+"""Language-model scores from a Katz backoff model over words and word pairs.
+
+Every word is counted, and so is every pair of neighbouring words.  Small counts
+are discounted as Good and Turing estimate; what that frees in a context goes to
+the words never seen after it, in proportion to how often they occur at all,
+with a backoff weight that makes the context's probabilities sum to exactly one.
+
+The table of pairs grows with the texts and is never in one place.  It is dealt
+into parts by context; only the pairs of the most frequent contexts are spread
+over all parts.  Texts are scored where the pairs are: each sends its own pairs
+to the parts and gets back sums.  Pairs travel packed, one array for each part
+of a slice of texts, in which frequent words take two bytes.
+
+Counts of the most frequent words travel with the model; only the other words
+are joined to the table of counts, which has no frequent keys left to be skewed by.
 """
 
 from __future__ import annotations
@@ -27,131 +28,247 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from sirenscope.llm.arrow_text import slices
-from sirenscope.llm.word_hashes import Words, sums
+from sirenscope.llm.word_hashes import Words, mix, sums
 from sirenscope.session import cut_lineage
 
 #: Counts above this are taken as they are.
 RELIABLE = 5
-#: Words with a class of their own, and words whose counts travel with the model.
-CLASSES, CARRIED = 2_048, 65_536
-#: Classes of all other words, and of the end of a text, which is also the context of its first word.
-OTHER, END = 0, 1
+#: Words whose counts travel with the model, and contexts whose pairs are spread over all parts.
+CARRIED, SPREAD = 65_000, 1_024
+#: Number of the end of a text, which is also the context of its first word.  Carried words have the next
+#: numbers, by falling count; any other word is known by its hash, which is negative.
+END = 0
+
+_HASH = np.uint64(1 << 63)
+_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
+_LONG = 0xFFFF
+_PACKED = "part long, data binary"
 
 
 def discounts(kinds: dict[int, int]) -> np.ndarray:
     """Katz's factors for counts 0 to ``RELIABLE + 1``, from the number of kinds with each count.
 
-    Where the numbers of kinds are too irregular for the estimate, a count loses
-    half a unit instead.
+    Where the numbers of kinds are too irregular for the estimate, each of these
+    counts loses half a unit instead.
     """
     found = np.ones(RELIABLE + 2)
     number = lambda count: kinds.get(count, 0)
     cut = (RELIABLE + 1) * number(RELIABLE + 1) / max(number(1), 1)
     for count in range(1, RELIABLE + 1):
         share = (count + 1) * number(count + 1) / (count * number(count)) if number(count) else 0.0
-        factor = (share - cut) / (1 - cut) if cut < 1 else 0.0
-        found[count] = factor if 0 < factor < 1 else 1 - 0.5 / count
+        found[count] = (share - cut) / (1 - cut) if cut < 1 else 0.0
+    # A greater count must stay the greater one.
+    regular = (found[1:-1] < 1).all() and (np.diff(found * np.arange(RELIABLE + 2)) > 0).all()
+    if not regular:
+        found[1:-1] = 1 - 0.5 / np.arange(1, RELIABLE + 1)
     return found
 
 
-def back_off(counts: np.ndarray, lower: np.ndarray, factors: np.ndarray) -> np.ndarray:
-    """Probabilities of each row's events, given those of the next lower order.
+def _discounted(counts: np.ndarray, factors: np.ndarray) -> np.ndarray:
+    return counts * factors[np.minimum(counts, RELIABLE + 1)]
+
 
-    Seen events keep their discounted share; unseen ones divide the rest in
-    proportion to ``lower``.  Every row sums to one.
+@dataclass(frozen=True)
+class Unigrams:
+    """Counts of single words.  ``known`` are the hashes of the carried words, ascending,
+    ``numbers`` their numbers; ``carried`` has the count of each number.
+
+    What discounting frees is shared by words never seen, taken to be as many as
+    those seen: each has the count ``unheard``.  ``total`` is the sum of all.
     """
-    totals = counts.sum(axis=1, keepdims=True)
-    kept = counts * factors[np.minimum(counts, RELIABLE + 1)] / np.maximum(totals, 1)
-    unseen = np.where(counts == 0, lower, 0.0)
-    missing = unseen.sum(axis=1, keepdims=True)
-    # Where no count was small enough to give anything, one more event pays for the unseen ones.
-    rest = np.where(missing > 0, np.maximum(1 - kept.sum(axis=1, keepdims=True), 1 / (totals + 1)), 0.0)
-    kept *= (1 - rest) / np.maximum(kept.sum(axis=1, keepdims=True), 1e-300)
-    return kept + unseen * rest / np.maximum(missing, 1e-300)
+
+    known: np.ndarray
+    numbers: np.ndarray
+    carried: np.ndarray
+    factors: np.ndarray
+    unheard: float
+    total: float
+
+    def probability(self, counts: np.ndarray) -> np.ndarray:
+        """Probability of words with these counts, whatever comes before them."""
+        return np.where(counts > 0, _discounted(counts, self.factors), self.unheard) / self.total
+
+    def fill(self, pairs: np.ndarray) -> np.ndarray:
+        """Pairs (context, word, count, count of the word alone) with the last, sent as 0, of carried words."""
+        carried = pairs[1] >= 0
+        pairs[3, carried] = self.carried[pairs[1, carried]]
+        return pairs
+
+    def pairs(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's words with the end after them, and what comes before each."""
+        hashes = _hashes(words)
+        own = hashes
+        if len(self.known):
+            place = np.minimum(np.searchsorted(self.known, hashes), len(self.known) - 1)
+            own = np.where(self.known[place] == hashes, self.numbers[place], hashes)
+        followed = np.insert(own, words.edges[1:], END)
+        return np.insert(followed[:-1], 0, END), followed
 
 
 @dataclass(frozen=True)
 class KatzModel:
-    """``counts`` is the table of all words (``word``, ``count``); ``known`` and
-    ``known_counts`` are its most frequent rows by ascending hash, and ``classes``
-    their classes.  ``after[u, w]`` is the log10 probability of class w after u.
+    """``counts`` is the table of all words (``word``, ``count``) and ``pairs`` that of all
+    pairs, packed by part.  ``spread`` has the sums of the contexts found in all parts.
     """
 
     counts: DataFrame
     tokens: int
     kinds: int
-    known: np.ndarray
-    known_counts: np.ndarray
-    classes: np.ndarray
-    texts: int
-    after: np.ndarray
-    within: np.ndarray
-    other_tokens: int
+    unigrams: Unigrams
+    pairs: DataFrame
+    parts: int
+    factors: np.ndarray
+    spread: np.ndarray
 
-    def within_other(self, counts: np.ndarray) -> np.ndarray:
-        """log10 probability of words with these counts within the class of all other words."""
-        seen = np.maximum(counts, 1) * self.within[1:][np.minimum(np.maximum(counts, 1), RELIABLE + 1) - 1]
-        return np.log10(np.where(counts > 0, seen, self.within[0]) / max(self.other_tokens, 1))
 
+def _hashes(words: Words) -> np.ndarray:
+    return (words.hashes | _HASH).view(np.int64)
 
-def _classes(words: Words, known: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Place of each word among the known ones (or -1), and each text's classes with the end after its words."""
-    hashes = words.hashes.view(np.int64)
-    place = np.minimum(np.searchsorted(known, hashes), max(len(known) - 1, 0))
-    place = np.where(known[place] == hashes, place, -1) if len(known) else np.full(len(hashes), -1)
-    own = np.where(place >= 0, classes[place] if len(known) else OTHER, OTHER)
-    followed = np.insert(own, words.edges[1:], END)
-    return place, followed, np.insert(followed[:-1], 0, END)
 
+def _key(before: np.ndarray, word: np.ndarray) -> np.ndarray:
+    return mix(mix(before.view(np.uint64)) + word.view(np.uint64) * _MULTIPLIER)
 
-def learn(documents: DataFrame, text_column: str = "text") -> KatzModel:
-    """Count all words and class pairs of all texts; a null text counts as empty."""
-    texts = documents.select(documents[text_column].cast("string").alias("text"))
 
+def _part(before: np.ndarray, word: np.ndarray, parts: int) -> np.ndarray:
+    """Part of each pair: that of its context, or any for the most frequent contexts."""
+    spread = (before >= 0) & (before < SPREAD)
+    return (np.where(spread, _key(before, word), mix(before.view(np.uint64))) % np.uint64(parts)).astype(np.int64)
+
+
+def pack(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers as compressed bytes; small numbers take two each."""
+    values = np.concatenate(columns).astype(np.int64)
+    long = (values < 0) | (values >= _LONG)
+    data = np.where(long, _LONG, values).astype(np.uint16).tobytes() + values[long].tobytes()
+    return np.array([len(values), len(data)]).tobytes() + pa.compress(data, "zstd", asbytes=True)
+
+
+def unpack(data: bytes, columns: int) -> np.ndarray:
+    """The columns given to ``pack``, as rows of a matrix."""
+    number, size = np.frombuffer(data, np.int64, 2)
+    data = pa.decompress(data[16:], int(size), "zstd", asbytes=True)
+    values = np.frombuffer(data, np.uint16, number).astype(np.int64)
+    values[values == _LONG] = np.frombuffer(data, np.int64, offset=2 * int(number))
+    return values.reshape(columns, -1)
+
+
+def _deal(part: np.ndarray, *columns: np.ndarray) -> tuple[list[int], list[bytes]]:
+    """The parts that rows belong to, and the packed rows of each."""
+    order = np.argsort(part, kind="stable")
+    part, columns = part[order], [x[order] for x in columns]
+    starts = np.flatnonzero(np.diff(part, prepend=-1))
+    return part[starts].tolist(), [pack(*(x[a:b] for x in columns)) for a, b in zip(starts, [*starts[1:], len(part)])]
+
+
+def _packed(parts: list[int], data: list[bytes]) -> pa.Table:
+    return pa.table({"part": pa.array(parts, pa.int64()), "data": pa.array(data, pa.binary())})
+
+
+def _add_up(before: np.ndarray, word: np.ndarray, count: np.ndarray, *more: np.ndarray) -> list[np.ndarray]:
+    """One row for each pair, by context, with the sum of its counts."""
+    order = np.lexsort((word, before))
+    before, word = before[order], word[order]
+    starts = np.flatnonzero(np.append(True, (before[1:] != before[:-1]) | (word[1:] != word[:-1]))[: len(order)])
+    total = np.add.reduceat(count[order], starts) if len(starts) else count
+    return [before[starts], word[starts], total, *(x[order][starts] for x in more)]
+
+
+def _contexts(before: np.ndarray, count: np.ndarray, own: np.ndarray, factors: np.ndarray, unigrams: Unigrams) -> tuple[np.ndarray, np.ndarray]:
+    """Contexts of pairs in their order, and for each the sums of counts, discounted counts and followers' probabilities."""
+    starts = np.flatnonzero(np.append(True, before[1:] != before[:-1])[: len(before)])
+    values = np.stack([count, _discounted(count, factors), unigrams.probability(own)], axis=1)
+    return before[starts], sums(values, np.append(starts, len(before)))
+
+
+def weights(found: np.ndarray, unheard: float) -> tuple[np.ndarray, np.ndarray]:
+    """From a context's sums, what a discounted count is multiplied by and the backoff weight."""
+    total, kept, seen = found.T
+    # Where no count was small enough to give anything, one more event pays for the unseen ones.
+    rest = np.maximum(1 - kept / np.maximum(total, 1), 1 / (total + 1))
+    return (1 - rest) / np.maximum(kept, 1e-300), rest / np.maximum(1 - seen, unheard)
+
+
+def _count_words(texts: DataFrame) -> tuple[DataFrame, int, int, Unigrams]:
     def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, text=0, most=2 << 20):
-            found, times = np.unique(Words(batch.column(0)).hashes, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["word", "count"])
+            found, times = np.unique(_hashes(Words(batch.column(0))), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["word", "count"])
 
     counts = texts.mapInArrow(count_words, "word long, count long").groupBy("word").agg(F.sum("count").alias("count"))
     counts = cut_lineage(counts)
     number = texts.count()
     total = counts.agg(F.sum("count"), F.count("*")).first()
-    top = counts.orderBy(F.desc("count"), "word").limit(CARRIED).collect()
-    top = np.array([(r.word, r["count"], i + 2 if i < CLASSES - 2 else OTHER) for i, r in enumerate(top)], np.int64).reshape(-1, 3)
-    known, known_counts, classes = top[np.argsort(top[:, 0])].T
-
-    def count_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text=0, most=2 << 20):
-            _, followed, before = _classes(Words(batch.column(0)), known, classes)
-            found, times = np.unique(before * CLASSES + followed, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(times)], ["pair", "count"])
-
-    # At most CLASSES squared rows.
-    pairs = texts.mapInArrow(count_pairs, "pair long, count long").groupBy("pair").agg(F.sum("count").alias("count")).toArrow()
-    table = np.zeros(CLASSES * CLASSES, np.int64)
-    table[pairs["pair"].to_numpy()] = pairs["count"].to_numpy()
-    table = table.reshape(CLASSES, CLASSES)
-    lower = (table.sum(axis=0) + 0.5) / (table.sum() + 0.5 * CLASSES)
-    kinds = dict(zip(*(x.tolist() for x in np.unique(table[(table > 0) & (table <= RELIABLE + 1)], return_counts=True))))
-    factors = discounts(kinds)
-    after = np.concatenate([np.log10(back_off(x, lower, factors)).astype(np.float32) for x in np.split(table, 16)])
-
-    # Within the class of other words, one unknown word stands for all that were never seen.
-    others = counts.join(F.broadcast(_own_classes(counts, known[classes != OTHER])), "word", "left_anti")
-    small = {r["count"]: r.kinds for r in others.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("kinds")).collect()}
-    other_tokens = int((total[0] or 0) - known_counts[classes != OTHER].sum())
-    within = discounts(small)
-    freed = sum(count * number_ * (1 - within[count]) for count, number_ in small.items() if count <= RELIABLE)
-    within[0] = freed or 1.0
-    other_tokens += 0 if freed else 1
-    return KatzModel(
-        counts, (total[0] or 0) + number, total[1] + (number > 0), known, known_counts, classes, number, after, within, other_tokens
-    )
+    tokens, kinds = (total[0] or 0) + number, total[1] + (number > 0)
+    top = [(r.word, r["count"]) for r in counts.orderBy(F.desc("count"), "word").limit(CARRIED).collect()]
+    known, carried = np.array(top, np.int64).reshape(-1, 2).T
+    order = np.argsort(known)
+    small = {r["count"]: r.kinds for r in counts.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("kinds")).collect()}
+    if number:
+        small[number] = small.get(number, 0) + 1
+    factors = discounts(small)
+    freed = sum(count * kinds_ * (1 - factors[count]) for count, kinds_ in small.items() if count <= RELIABLE)
+    unigrams = Unigrams(known[order], order + 1, np.append(number, carried), factors, (freed or 1.0) / max(kinds, 1), tokens + (0 if freed else 1))
+    return counts, tokens, kinds, unigrams
 
 
-def _own_classes(counts: DataFrame, words: np.ndarray) -> DataFrame:
-    return counts.sparkSession.createDataFrame([(int(x),) for x in words], "word long")
+def learn(documents: DataFrame, text_column: str = "text") -> KatzModel:
+    """Count all words and all pairs of neighbouring words of all texts; a null text counts as empty."""
+    texts = documents.select(documents[text_column].cast("string").alias("text"))
+    counts, tokens, kinds, unigrams = _count_words(texts)
+    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def count_pairs(carried: bool):
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, text=0, most=2 << 20):
+                before, word = unigrams.pairs(Words(batch.column(0)))
+                taken = (word >= 0) == carried
+                before, word, times = _add_up(before[taken], word[taken], np.ones(taken.sum(), np.int64))
+                if carried:
+                    found = _deal(_part(before, word, parts), before, word, times, np.zeros_like(times))
+                else:
+                    found = _deal((mix(word.view(np.uint64)) % np.uint64(parts)).astype(np.int64), before, word, times)
+                yield from _packed(*found).to_batches()
+
+        return count
+
+    def add_counts(rows: pa.Table) -> pa.Table:
+        # All pairs that end in a word are here, so their counts sum to its own.
+        before, word, times = _add_up(*np.concatenate([unpack(x, 3) for x in rows["data"].to_pylist()], axis=1))
+        _, place = np.unique(word, return_inverse=True)
+        own = np.bincount(place, times).astype(np.int64)[place]
+        return _packed(*_deal(_part(before, word, parts), before, word, times, own))
+
+    def merge(rows: pa.Table) -> pa.Table:
+        found = _add_up(*np.concatenate([unpack(x, 4) for x in rows["data"].to_pylist()], axis=1))
+        return _packed([rows["part"][0].as_py()], [pack(*found)])
+
+    others = texts.mapInArrow(count_pairs(False), _PACKED).groupBy("part").applyInArrow(add_counts, _PACKED)
+    pairs = texts.mapInArrow(count_pairs(True), _PACKED).union(others).groupBy("part").applyInArrow(merge, _PACKED)
+    pairs = cut_lineage(pairs)
+
+    def count_kinds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(1):
+                times = unpack(data.as_py(), 4)[2]
+                found = np.bincount(times[times <= RELIABLE + 1], minlength=RELIABLE + 2)
+                yield pa.RecordBatch.from_arrays([pa.array(np.arange(RELIABLE + 2)), pa.array(found)], ["count", "kinds"])
+
+    small = pairs.mapInArrow(count_kinds, "count long, kinds long").groupBy("count").agg(F.sum("kinds").alias("kinds"))
+    factors = discounts({r["count"]: r.kinds for r in small.collect()})
+
+    def sum_spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for data in batch.column(1):
+                before, _, times, own = unigrams.fill(unpack(data.as_py(), 4))
+                taken = (before >= 0) & (before < SPREAD)
+                found, values = _contexts(before[taken], times[taken], own[taken], factors, unigrams)
+                yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, values.T)], ["before", "total", "kept", "seen"])
+
+    sums_ = pairs.mapInArrow(sum_spread, "before long, total double, kept double, seen double").groupBy("before")
+    spread = np.zeros((SPREAD, 3))
+    for r in sums_.agg(F.sum("total"), F.sum("kept"), F.sum("seen")).collect():
+        spread[r.before] = r[1:]
+    return KatzModel(counts, tokens, kinds, unigrams, pairs, parts, factors, spread)
 
 
 def score_documents(
@@ -166,59 +283,93 @@ def score_documents(
     repeated rows are kept; other input columns are ignored, whatever their names.
     """
     picked = documents.select(documents[id_column].alias("id"), documents[text_column].cast("string").alias("text"))
-    known, known_counts, classes, after, texts = model.known, model.known_counts, model.classes, model.after, model.texts
-    carried = model.within_other(known_counts) * (classes == OTHER)
+    unigrams, parts, factors, spread = model.unigrams, model.parts, model.factors, model.spread
+    unheard = unigrams.unheard / unigrams.total
+    kind = picked.dtypes[0][1]
+    empty = lambda fields: to_arrow_schema(picked.sparkSession.createDataFrame([], fields).schema)
+    sent_fields = f"part long, row long, id {kind}, tokens long, data binary"
+    fields = f"row long, word long, id {kind}, tokens long, known long, base double, score double"
+    sent_schema, schema = empty(sent_fields), empty(fields)
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, most=2 << 20):
             words = Words(batch.column(1))
-            place, followed, before = _classes(words, known, classes)
-            ends = words.edges + np.arange(len(words.edges))
-            found = place >= 0
-            at = place[found]
-            base, score = np.zeros(len(place)), np.zeros(len(place))
-            base[found], score[found] = np.log10(known_counts[at] + 1), carried[at]
-            rows = row + np.arange(batch.num_rows)
+            before, word = unigrams.pairs(words)
+            tokens = np.diff(words.edges) + 1
+            rows = np.arange(batch.num_rows)
+            # One row for each text, and the pairs of the slice for each part.
+            own = [rows % parts, rows + row, batch.column(0), tokens, pa.nulls(len(rows), pa.binary())]
+            yield pa.RecordBatch.from_arrays([x if isinstance(x, pa.Array) else pa.array(x) for x in own], schema=sent_schema)
+            part, data = _deal(_part(before, word, parts), np.repeat(rows, tokens), before, word)
+            none = [pa.nulls(len(part), x) for x in sent_schema.types[2:4]]
+            yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.full(len(part), row)), *none, pa.array(data, pa.binary())], schema=sent_schema)
             row += batch.num_rows
-            # Each text has a row with what is known here, whose key is no word's, and one for each other word.
-            own = [
-                rows,
-                rows,
-                batch.column(0),
-                np.diff(ends),
-                sums(found.astype(np.int64), words.edges) + (texts > 0),
-                sums(base, words.edges) + np.log10(texts + 1),
-                sums(score, words.edges) + sums(after[before, followed].astype(np.float64), ends),
-            ]
-            yield pa.RecordBatch.from_arrays(list(map(pa.array, own)), schema=schema)
-            asked = [np.repeat(rows, np.diff(words.edges))[~found], words.hashes.view(np.int64)[~found]]
-            none = [pa.nulls(len(asked[0]), kind) for kind in schema.types[2:]]
-            yield pa.RecordBatch.from_arrays([*map(pa.array, asked), *none], schema=schema)
 
-    kind = picked.dtypes[0][1]
-    fields = f"row long, word long, id {kind}, tokens long, known long, base double, score double"
-    schema = to_arrow_schema(picked.sparkSession.createDataFrame([], fields).schema)
-    asked = picked.mapInArrow(look_up, fields)
+    def look_up(sent: pa.Table, table: pa.Table) -> pa.Table:
+        texts, asked = sent.filter(sent["data"].is_null()), sent.filter(sent["data"].is_valid())
+        zeros = pa.array(np.zeros(len(texts)))
+        found = [pa.table([texts["row"], texts["row"], texts["id"], texts["tokens"], zeros.cast(pa.int64()), zeros, zeros], schema=schema)]
+        held = unpack(table["data"][0].as_py(), 4) if len(table) else np.zeros((4, 0), np.int64)
+        before, word, times, own = unigrams.fill(held)
+        contexts, values = _contexts(before, times, own, factors, unigrams)
+        shared = (contexts >= 0) & (contexts < SPREAD)
+        values[shared] = spread[contexts[shared]]
+        scale, _ = weights(values, unheard)
+        scale = np.repeat(scale, np.diff(np.append(np.searchsorted(before, contexts), len(before))))
+        # What a pair seen in training adds to the probability its second word has by itself.
+        gain = np.log10(scale * _discounted(times, factors) / unigrams.probability(own))
+        keys = _key(before, word)
+        order = np.argsort(keys)
+        keys, gain = keys[order], gain[order]
+        # A context that is spread may have none of its pairs here.
+        contexts, values = np.append(contexts[~shared], np.arange(SPREAD)), np.concatenate([values[~shared], spread])
+        by = np.argsort(contexts)
+        contexts, values = contexts[by], values[by]
+        back = np.where(values[:, 0] > 0, np.log10(weights(values, unheard)[1]), 0.0)
+        carried_base, carried_score = np.log10(unigrams.carried + 1), np.log10(unigrams.probability(unigrams.carried))
+        for first, data in zip(asked["row"].to_pylist(), asked["data"].to_pylist()):
+            rows, before, word = unpack(data, 3)
+            place = np.minimum(np.searchsorted(contexts, before), len(contexts) - 1)
+            score = np.where(contexts[place] == before, back[place], 0.0)
+            if len(keys):
+                pair = _key(before, word)
+                place = np.minimum(np.searchsorted(keys, pair), len(keys) - 1)
+                score = np.where(keys[place] == pair, gain[place], score)
+            here = word >= 0
+            at = np.where(here, word, END)
+            score += np.where(here, carried_score[at], 0.0)
+            starts = np.flatnonzero(np.diff(rows, prepend=-1))
+            edges = np.append(starts, len(rows))
+            known = sums((here & (unigrams.carried[at] > 0)).astype(np.int64), edges)
+            summed = [rows[starts] + first, known, sums(np.where(here, carried_base[at], 0.0), edges), sums(score, edges)]
+            none = [pa.nulls(len(starts), x) for x in schema.types[2:4]]
+            found.append(pa.table([pa.array(summed[0]), pa.array(summed[0]), *none, *map(pa.array, summed[1:])], schema=schema))
+            # The counts of other words are still to be joined.
+            others = [rows[~here] + first, word[~here]]
+            found.append(pa.table([*map(pa.array, others), *(pa.nulls(len(others[0]), x) for x in schema.types[2:])], schema=schema))
+        return pa.concat_tables(found)
+
+    asked = picked.mapInArrow(send, sent_fields).groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(look_up, fields)
     # Words not carried have at most the least carried count.
     count = F.coalesce("count", F.lit(0))
-    small = [float(x) for x in model.within_other(np.arange(RELIABLE + 1))]
-    scale = float(np.log10(max(model.other_tokens, 1)))
-    within = F.when(count <= RELIABLE, F.element_at(F.lit(small), (count + 1).cast("int"))).otherwise(F.log10(count) - scale)
+    small = [float(x) for x in np.log10(unigrams.probability(np.arange(RELIABLE + 1)))]
+    scale = float(np.log10(unigrams.total))
+    alone = F.when(count <= RELIABLE, F.element_at(F.lit(small), (count + 1).cast("int"))).otherwise(F.log10(count) - scale)
     joined = asked.join(model.counts, "word", "left").select(
         "row",
         "id",
         "tokens",
         F.coalesce("known", (count > 0).cast("long")).alias("known"),
         F.coalesce("base", F.log10(count + 1)).alias("base"),
-        F.coalesce("score", within).alias("score"),
+        F.coalesce("score", alone).alias("score"),
     )
     summed = joined.groupBy("row").agg(F.max("id").alias(id_column), *[F.sum(x).alias(x) for x in ("tokens", "known", "base", "score")])
-    spread = float(np.log10(model.tokens + model.kinds + 1))
+    spread_ = float(np.log10(model.tokens + model.kinds + 1))
     return summed.select(
         id_column,
         F.col("tokens").alias("n_tokens"),
         F.col("known").alias("n_known"),
-        (F.col("base") - F.col("tokens") * spread).alias("base_score"),
+        (F.col("base") - F.col("tokens") * spread_).alias("base_score"),
         "score",
     )

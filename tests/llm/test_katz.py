@@ -29,17 +29,56 @@ def test_whole_table(spark, small_dir):
     assert sum(r.score for r in found if r.held_out) > 0.9 * sum(r.base_score for r in found if r.held_out)
 
 
-def test_probabilities_sum_to_one(spark):
+def _plain_model(texts: list[str]):
+    """Katz probabilities of a word after another, over dicts of all words and all pairs."""
+    pairs = Counter(pair for text in texts for pair in zip([b"", *_tokens(text)], _tokens(text)))
+    words = Counter(token for text in texts for token in _tokens(text))
+    one, two = (katz.discounts(Counter(x.values())) for x in (words, pairs))
+    kept = lambda count, factors: count * factors[min(count, katz.RELIABLE + 1)]
+    freed = sum(words.values()) - sum(kept(x, one) for x in words.values())
+    every = sum(words.values())
+    alone = lambda word: (kept(words[word], one) if word in words else freed / len(words)) / every
+    after = {}
+    for (before, word), count in pairs.items():
+        after.setdefault(before, {})[word] = count
+    sums = {x: (sum(y.values()), sum(kept(z, two) for z in y.values()), sum(map(alone, y))) for x, y in after.items()}
+
+    def probability(before: bytes, word: bytes) -> float:
+        if before not in after:
+            return alone(word)
+        seen, (total, held, others) = after[before], sums[before]
+        rest = max(1 - held / total, 1 / (total + 1))
+        if word in seen:
+            return (1 - rest) * kept(seen[word], two) / held
+        return rest * alone(word) / (1 - others)
+
+    return words, probability
+
+
+@pytest.mark.parametrize("carried", [50, katz.CARRIED])
+def test_every_pair_counts(spark, monkeypatch, carried):
+    monkeypatch.setattr(katz, "CARRIED", carried)
     pick = np.random.default_rng(2)
-    words = [f"w{min(int(x), 4000)}" for x in pick.zipf(1.3, 30_000)]
-    texts = [(" ".join(words[i : i + 100]),) for i in range(0, len(words), 100)]
-    model = katz.learn(spark.createDataFrame(texts, "text string"))
-    assert np.allclose((10.0**model.after).sum(axis=1), 1, atol=1e-4)
-    counts = Counter(words)
-    own = set(model.known[model.classes != katz.OTHER].tolist())
-    others = [r["count"] for r in model.counts.collect() if r.word not in own]
-    assert sum(counts.values()) + len(texts) == model.tokens and len(others) == len(counts) - len(own)
-    assert (10 ** model.within_other(np.array([0, *others]))).sum() == pytest.approx(1)
+    words = [f"w{min(int(x), 9000)}" for x in pick.zipf(1.2, 30_000)]
+    texts = [" ".join(words[i : i + 100]) for i in range(0, len(words), 100)]
+    counts, probability = _plain_model(texts[:200])
+    for before in (b"", b"w1", b"w7", texts[0].split()[-1].encode(), b"unheard"):
+        heard = sum(probability(before, word) for word in counts)
+        assert heard + len(counts) * probability(before, b"unheard") == pytest.approx(1)
+    model = katz.learn(spark.createDataFrame([(x,) for x in texts[:200]], "text string"))
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.score for r in katz.score_documents(frame, model).collect()}
+    for i, text in enumerate(texts):
+        tokens = _tokens(text)
+        assert found[i] == pytest.approx(sum(math.log10(probability(*x)) for x in zip([b"", *tokens], tokens)))
+
+
+def test_pairs_of_rare_words(spark):
+    texts = [f"a{i} b{i}" for i in range(3000)] * 2
+    model = katz.learn(spark.createDataFrame([(x,) for x in texts], "text string"))
+    frame = spark.createDataFrame([(1, "a2900 b2900"), (2, "a2900 b2901")], "doc_id long, text string")
+    found = {r.doc_id: r.score for r in katz.score_documents(frame, model).collect()}
+    assert found[1] > found[2] + 1
 
 
 def test_pairs_seen_in_training_are_likelier(spark):
