@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sirenscope.session import cut_lineage
+
 GROUP_ROWS = 50_000
 
 
@@ -77,14 +79,16 @@ def pack_documents(
     """
     longest = max(lengths)
     sized = documents.select(documents[id_column].alias("id"), F.greatest(F.coalesce(length, F.lit(0)), F.lit(0)).cast("long").alias("size"))
+    # Numbers written once deal rows with equal or null ids to all groups, and stay the same when a task is repeated.
+    sized = cut_lineage(sized.withColumn("row", F.monotonically_increasing_id()))
     number = F.greatest(F.ceil(F.col("size") / longest), F.lit(1))
     groups = (sized.agg(F.sum(number)).first()[0] or 0) // GROUP_ROWS + 1
-    pieces = sized.select("id", "size", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)).alias("piece"))
+    pieces = sized.select("id", "size", "row", F.explode(F.sequence(F.lit(0).cast("long"), number - 1)).alias("piece"))
     pieces = pieces.select(
         "id",
         (F.col("piece") * longest).alias("start"),
         F.least(F.lit(longest), F.col("size") - F.col("piece") * longest).alias("length"),
-        F.pmod(F.xxhash64("id", "piece"), F.lit(groups)).alias("group"),
+        F.pmod(F.xxhash64("row", "piece"), F.lit(groups)).alias("group"),
     )
     names = [id_column, "start", "length", "sequence", "place", "sequence_length"]
 

@@ -47,3 +47,12 @@ def test_odd_rows(spark):
     twice = packing.pack_documents(frame.union(frame), F.col("n"), (32, 64)).collect()
     assert len(twice) == 2 * len(found) and sum(r.length for r in twice) == 2 * 100_072
     assert packing.pack_documents(frame.limit(0), F.col("n")).collect() == []
+
+
+def test_equal_ids_spread_over_all_groups(spark, monkeypatch):
+    monkeypatch.setattr(packing, "GROUP_ROWS", 500)
+    for key in ("null", "7"):
+        frame = spark.range(5000).selectExpr(f"cast({key} as long) as doc_id", "id % 50 + 1 as n")
+        found = packing.pack_documents(frame, F.col("n"), (64, 128)).collect()
+        groups = np.unique([r.sequence >> 32 for r in found], return_counts=True)[1]
+        assert groups.sum() == 5000 and groups.max() < 700
