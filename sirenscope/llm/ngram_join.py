@@ -185,10 +185,9 @@ def _index(percent: int):
         keys, owners, paired = [], [], []
         low, high = _classes(sizes * percent // 100), _classes(-(-sizes * 100 // percent))
         # Linked texts may differ in size, so each serves the class numbers of all its partners.
-        for round_, classes in enumerate((low, high)):
-            inside = place < (spare + classes + 1)[texts]
-            if round_:
-                inside &= (low != high)[texts]
+        for doubled in range(int(np.log2(high // low).max(initial=0)) + 1):
+            classes = low << doubled
+            inside = (place < (spare + classes + 1)[texts]) & (classes <= high)[texts]
             alone = inside & rare
             keys.append(mix(hashes[alone]))
             owners.append(texts[alone])

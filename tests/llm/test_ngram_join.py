@@ -66,3 +66,21 @@ def test_odd_rows(spark):
     assert found == _expected([r for r in rows if r[0] is not None])
     assert ngram_join.near_duplicate_groups(frame.limit(0)).collect() == []
     assert len(ngram_join.near_duplicate_groups(frame.union(frame)).collect()) == 16
+
+
+def test_low_threshold_links_frequent_shingles(spark, monkeypatch):
+    monkeypatch.setattr(ngram_join, "FREQUENT", 1)
+    pick, texts = random.Random(5), []
+    for family in range(40):
+        words = [f"f{family}w{i}" for i in range(600)]
+        size = pick.choice([64, pick.randint(20, 250)])
+        texts += [" ".join(words[:n]) for n in (size, pick.choice([2 * size, 2 * size + 1]))]
+    sets = [set(x.split()) for x in texts]
+    label = list(range(len(texts)))
+    for i, one in enumerate(sets):
+        for j, other in enumerate(sets[:i]):
+            if 2 * len(one & other) >= len(one | other):
+                label = [min(label[i], label[j]) if x in (label[i], label[j]) else x for x in label]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = ngram_join.near_duplicate_groups(frame, words=1, percent=50).collect()
+    assert {r.doc_id: r.component_id for r in found} == dict(enumerate(label))
