@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sirenscope.llm import katz, language_id, toxicity
+from sirenscope.llm import katz, language_id, line_dedup, toxicity, whitening
 from sirenscope.llm.bpe_stream import round_trip_digests
 from sirenscope.llm.host_reputation import Rule, judge_urls
 from sirenscope.llm.impact_search import top_k
@@ -108,3 +108,39 @@ def document_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
         "base_score",
         "score",
     )
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str, components: int = 8) -> DataFrame:
+    """Every embedding, in whole steps of 1/1024, along the components of greatest variance.
+
+    One row for each vector and component.  ``deviation`` is the exact squared
+    distance from the mean, times the squared number of vectors ``n``; null where
+    that passes the range of a long.
+    """
+    vectors = _table(spark, data_dir, "embeddings").withColumn("embedding", F.col("embedding").cast("array<double>"))
+    steps = F.transform("embedding", lambda x: F.floor(x * 1024) + 100_000)
+    vectors = vectors.where(whitening.usable(F.col("embedding"))).select("vec_id", steps.alias("steps"))
+    model = whitening.fit(vectors, components, "steps")
+    sums = F.lit([int(x) for x in model.sums]).cast("array<long>")
+    apart = F.zip_with("steps", sums, lambda x, total: F.coalesce(x, F.lit(0)) * model.number - total)
+    deviation = F.aggregate(apart, F.lit(0).cast("long"), lambda total, x: F.try_add(total, F.try_multiply(x, x)))
+    rows = vectors.select(F.struct("vec_id", deviation.alias("deviation")).alias("row"), "steps")
+    whitened = whitening.whiten(rows, model, "row", "steps")
+    error = whitening.covariance_error(whitened, model)
+    explained = F.lit([float(x) for x in model.explained]).cast("array<double>")
+    return whitened.select("row", F.posexplode("whitened").alias("place", "whitened")).select(
+        "row.vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.number).cast("long").alias("n"),
+        "row.deviation",
+        "whitened",
+        F.get(explained, F.col("place")).alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def documents_without_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Digest of every document after lines that three or more share are left in the last of these only."""
+    documents = _table(spark, data_dir, "documents")
+    kept = line_dedup.drop_repeated_lines(documents, line_dedup.index_lines(documents))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
