@@ -6,7 +6,10 @@ three pairs in that order, and its pivots are the two of these that share no
 letter and are rarest together.  One edit can spoil only one of two pivots, so
 of two words one edit apart, the pivot of one is always found in the prefix of
 the other: at the same place, or one further where a letter was added or taken
-away.  Candidates are then verified by their edit distance.
+away.  The edit is on one side of that pivot, so both words also agree on the
+whole other side, which is part of the key.  Most candidates that are left are
+told apart by which letters they hold an odd number of times, the others by
+their edit distance.
 
 Runs of hundreds of letters, which are no real words, may repeat one pair all
 along.  They are found by their halves instead, one of which any edit leaves as it is.
@@ -17,7 +20,8 @@ from __future__ import annotations
 import hashlib
 import math
 import os
-from collections.abc import Iterator
+import zlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -47,12 +51,20 @@ def letter_runs(documents: DataFrame, text_column: str = "text", pattern: str =
     return documents.select("*", F.explode(F.regexp_extract_all(text, F.lit(pattern), F.lit(0))).alias("word"))
 
 
-def _pairs(word: str) -> np.ndarray:
+def _letters(word: str) -> np.ndarray:
+    return np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
+
+
+def _pairs(letters: np.ndarray) -> np.ndarray:
     """Numbers of the pairs of neighbouring letters, by place."""
-    letters = np.frombuffer(word.encode("utf-32-le"), np.uint32).astype(np.int64)
     return (letters[:-1] * 256 + letters[1:]) % PAIRS
 
 
+def _odd(letters: np.ndarray) -> int:
+    """A bit for each letter, set if the word holds it an odd number of times; one edit turns two bits at most."""
+    return int(np.bitwise_xor.reduce(1 << letters % 63))
+
+
 def prefix(ranks: np.ndarray) -> list[tuple[int, int]]:
     """(place, rank) of the rarest pairs, by place; all of equal rank are in or out together."""
     last = np.partition(ranks, PREFIX - 1)[PREFIX - 1]
@@ -78,22 +90,27 @@ def pivots(grams: list[tuple[int, int]]) -> list[tuple[int, int]]:
     return found
 
 
-def _key(rank: int, place: int, length: int) -> int:
-    return (rank + place * PAIRS + (length << 40)) % (1 << 62)
+def _key(rank: int, place: int, length: int, side: int, text: str) -> int:
+    """Key of a pair of letters at a place of a word so long, with the text on one side of it."""
+    return ((((rank << 9) + place << 9) + length << 1) + side << 27) + (zlib.crc32(text.encode()) >> 5)
 
 
-def _gram_keys(word: str, ranks: np.ndarray) -> tuple[list[int], list[int], int]:
-    """Keys that a word is found by, those it asks for, and the rank its prefix ends with."""
-    grams = prefix(ranks[_pairs(word)])
-    found = [_key(rank, place, len(word)) for place, rank in grams]
-    # The other word is as long and has the pivot at the same place, or one letter longer or shorter.
-    asked = [
-        _key(rank, place + moved, len(word) + longer)
-        for place, rank in pivots(grams)
-        for moved, longer in ((0, 0), (0, 1), (1, 1), (0, -1), (-1, -1))
-        if place + moved >= 0
-    ]
-    return found, asked, max(rank for _, rank in grams)
+def _found_by(word: str, grams: list[tuple[int, int]]) -> list[int]:
+    """Keys of the pairs in a word's prefix."""
+    sides = lambda place: enumerate((word[:place], word[place + 2 :]))
+    return [_key(rank, place, len(word), side, text) for place, rank in grams for side, text in sides(place)]
+
+
+def _asks_for(word: str, grams: list[tuple[int, int]]) -> list[int]:
+    """Keys that a word one edit away has, if it holds one of this word's pivots."""
+    keys = []
+    for place, rank in pivots(grams):
+        for longer in (0, 1, -1):
+            # An edit after the pivot leaves its place; one before it moves the pivot by what the word gains.
+            keys.append(_key(rank, place, len(word) + longer, 0, word[:place]))
+            if place + longer >= 0:
+                keys.append(_key(rank, place + longer, len(word) + longer, 1, word[place + 2 :]))
+    return keys
 
 
 def _half_keys(word: str) -> list[int]:
@@ -113,11 +130,12 @@ def _one_apart(a: str, b: str) -> bool:
     return a != b and a[same + (len(a) == len(b)) :] == b[same + 1 :]
 
 
-def _join(keys: DataFrame) -> DataFrame:
+def _join(asked: DataFrame, found: DataFrame) -> DataFrame:
     """Pairs of different words of which the first asks for a key that the second is found by."""
-    found = keys.where("not pivot").select("key", F.col("word").alias("near"), F.col("n").alias("near_n"), F.col("last").alias("near_last"))
+    found = found.withColumnsRenamed({"word": "near", "n": "near_n", "last": "near_last", "odd": "near_odd"})
     # The word whose prefix ends with the rarer pair is the one whose pivot the other must hold.
-    return keys.where("pivot").join(found, "key").where("last <= near_last and word <> near").select("word", "n", "near", "near_n")
+    possible = "last <= near_last and bit_count(odd ^ near_odd) <= 2 and word <> near"
+    return asked.join(found, "key").where(possible).select("word", "n", "near", "near_n")
 
 
 def _near_by_pairs(words: DataFrame) -> DataFrame:
@@ -125,7 +143,7 @@ def _near_by_pairs(words: DataFrame) -> DataFrame:
         total = np.zeros(PAIRS, np.int64)
         for batch in batches:
             for word in batch.column(0).to_pylist():
-                np.add.at(total, _pairs(word), 1)
+                np.add.at(total, _pairs(_letters(word)), 1)
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "times"])
 
@@ -135,21 +153,24 @@ def _near_by_pairs(words: DataFrame) -> DataFrame:
     ranks = np.empty(PAIRS, np.int64)
     ranks[np.argsort(counts, kind="stable")] = np.arange(PAIRS)
 
-    def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text=0, most=1 << 16):
-            rows, keys, lasts, roles = [], [], [], []
-            for row, word in enumerate(batch.column(0).to_pylist()):
-                found, asked, last = _gram_keys(word, ranks)
-                keys += found + asked
-                roles += [False] * len(found) + [True] * len(asked)
-                rows += [row] * (len(found) + len(asked))
-                lasts += [last] * (len(found) + len(asked))
-            taken = batch.take(pa.array(rows, pa.int64()))
-            columns = [*taken.columns, pa.array(keys, pa.int64()), pa.array(lasts, pa.int64()), pa.array(roles, pa.bool_())]
-            yield pa.RecordBatch.from_arrays(columns, ["word", "n", "key", "last", "pivot"])
+    def keys(make: Callable[[str, list[tuple[int, int]]], list[int]]) -> DataFrame:
+        def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in slices(batches, text=0, most=1 << 16):
+                found, lasts, odd = [], [], []
+                for word in batch.column(0).to_pylist():
+                    letters = _letters(word)
+                    grams = prefix(ranks[_pairs(letters)])
+                    found.append(make(word, grams))
+                    lasts.append(max(rank for _, rank in grams))
+                    odd.append(_odd(letters))
+                taken = np.repeat(np.arange(len(found)), [len(x) for x in found])
+                columns = [*batch.columns, pa.array(lasts, pa.int64()), pa.array(odd, pa.int64())]
+                rows = pa.RecordBatch.from_arrays(columns, ["word", "n", "last", "odd"]).take(pa.array(taken))
+                yield rows.append_column("key", pa.array([key for x in found for key in x], pa.int64()))
+
+        return words.mapInArrow(index, "word string, n long, last long, odd long, key long")
 
-    keys = words.mapInArrow(index, "word string, n long, key long, last long, pivot boolean")
-    return _join(keys).where(F.levenshtein("word", "near", 1) == 1)
+    return _join(keys(_asks_for), keys(_found_by)).where(F.levenshtein("word", "near", 1) == 1)
 
 
 def _near_by_halves(words: DataFrame) -> DataFrame:
@@ -158,9 +179,8 @@ def _near_by_halves(words: DataFrame) -> DataFrame:
             yield batch.filter(pa.array(map(_one_apart, batch.column(0).to_pylist(), batch.column(2).to_pylist()), pa.bool_()))
 
     half_keys = F.udf(lambda word: _half_keys(word), "array<long>")
-    keys = words.select("*", F.explode(half_keys("word")).alias("key"), F.lit(0).alias("last"))
-    pairs = _join(keys.select("*", F.explode(F.array(F.lit(True), F.lit(False))).alias("pivot")))
-    return pairs.mapInArrow(verify, "word string, n long, near string, near_n long")
+    keys = words.select("*", F.explode(half_keys("word")).alias("key"), F.lit(0).alias("last"), F.lit(0).alias("odd"))
+    return _join(keys, keys).mapInArrow(verify, "word string, n long, near string, near_n long")
 
 
 def near_words(words: DataFrame) -> DataFrame:
@@ -168,8 +188,8 @@ def near_words(words: DataFrame) -> DataFrame:
     apart, in both directions, once each.  ``words`` has distinct words of four letters or more, and ``n``."""
     words = words.select("word", "n")
     pairs = _near_by_pairs(words.where(F.char_length("word") <= LONG)).union(_near_by_halves(words.where(F.char_length("word") >= LONG)))
-    turned = pairs.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
-    return pairs.union(turned).distinct()
+    turned = F.struct(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"), F.col("n").alias("near_n"))
+    return pairs.select(F.inline(F.array(F.struct("word", "n", "near", "near_n"), turned))).distinct()
 
 
 def group_variants(
