@@ -218,19 +218,6 @@ def _words_and_ids(definition: bytes, classes: tuple) -> tuple[StreamingEncoder,
     return encoder, Remembered(encoder.ids)
 
 
-@lru_cache(maxsize=1)
-def _words_and_texts(definition: bytes, classes: tuple) -> tuple[StreamingEncoder, Remembered]:
-    """The encoder, and for each word its decimal ids and their decoded text."""
-    encoder, decoder = StreamingEncoder(definition, classes), StreamingDecoder(definition)
-
-    def texts(word: str) -> tuple[str, str]:
-        ids = encoder.ids(word)
-        decoder.restart()
-        return " ".join(map(str, ids)), decoder.feed(ids)
-
-    return encoder, Remembered(texts)
-
-
 def encode_documents(
     documents: DataFrame, definition: bytes, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -263,14 +250,15 @@ def round_trip_digests(
     """
 
     def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, known = _words_and_texts(definition, classes)
+        encoder, known = _words_and_ids(definition, classes)
+        decoder = StreamingDecoder(definition)
         sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
         for batch in slices(batches):
             found = []
             for text in strings(batch.column(1)):
-                # Words meet with one space in either text, as single tokens do.
-                ids, decoded = map(" ".join, zip(*map(known.__getitem__, encoder.words(text)))) if text else ("", "")
-                found.append((ids.count(" ") + bool(ids), sha256(ids), sha256(decoded)))
+                ids = list(chain.from_iterable(map(known.__getitem__, encoder.words(text))))
+                decoder.restart()
+                found.append((len(ids), sha256(" ".join(map(str, ids))), sha256(decoder.feed(ids) + decoder.finish())))
             counts, of_ids, of_text = zip(*found)
             columns = [batch.column(0), pa.array(counts, pa.int64()), pa.array(of_ids), pa.array(of_text)]
             yield pa.RecordBatch.from_arrays(columns, names)

@@ -61,7 +61,7 @@ def test_readable_decoding_holds_back_unfinished_characters(definition):
 
 
 def test_odd_rows(spark, definition, library):
-    rows = [(1, None, 5), (2, "", 5), (3, "a B", 5), (3, "a B", 5), (None, "a " * 50_000, None)]
+    rows = [(1, None, 5), (2, "", 5), (3, "a B", 5), (3, "a B", 5), (None, "a " * 50_000, None), (4, " ", 5), (5, "\n\t\u00a0", 5)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, n_tokens int")
     sha256 = lambda text: hashlib.sha256(text.encode()).hexdigest()
 
@@ -71,5 +71,5 @@ def test_odd_rows(spark, definition, library):
 
     found = [(r[0] or 0, *r[1:]) for r in round_trip_digests(frame, definition).collect()]
     assert sorted(found) == sorted(expected(key, text) for key, text, _ in rows)
-    assert sorted(len(r.ids) for r in encode_documents(frame, definition).collect()) == [0, 0, 2, 2, 50_000]
+    assert sorted(len(r.ids) for r in encode_documents(frame, definition).collect()) == [0, 0, 0, 0, 2, 2, 50_000]
     assert round_trip_digests(frame.limit(0), definition).collect() == []
