@@ -9,6 +9,8 @@ logic lives in ``sirenscope.plans``, ``sirenscope.operators`` and
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ from sirenscope.plans import clean, enrich, histories, quality, refresh, reports
 from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import cut_lineage, ensure_utc, run_folder
 from sirenscope.sinks import landing
-from sirenscope.sources import archives, census_api, pages, variant
+from sirenscope.sources import archives, census_api, feed, pages, variant
 from sirenscope.sources.tables import LANDED_TABLES, read_table
 
 CALL_COLUMNS = [
@@ -480,6 +482,27 @@ def paged_call_ingest(spark: SparkSession, data_dir: str, landing_dir: str | Non
     return landing.read_landing(spark, target, rows.schema).select(*pages.LANDED_CALL_FIELDS)
 
 
+def call_feed_download(
+    spark: SparkSession,
+    fetch: feed.Fetch,
+    run_ts: datetime.datetime,
+    limit: int = 5000,
+    landing_dir: str | None = None,
+) -> DataFrame:
+    """Download every record of the call feed and land it once, under the load date of ``run_ts``.
+
+    ``fetch(offset, limit)`` serves the feed's pages (see ``sources.feed``).  A
+    page that cannot be fetched fails the job before any row is landed.
+    """
+    ensure_utc(spark)
+    records = feed.read_feed(spark, fetch, pages.FEED_RECORD, limit)
+    load_time = F.lit(run_ts).cast("timestamp")
+    rows = records.select(*[F.col(x).alias(x.upper()) for x in records.columns], load_time.alias("_INGESTED_AT_UTC"))
+    target = landing_dir or run_folder(spark, "call_feed_download")
+    landing.append_by_load_date(rows, target, F.col("_INGESTED_AT_UTC"))
+    return landing.read_landing(spark, target, rows.schema).select(*pages.LANDED_CALL_FIELDS)
+
+
 def feed_record_cleaning(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store feed records whole, then clean calls from them and name keys the feed did not have before."""
     ensure_utc(spark)

@@ -22,23 +22,26 @@ def keep_first(df: DataFrame, partition_by: Sequence[Column | str], order_by: Se
     return df.withColumn("_rank", F.row_number().over(w)).filter("_rank = 1").drop("_rank")
 
 
+def latest_landing_first(columns: Sequence[str]) -> list[Column]:
+    """Order that puts the latest landing of a call first: greatest ``_INGESTED_AT_UTC``, then greatest
+    ``landed_path``, then the smallest other columns in their order with NULLs last."""
+    rest = [c for c in columns if c not in ("INCIDENT_NUMBER", "_INGESTED_AT_UTC", "landed_path")]
+    return [F.col("_INGESTED_AT_UTC").desc(), F.col("landed_path").desc(), *(F.col(c).asc_nulls_last() for c in rest)]
+
+
 def latest_call_snapshot(calls: DataFrame) -> DataFrame:
     """Latest landing per call number.
 
-    Greatest ``_INGESTED_AT_UTC`` wins, then greatest ``landed_path``, then
-    the smallest remaining columns in column order with NULLs last.  Rows
-    without a call number are all kept, identical ones once: each distinct
-    such row forms its own group.
+    The first row by ``latest_landing_first`` wins.  Rows without a call number
+    are all kept, identical ones once: each distinct such row forms its own group.
     """
     cols = calls.columns
-    rest = [c for c in cols if c not in ("INCIDENT_NUMBER", "_INGESTED_AT_UTC", "landed_path")]
     number = F.col("INCIDENT_NUMBER")
     null_identity = F.when(number.isNull(), F.struct(*[F.col(c) for c in cols]))
     return keep_first(
         calls,
         [number, null_identity],
-        [F.col("_INGESTED_AT_UTC").desc(), F.col("landed_path").desc()]
-        + [F.col(c).asc_nulls_last() for c in rest],
+        latest_landing_first(cols),
     )
 
 

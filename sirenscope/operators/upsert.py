@@ -1,82 +1,100 @@
-"""Merge landing batches into a current-state table keyed by call number.
-
-The table is split into hash buckets of the call number.  Merging a batch
-reduces it to one row per number (the latest-landing rule), reads only the
-buckets the batch touches, keeps the preferred row per number among stored
-and incoming rows, and writes those buckets as a new version.  Untouched
-buckets are not rewritten and nothing is deleted: readers take each
-bucket's latest version.  Because the rule picks the same row whatever the
-order of arrival, replaying or repeating a batch changes nothing.  Rows
-without a call number cannot be keyed; each merge writes them to the table's
-``rejected`` folder and returns them.
+"""A current-state call table kept as a log: changes are appended, and resolved when read.
+
+Applying landings appends the latest row of each call they hold, whatever the
+size of the table, so the cost follows the landings.  Readers take, for each
+call number, the row that the latest-landing rule prefers among the table's
+base and the changes since; base rows whose call has no change are passed on
+as they are.  Once the changes have grown to a share of the base, both are
+merged into a new base.  The rule picks the same row whatever the order of
+arrival, so landings applied twice or late change nothing.
+
+A manifest names the folders of the table (``sinks.manifest``), so each landing
+is applied wholly or not at all.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
+
+from sirenscope.operators.broadcast import maybe_broadcast
+from sirenscope.operators.dedup import keep_first, latest_landing_first
+from sirenscope.sinks.manifest import publish, read_manifest
+
+#: Changes are merged into the base once they have more than this share of its rows.
+MERGE_SHARE = 0.25
+KEY = "_call"
+
 
-from sirenscope.operators.dedup import latest_call_snapshot
-
-# Size the bucket count so one bucket holds a few gigabytes of call rows: a
-# batch rewrites every bucket it touches.
-DEFAULT_BUCKETS = 64
-
-
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("INCIDENT_NUMBER"), F.lit(buckets)).cast("int")
-
-
-def _list_versions(spark: SparkSession, root: str) -> dict[int, str]:
-    """Latest version folder of each bucket."""
-    jvm = spark.sparkContext._jvm
-    base = jvm.org.apache.hadoop.fs.Path(root)
-    fs = base.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    latest: dict[int, tuple[int, str]] = {}
-    if not fs.exists(base):
-        return {}
-    for v in fs.listStatus(base):
-        name = v.getPath().getName()
-        if not name.startswith("version=") or not fs.exists(jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS")):
-            continue
-        version = int(name.split("=", 1)[1])
-        for b in fs.listStatus(v.getPath()):
-            bname = b.getPath().getName()
-            if bname.startswith("bucket="):
-                bucket = int(bname.split("=", 1)[1])
-                if bucket not in latest or latest[bucket][0] < version:
-                    latest[bucket] = (version, b.getPath().toString())
-    return {bucket: path for bucket, (_, path) in latest.items()}
-
-
-def read_current(spark: SparkSession, root: str, schema) -> DataFrame:
-    """The current-state table: each bucket's latest version."""
-    paths = list(_list_versions(spark, root).values())
-    if not paths:
+def call_key(columns: list[str]) -> Column:
+    """The call number; for rows without one, a digest of the row, so that only identical rows are one call."""
+    content = F.to_json(F.struct(*[F.col(c) for c in columns]), {"ignoreNullFields": "false"})
+    return F.coalesce(F.col("INCIDENT_NUMBER"), F.concat(F.lit("\0"), F.sha2(content, 256)))
+
+
+def read_folders(spark: SparkSession, root: str, folders: list[str], schema: StructType) -> DataFrame:
+    """The rows of some of a table's folders; none for no folders."""
+    if not folders:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(*paths)
-
-
-def merge_batch(
-    spark: SparkSession, root: str, batch: DataFrame, version: int, buckets: int = DEFAULT_BUCKETS
-) -> DataFrame:
-    """Merge one landing batch as ``version``; return its rejected rows."""
-    batch.filter(F.col("INCIDENT_NUMBER").isNull()).write.mode("errorifexists").parquet(f"{root}/rejected/version={version}")
-    rejected = spark.read.schema(batch.schema).parquet(f"{root}/rejected/version={version}")
-    keyed = latest_call_snapshot(batch.filter(F.col("INCIDENT_NUMBER").isNotNull()))
-    touched = sorted(r[0] for r in keyed.select(_bucket(buckets).alias("b")).distinct().collect())
-    if not touched:
-        return rejected
-    current = _list_versions(spark, root)
-    stored_paths = [current[b] for b in touched if b in current]
-    incoming = keyed
-    if stored_paths:
-        stored = spark.read.schema(batch.schema).parquet(*stored_paths)
-        incoming = stored.unionByName(keyed)
-    merged = latest_call_snapshot(incoming).withColumn("bucket", _bucket(buckets))
-    # Written by the merge's own tasks (no extra shuffle); each task writes its
-    # rows' buckets, sorted so that it keeps one file open at a time.
-    merged.sortWithinPartitions("bucket").write.mode("errorifexists").partitionBy("bucket").parquet(
-        f"{root}/version={version}"
-    )
-    return rejected
+    return spark.read.schema(schema).parquet(*[f"{root}/{x}" for x in folders])
+
+
+def write_folder(rows: DataFrame, root: str, name: str, *partition_by: str) -> str:
+    """Write rows into a new folder of the table, for a manifest to name."""
+    folder = f"{name}/{uuid.uuid4().hex}"
+    rows.write.partitionBy(*partition_by).parquet(f"{root}/{folder}")
+    return folder
+
+
+def latest_rows(rows: DataFrame, *batch: str) -> DataFrame:
+    """The preferred row of each call, or of each call and batch."""
+    columns = [c for c in rows.columns if c not in (KEY, *batch)]
+    return keep_first(rows, [KEY, *batch], latest_landing_first(columns))
+
+
+def resolve(spark: SparkSession, root: str, content: dict, schema: StructType) -> DataFrame:
+    """The current row of each call, with its ``KEY``, from the folders that a manifest names."""
+    keyed = StructType([*schema.fields, StructField(KEY, StringType())])
+    changes = read_folders(spark, root, content.get("changes", []), keyed)
+    base = read_folders(spark, root, content.get("base", []), keyed)
+    changed = maybe_broadcast(changes.select(KEY).distinct(), F.octet_length(KEY) + 32)
+    contested = changes.unionByName(base.join(changed, KEY, "left_semi"))
+    return latest_rows(contested).unionByName(base.join(changed, KEY, "left_anti"))
+
+
+def append_changes(spark: SparkSession, root: str, content: dict, rows: DataFrame) -> dict:
+    """Write keyed rows as changes, merge if due, and return the content of the manifest that names the result."""
+    schema = rows.drop(KEY).schema
+    content = content | {"changes": [*content.get("changes", []), write_folder(rows, root, "changes")]}
+    sizes = [read_folders(spark, root, content.get(x, []), schema).count() for x in ("changes", "base")]
+    if sizes[0] > MERGE_SHARE * sizes[1]:
+        content |= {"base": [write_folder(resolve(spark, root, content, schema), root, "base")], "changes": []}
+    return content
+
+
+def apply_landings(spark: SparkSession, root: str, rows: DataFrame, batch: Column) -> None:
+    """Apply landed rows; ``batch`` tells which landing each belongs to.
+
+    Each landing is first reduced to one row per call number.  A backlog of
+    landings is applied in one job, with the result of one after the other.
+    Rows without a call number cannot be keyed and are written aside.
+    """
+    number, content = read_manifest(spark, root)
+    has_number = F.col("INCIDENT_NUMBER").isNotNull()
+    keyed = rows.where(has_number).withColumns({KEY: F.col("INCIDENT_NUMBER"), "_batch": batch})
+    content = append_changes(spark, root, content, latest_rows(keyed, "_batch").drop("_batch"))
+    rejected = write_folder(rows.where(~has_number), root, "rejected")
+    publish(spark, root, number + 1, content | {"rejected": [*content.get("rejected", []), rejected]})
+
+
+def read_current(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The current row of each call number."""
+    return resolve(spark, root, read_manifest(spark, root)[1], schema).drop(KEY)
+
+
+def read_rejected(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """Landed rows without a call number."""
+    return read_folders(spark, root, read_manifest(spark, root)[1].get("rejected", []), schema)

@@ -99,12 +99,14 @@ def incident_enriched(
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     cells: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
     """Attach tract, census figures for the call year and same-hour weather.
 
     Every combination of matches is one row; a step without a match keeps
     one row with NULLs, so repeated tract or census rows repeat calls.  With
-    ``station=None`` all stations join, one row per station-hour.
+    ``station=None`` all stations join, one row per station-hour.  ``keep``
+    names other call columns to carry along at the end.
     """
     with_tract = call_tract_assignment(
         incidents,
@@ -144,7 +146,7 @@ def incident_enriched(
     joined = with_census.join(
         weather, truncate("hour", F.col("incident_timestamp")) == F.col("_w_hour"), "left"
     )
-    return joined.select(*ENRICHED_COLUMNS)
+    return joined.select(*ENRICHED_COLUMNS, *keep)
 
 
 # Reference SQL (DuckDB, tables registered as views under their names).

@@ -1,103 +1,202 @@
-"""Incremental refresh of the fact table and summaries by call year.
-
-A new landing touches the call years of its calls, including the years of
-the versions those call numbers had before (a revised call time can move a
-call to another year).  Only those years are recomputed from all landings so
-far: their partitions of the fact table, and the summary rows of those
-years, are written as new partition versions (``sinks.versioned``).  The
-trend table's rolling mean crosses year boundaries, so it is recomputed as
-a whole from a small per-year monthly base table (rows per month and type).
-The result equals a full rebuild over all landings, and re-applying a
-landing changes nothing.  A year whose calls all move away becomes empty.
+"""The fact table and its summaries, kept current landing by landing.
+
+A landing changes which version of a call is current.  Each change is a pair of
+signed rows: the old version counts -1, the new one +1.  They are enriched like
+any call and added up per day and per tract, so a landing's effect on all
+summaries is a small table, whose size does not depend on the history.  Counts
+and sums are the sums of these effects; the commonest value comes from signed
+counts per value.  As sums are exact decimals, the summaries equal those of a
+full rebuild.
+
+Calls are kept as in ``operators.upsert``: applying a landing reads the current
+versions of the calls in it, not the landings before.  The fact table is kept by
+call year, and only the years that a landing touches are written again.  One
+manifest names all these files, so a landing counts wholly or not at all, and
+applying it again changes nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import datetime
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from sirenscope.functions.numeric import ratio
-from sirenscope.functions.timestamps import truncate
-from sirenscope.operators.dedup import latest_call_snapshot
+from sirenscope.functions.numeric import EXACT, ratio
+from sirenscope.functions.timestamps import parse_iso_timestamp, truncate
+from sirenscope.operators.broadcast import maybe_broadcast
+from sirenscope.operators.dedup import latest_landing_first
+from sirenscope.operators.upsert import KEY, append_changes, call_key, latest_rows, read_folders, resolve, write_folder
 from sirenscope.plans import clean, enrich, summaries
-from sirenscope.sinks import versioned
+from sirenscope.session import cut_lineage
+from sirenscope.sinks.manifest import publish, read_manifest
 
 YEAR = "year_key"
+MEASURES = ["temperature_f", "relative_humidity_pct", "wind_speed_mps", "visibility_km", "precipitation_6hr_mm"]
+DAY_KEYS = ["incident_date", "incident_type", "present_weather"]
+TRACT_KEYS = [*summaries.TRACT_YEAR_KEYS, "incident_type"]
+
+
+@dataclass(frozen=True)
+class Dimensions:
+    """Cleaned tracts, census figures and hourly weather, and optionally the tracts' cells (``enrich.tract_cells``)."""
+
+    tracts: DataFrame
+    census: DataFrame
+    hourly_weather: DataFrame
+    station: str | None = enrich.DEFAULT_STATION
+    cells: DataFrame | None = None
 
+    def enrich(self, calls: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+        cleaned = clean.clean_incidents(calls, keep=keep)
+        return enrich.incident_enriched(cleaned, self.tracts, self.census, self.hourly_weather, self.station, cells=self.cells, keep=keep)
 
-def touched_years(landing: DataFrame, previous_calls: DataFrame | None) -> list[int]:
-    """Call years of a landing's cleaned rows and of their numbers' earlier versions.
 
-    A revision without a readable time has no year itself but still takes its
-    call out of the year it was in.
+def version_changes(versions: DataFrame) -> DataFrame:
+    """Signed rows for every time the current version of a call changes.
+
+    ``versions`` has one row per call and ``_batch`` (the landing's date), and
+    the stored version with a NULL ``_batch``.  Each current version counts +1 on
+    the date it arrives, if it was not stored, and -1 on the date of the next.
     """
-    years = clean.clean_incidents(landing).select("incident_year")
-    if previous_calls is not None:
-        numbers = landing.select(F.col("INCIDENT_NUMBER").alias("incident_number")).dropna().distinct()
-        before = clean.clean_incidents(latest_call_snapshot(previous_calls)).join(numbers, "incident_number")
-        years = years.unionByName(before.select("incident_year"))
-    return sorted(r[0] for r in years.distinct().collect() if r[0] is not None)
-
-
-def _monthly_base(enriched: DataFrame) -> DataFrame:
-    daily = enriched.groupBy(
-        "incident_type", truncate("day", F.col("incident_timestamp")).alias("_day")
-    ).agg(F.count("*").alias("_n"))
-    return daily.groupBy(truncate("month", F.col("_day")).alias("incident_month"), "incident_type").agg(
-        F.sum("_n").cast("long").alias("total_incidents"), F.count("*").cast("long").alias("active_incident_days")
+    columns = [c for c in versions.columns if c not in (KEY, "_batch")]
+    by_date = Window.partitionBy(KEY).orderBy(F.col("_batch").asc_nulls_first())
+    preferred = Window.partitionBy(KEY).orderBy(*latest_landing_first(columns), F.col("_batch").asc_nulls_first())
+    ranked = versions.withColumn("_rank", F.row_number().over(preferred))
+    best = F.min("_rank").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
+    current = ranked.withColumn("_best", best).where("_best is null or _rank < _best").withColumn("_next", F.lead("_batch").over(by_date))
+    events = F.array(
+        F.struct(F.lit(1).alias("_sign"), F.col("_batch").alias("landing_date")),
+        F.struct(F.lit(-1).alias("_sign"), F.col("_next").alias("landing_date")),
+    )
+    return current.select(*columns, F.inline(F.filter(events, lambda x: x["landing_date"].isNotNull())))
+
+
+def _effects(signed: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
+    """Signed counts and sums of measures per landing date and key."""
+    sign = F.col("_sign")
+    sums = [F.sum(sign).alias("calls")]
+    for name in measures:
+        value = F.col(name).cast(EXACT)
+        sums.append(F.sum(F.when(sign > 0, value).otherwise(-value)).alias(name))
+        sums.append(F.sum(F.when(value.isNotNull(), sign).otherwise(0)).alias(f"{name}_n"))
+    return signed.groupBy("landing_date", *keys).agg(*sums)
+
+
+def apply_landings(spark: SparkSession, root: str, calls: DataFrame, landing_date: Column, dimensions: Dimensions) -> None:
+    """Apply landed calls, dated by ``landing_date``; a backlog is applied as if date by date."""
+    number, content = read_manifest(spark, root)
+    keyed = calls.withColumns({KEY: call_key(calls.columns), "_batch": landing_date})
+    landed = cut_lineage(latest_rows(keyed, "_batch"))
+    asked = maybe_broadcast(landed.select(KEY).distinct(), F.octet_length(KEY) + 32)
+    stored = resolve(spark, root, content, calls.schema).join(asked, KEY, "left_semi")
+    changes = version_changes(landed.unionByName(stored.withColumn("_batch", F.lit(None).cast("date"))))
+    signed = dimensions.enrich(changes, ("_sign", "landing_date"))
+    signed = cut_lineage(signed.withColumn("incident_date", truncate("day", F.col("incident_timestamp"))))
+
+    days = write_folder(_effects(signed, DAY_KEYS, MEASURES), root, "days")
+    placed = signed.where("tract_geoid is not null")
+    tracts = write_folder(_effects(placed, TRACT_KEYS, ["temperature_f", "precipitation_6hr_mm"]), root, "tracts")
+    content |= {"days": [*content.get("days", []), days], "tracts": [*content.get("tracts", []), tracts]}
+    content |= append_changes(spark, root, content, landed.drop("_batch"))
+
+    years = [r[0] for r in signed.select("incident_year").distinct().collect()]
+    in_years = F.year(parse_iso_timestamp(F.col("DATETIME"))).isin(years)
+    facts = dimensions.enrich(resolve(spark, root, content, calls.schema).where(in_years))
+    folder = write_folder(facts.withColumn(YEAR, F.col("incident_year")), root, "facts", YEAR)
+    filled = {r[0] for r in spark.read.schema(f"{YEAR} long").parquet(f"{root}/{folder}").distinct().collect()}
+    kept = {year: path for year, path in content.get("facts", {}).items() if int(year) not in years}
+    content["facts"] = kept | {str(year): f"{folder}/{YEAR}={year}" for year in filled}
+    publish(spark, root, number + 1, content)
+
+
+def read_facts(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
+    """The fact table as of the last landing applied."""
+    return read_folders(spark, root, sorted(read_manifest(spark, root)[1].get("facts", {}).values()), schema)
+
+
+def _effects_schema(keys: list[str], measures: list[str]) -> StructType:
+    types = {"incident_date": "timestamp_ntz", **dict.fromkeys(("census_year", "total_population", "median_household_income"), "long")}
+    fields = [f"{x} {types.get(x, 'string')}" for x in keys] + ["calls long"]
+    return StructType.fromDDL(", ".join(["landing_date date", *fields, *(f"{x} decimal(38,18), {x}_n long" for x in measures)]))
+
+
+def _read_effects(spark: SparkSession, root: str, name: str, keys: list[str], measures: list[str], as_of: datetime.date | None) -> DataFrame:
+    """Counts and sums per key over all landings, or over those up to a date."""
+    effects = read_folders(spark, root, read_manifest(spark, root)[1].get(name, []), _effects_schema(keys, measures))
+    if as_of is not None:
+        effects = effects.where(F.col("landing_date") <= F.lit(as_of))
+    sums = ["calls", *measures, *(f"{x}_n" for x in measures)]
+    return effects.groupBy(*keys).agg(*[F.sum(x).alias(x) for x in sums]).where("calls > 0")
+
+
+def _total(name: str) -> Column:
+    """Aggregate: the exact sum of a measure; NULL where no call has it."""
+    return F.when(F.sum(f"{name}_n") > 0, F.sum(name))
+
+
+def _mean(name: str, scale: int) -> Column:
+    return F.round(_total(name) / F.sum(f"{name}_n"), scale).cast("double")
+
+
+def _commonest(value: str) -> Column:
+    """Aggregate over one row per value: the value with most calls, ties to the smallest."""
+    return F.min(F.when(F.col(value).isNotNull(), F.struct(-F.col("calls"), value)))[value]
+
+
+def weather_impact(spark: SparkSession, root: str, as_of: datetime.date | None = None) -> DataFrame:
+    """``summaries.weather_impact``, from the effects of all landings or of those up to a date."""
+    days = cut_lineage(_read_effects(spark, root, "days", DAY_KEYS, MEASURES, as_of))
+    conditions = days.groupBy("incident_date", "present_weather").agg(F.sum("calls").alias("calls"))
+    types = days.groupBy("incident_date", "incident_type").agg(F.sum("calls").alias("calls"))
+    measured = days.groupBy("incident_date").agg(
+        F.sum("calls").alias("total_incidents"),
+        _mean("temperature_f", 1).alias("avg_temperature_f"),
+        _mean("relative_humidity_pct", 1).alias("avg_relative_humidity_pct"),
+        _mean("wind_speed_mps", 2).alias("avg_wind_speed_mps"),
+        _mean("visibility_km", 2).alias("avg_visibility_km"),
+        F.round(_total("precipitation_6hr_mm"), 2).cast("double").alias("total_precipitation_mm"),
     )
+    dominant = conditions.groupBy("incident_date").agg(_commonest("present_weather").alias("dominant_weather_condition"))
+    commonest = types.groupBy("incident_date").agg(_commonest("incident_type").alias("most_common_incident_type"))
+    return measured.join(dominant, "incident_date").join(commonest, "incident_date")
 
 
-def trends_from_monthly(monthly: DataFrame) -> DataFrame:
-    """The trend table from per-month, per-type counts and active days."""
-    w = Window.partitionBy("incident_type").orderBy("incident_month").rowsBetween(-2, 0)
+def call_volume_trends(spark: SparkSession, root: str, as_of: datetime.date | None = None) -> DataFrame:
+    """``summaries.call_volume_trends``, from the effects of all landings or of those up to a date."""
+    days = _read_effects(spark, root, "days", DAY_KEYS, MEASURES, as_of)
+    daily = days.groupBy("incident_type", "incident_date").agg(F.sum("calls").alias("calls"))
+    monthly = daily.groupBy(truncate("month", F.col("incident_date")).alias("incident_month"), "incident_type").agg(
+        F.sum("calls").alias("total_incidents"), F.count("*").alias("active_incident_days")
+    )
+    recent = Window.partitionBy("incident_type").orderBy("incident_month").rowsBetween(-2, 0)
     return monthly.select(
-        "incident_month",
-        "incident_type",
-        "total_incidents",
-        "active_incident_days",
+        "*",
         ratio(F.col("total_incidents"), F.col("active_incident_days"), 2).alias("avg_daily_incidents"),
-        ratio(F.sum("total_incidents").over(w), F.count("*").over(w), 2).alias("rolling_3_month_avg_incidents"),
+        ratio(F.sum("total_incidents").over(recent), F.count("*").over(recent), 2).alias("rolling_3_month_avg_incidents"),
     )
 
 
-def refresh_years(
-    spark: SparkSession,
-    root: str,
-    all_calls: DataFrame,
-    years: list[int],
-    tracts: DataFrame,
-    census: DataFrame,
-    hourly_weather: DataFrame,
-    station: str | None = enrich.DEFAULT_STATION,
-    cells: DataFrame | None = None,
-) -> None:
-    """Recompute and write the given call years from all landed calls.
-
-    ``tracts``, ``census`` and ``hourly_weather`` are cleaned dimension tables;
-    ``cells`` optionally the tracts' prebuilt cell table (``enrich.tract_cells``).
-    """
-    if not years:
-        return
-    root = root.rstrip("/")
-    calls = clean.clean_incidents(latest_call_snapshot(all_calls)).filter(F.col("incident_year").isin(years))
-    fact = enrich.incident_enriched(calls, tracts, census, hourly_weather, station, cells=cells)
-    fact_root = f"{root}/incident_enriched"
-    versioned.write_partitions(fact.withColumn(YEAR, F.col("incident_year")), fact_root, YEAR, years)
-    fresh = versioned.read_latest(spark, fact_root, YEAR, fact.schema, years).drop(YEAR)
-    tables = {
-        "spatial_hotspots": summaries.spatial_hotspots(fresh).withColumn(YEAR, F.col("census_year")),
-        "weather_impact": summaries.weather_impact(fresh).withColumn(YEAR, F.year("incident_date")),
-        "calls_per_capita": summaries.calls_per_capita(fresh).withColumn(YEAR, F.col("census_year")),
-        "monthly_base": _monthly_base(fresh).withColumn(YEAR, F.year("incident_month")),
-    }
-    for name, df in tables.items():
-        versioned.write_partitions(df, f"{root}/{name}", YEAR, years)
-
-
-def read_summary(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
-    """The current rows of an incrementally maintained summary."""
-    rows = versioned.read_latest(spark, f"{root.rstrip('/')}/{name}", YEAR, schema).drop(YEAR)
-    if name == "monthly_base":
-        return trends_from_monthly(rows)
-    return rows
+def _tracts(spark: SparkSession, root: str, as_of: datetime.date | None) -> DataFrame:
+    return _read_effects(spark, root, "tracts", TRACT_KEYS, ["temperature_f", "precipitation_6hr_mm"], as_of)
+
+
+def spatial_hotspots(spark: SparkSession, root: str, as_of: datetime.date | None = None) -> DataFrame:
+    """``summaries.spatial_hotspots``, from the effects of all landings or of those up to a date."""
+    tracts = _tracts(spark, root, as_of).where("census_year is not null").groupBy(*summaries.TRACT_YEAR_KEYS)
+    found = tracts.agg(
+        F.sum("calls").alias("total_incidents"),
+        _mean("temperature_f", 1).alias("avg_temperature_f"),
+        _mean("precipitation_6hr_mm", 2).alias("avg_precipitation_mm"),
+        _commonest("incident_type").alias("most_common_incident_type"),
+    )
+    rate = summaries.per_thousand_rounded_twice(F.col("total_incidents"), F.col("total_population"))
+    return found.withColumn("incidents_per_1000_residents", rate)
+
+
+def calls_per_capita(spark: SparkSession, root: str, as_of: datetime.date | None = None) -> DataFrame:
+    """``summaries.calls_per_capita``, from the effects of all landings or of those up to a date."""
+    tracts = _tracts(spark, root, as_of).where("total_population is not null").groupBy(*summaries.TRACT_YEAR_KEYS)
+    return summaries.call_burden(tracts.agg(F.sum("calls").alias("total_incidents")))

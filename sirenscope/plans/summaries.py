@@ -106,15 +106,19 @@ def call_volume_trends(enriched: DataFrame) -> DataFrame:
 
 
 def calls_per_capita(enriched: DataFrame, nulls_first: bool = True) -> DataFrame:
-    """Per tract and census year with known population: rate, rank, quintile.
+    """Per tract and census year with known population: rate, rank, quintile (see ``call_burden``)."""
+    rows = enriched.filter(F.col("tract_geoid").isNotNull() & F.col("total_population").isNotNull())
+    return call_burden(rows.groupBy(*TRACT_YEAR_KEYS).agg(F.count("*").alias("total_incidents")), nulls_first)
+
+
+def call_burden(counts: DataFrame, nulls_first: bool = True) -> DataFrame:
+    """Rate, rank and quintile from ``total_incidents`` per tract and census year.
 
     The rate divides in double precision and rounds to 2 places; a zero
     population gives a NULL rate, which ranks first by default.  Equal rates
     share a dense rank; quintiles break ties by tract and then the other
     group columns so they are deterministic.
     """
-    rows = enriched.filter(F.col("tract_geoid").isNotNull() & F.col("total_population").isNotNull())
-    counts = rows.groupBy(*TRACT_YEAR_KEYS).agg(F.count("*").alias("total_incidents"))
     rate = F.round(
         F.try_divide(F.col("total_incidents").cast("double"), F.col("total_population").cast("double"))
         * 1000,
