@@ -1,47 +1,62 @@
 """Daily call counts by type, maintained from the landing stream.
 
-Each call number counts once, with its earliest landing that cleaning
-keeps; later landings are ignored.  Every micro-batch first reduces its rows
-to the earliest landing per number, drops numbers already counted (the
-counted numbers are kept as an append-only table beside the counts), and
-appends per-day count increments.  A row is accepted while its call time is
-within ``allowed_lateness`` of the latest call time counted before the
-batch, the stream's event-time bound.  The final counts are the sums of the
-increments.
+Each call number counts once, with its earliest landing that cleaning keeps.
+Spark's keyed state remembers which numbers were counted, for as long as they can
+still come again: a call is accepted until ``allowed_lateness`` after its call
+time, measured by the latest landing seen.  Landing times cannot lie in the
+future, so one wrong call time does not shut out others.
+
+Each micro-batch appends its counts per day; the current counts are their sums.
+Calls that come too late are written aside, for review or a later correction.
 """
 
 from __future__ import annotations
 
 import datetime
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sirenscope.functions.schemas import schema
-
 from sirenscope.plans.clean import clean_incidents
 from sirenscope.streaming.batches import read_batches, write_batch
 
-SEEN_SCHEMA = schema("incident_number string, incident_timestamp timestamp_ntz")
 DELTA_SCHEMA = schema("incident_date timestamp_ntz, incident_type string, calls long")
+CALL_SCHEMA = schema("incident_number string, incident_timestamp timestamp_ntz, incident_type string, late boolean")
+#: Spark drops rows behind its watermark without a trace, so the watermark is kept this far
+#: behind the latest landing, and lateness is measured from it here.
+BEHIND = datetime.timedelta(days=40 * 365)
 
 
-def _batch_counts(batch: DataFrame, seen: DataFrame, horizon) -> tuple[DataFrame, DataFrame]:
-    calls = clean_incidents(batch)
-    if horizon is not None:
-        calls = calls.filter(F.col("incident_timestamp") >= F.lit(horizon))
-    numbered = calls.filter(F.col("incident_number").isNotNull())
-    first = Window.partitionBy("incident_number").orderBy(
-        F.col("ingested_at_utc").asc(), F.col("incident_timestamp").asc(), F.col("incident_type").asc_nulls_last()
-    )
-    earliest = numbered.withColumn("_r", F.row_number().over(first)).filter("_r = 1").drop("_r")
-    new = earliest.join(seen.select("incident_number"), "incident_number", "left_anti")
-    counted = new.unionByName(calls.filter(F.col("incident_number").isNull()))
-    deltas = counted.groupBy(
-        F.date_trunc("day", "incident_timestamp").cast("timestamp_ntz").alias("incident_date"), "incident_type"
-    ).agg(F.count("*").alias("calls"))
-    return new.select("incident_number", "incident_timestamp"), deltas
+def _first_landings(allowed_lateness: datetime.timedelta):
+    """State function: the row that counts for a call number, and the rows that are too late."""
+    offset = int((BEHIND - allowed_lateness).total_seconds() * 1000)
+
+    def count(key: tuple, parts: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        watermark = state.getCurrentWatermarkMs()
+        accepted_from = pd.Timestamp(watermark + offset, unit="ms") if watermark > 0 else pd.Timestamp.min
+        first = None
+        for rows in parts:
+            rows["late"] = rows["incident_timestamp"] < accepted_from
+            # Calls without a number cannot be told apart, so each of them counts.
+            told = rows["late"] | rows["incident_number"].isna()
+            yield rows.loc[told, CALL_SCHEMA.names]
+            rest = pd.concat([first, rows[~told]]) if first is not None else rows[~told]
+            first = rest.sort_values(["landed", "incident_timestamp", "incident_type"]).head(1)
+        if len(first) and not state.exists:
+            state.update((True,))
+            until = int(first["incident_timestamp"].iloc[0].timestamp() * 1000) - offset
+            state.setTimeoutTimestamp(max(until, watermark + 1))
+            yield first[CALL_SCHEMA.names]
+
+    return count
 
 
 def count_calls(
@@ -53,19 +68,31 @@ def count_calls(
     allowed_lateness: datetime.timedelta = datetime.timedelta(days=180),
 ) -> None:
     """Process all landing files not seen before, updating the day counts."""
-    stream = spark.readStream.schema(source_schema).option("recursiveFileLookup", "true").parquet(landing_dir)
-    seen_dir, deltas_dir = f"{state_dir}/seen", f"{state_dir}/deltas"
+    landed = spark.readStream.schema(source_schema).option("recursiveFileLookup", "true").parquet(landing_dir)
+    calls = clean_incidents(landed, keep=("_INGESTED_AT_UTC",)).select(
+        "incident_number", "incident_timestamp", "incident_type", F.col("_INGESTED_AT_UTC").alias("landed")
+    )
+    # Calls without a number are spread by their content.
+    key = F.coalesce("incident_number", F.concat(F.lit("\0"), F.xxhash64("incident_timestamp", "incident_type", "landed").cast("string")))
+    first = (
+        calls.withColumn("key", key)
+        .withWatermark("landed", f"{BEHIND.days} days")
+        .groupBy("key")
+        .applyInPandasWithState(
+            _first_landings(allowed_lateness), CALL_SCHEMA, "counted boolean", "append", GroupStateTimeout.EventTimeTimeout
+        )
+    )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        seen = read_batches(spark, seen_dir, SEEN_SCHEMA).filter(F.col("batch_id") < batch_id)
-        latest = seen.agg(F.max("incident_timestamp")).first()[0]
-        horizon = latest - allowed_lateness if latest is not None else None
-        new_seen, deltas = _batch_counts(batch, seen, horizon)
-        write_batch(deltas, deltas_dir, batch_id)
-        write_batch(new_seen, seen_dir, batch_id)
+        batch = batch.persist()
+        day = F.date_trunc("day", "incident_timestamp").cast("timestamp_ntz").alias("incident_date")
+        counts = batch.where("not late").groupBy(day, "incident_type").agg(F.count("*").alias("calls"))
+        write_batch(counts, f"{state_dir}/deltas", batch_id)
+        write_batch(batch.where("late").drop("late"), f"{state_dir}/late", batch_id)
+        batch.unpersist()
 
     query = (
-        stream.writeStream.foreachBatch(sink)
+        first.writeStream.foreachBatch(sink)
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()
@@ -77,3 +104,8 @@ def current_counts(spark: SparkSession, state_dir: str) -> DataFrame:
     """Calls per day and type so far."""
     deltas = read_batches(spark, f"{state_dir}/deltas", DELTA_SCHEMA)
     return deltas.groupBy("incident_date", "incident_type").agg(F.sum("calls").cast("long").alias("calls"))
+
+
+def late_calls(spark: SparkSession, state_dir: str) -> DataFrame:
+    """Calls that came too late to be counted, once for every landing."""
+    return read_batches(spark, f"{state_dir}/late", StructType(CALL_SCHEMA.fields[:3])).drop("batch_id")
