@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sirenscope.functions.text import address_key
@@ -331,23 +331,58 @@ PAGE_COLUMNS = ["incident_number", "incident_timestamp", "incident_type", "addre
 PAGE_ORDER = ["incident_timestamp", "incident_number", "ingested_at_utc", "incident_type", "address", "latitude", "longitude"]
 
 
+#: Buckets of one histogram of call times, and rows that are sorted at once rather than counted more finely.
+TIME_BUCKETS, SORTED_ROWS = 1_000, 1_000_000
+
+
+def _times_around(calls: DataFrame, time: Column, low: int, high: int, position: int) -> tuple[int, int, int]:
+    """A short span of times (first, end) that holds the call at a position, and the number of calls before it.
+
+    A histogram tells which bucket the position is in; while that holds many
+    calls, it is counted again in finer buckets.
+    """
+    before, size = 0, None
+    while size is None or (size > SORTED_ROWS and high - low > 1):
+        width = -(-(high - low) // TIME_BUCKETS)
+        bucket = F.call_function("div", time - low, F.lit(width)).alias("bucket")
+        counts = sorted(calls.where((time >= low) & (time < high)).groupBy(bucket).count().collect())
+        for number, size in counts:
+            if before + size >= position:
+                break
+            before += size
+        low, high = low + number * width, min(low + (number + 1) * width, high)
+    return low, high, before
+
+
+def _narrow_to_page(calls: DataFrame, offset: int, limit: int) -> tuple[DataFrame, int]:
+    """Calls of the times that can be on a page, and the number of all calls before these."""
+    time = F.unix_micros(F.col("incident_timestamp").cast("timestamp"))
+    low, high, number = calls.agg(F.min(time), F.max(time) + 1, F.count(time)).first()
+    if offset >= number or limit < 1:
+        return calls.limit(0), 0
+    first, _, before = _times_around(calls, time, low, high, offset + 1)
+    _, end, _ = _times_around(calls, time, low, high, min(offset + limit, number))
+    return calls.where((time >= first) & (time < end)), before
+
+
 def ordered_call_page(calls: DataFrame, offset: int = 5000, limit: int = 5000, partitions: int | None = None) -> DataFrame:
     """Rows ``offset + 1`` to ``offset + limit`` of the calls in time order.
 
     Rows sort by ``PAGE_ORDER``, ascending with NULLs last; ``position`` is
-    1-based over all rows.  The sort is range-partitioned, and one count per
-    partition gives each partition's first position, so only the partitions
-    that overlap the page are read again and no task holds more than its share
-    of rows, however deep the page.  The sorted rows are checkpointed once, so
-    both passes see the same order.
+    1-based over all rows.  Calls are only counted by time, except for those
+    around the page, which are sorted.  That sort is range-partitioned, and one
+    count per partition gives each partition's first position, so no task holds
+    more than its share of rows even where very many calls have one time.  The
+    sorted rows are checkpointed once, so both passes see the same order.
     """
+    calls, before = _narrow_to_page(calls.select(*PAGE_COLUMNS), offset, limit)
     spark = calls.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col(c).asc_nulls_last() for c in PAGE_ORDER]
-    rows = calls.select(*PAGE_COLUMNS).repartitionByRange(n, *order).sortWithinPartitions(*order)
+    rows = calls.repartitionByRange(n, *order).sortWithinPartitions(*order)
     rows = cut_lineage(rows.withColumn("_id", F.monotonically_increasing_id()))
     part = F.shiftright(F.col("_id"), 33)
-    starts, wanted, start = {}, [], 0
+    starts, wanted, start = {}, [], before
     for r in sorted(rows.groupBy(part.alias("part")).count().collect()):
         starts[r.part] = start
         if start < offset + limit and start + r["count"] > offset:

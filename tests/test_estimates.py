@@ -109,3 +109,20 @@ def test_sample_stays_within_its_band_for_every_seed(spark):
             assert abs(kept.get(kind, 0) - n * 0.01) <= 3 * (n * 0.01 * 0.99) ** 0.5 + 1
     edge = calls_plans._draw_of_rank(calls.selectExpr("pmod(xxhash64(incident_number), 1000003) / 1000003 as _draw"), 7, 0.01)
     assert calls.selectExpr("pmod(xxhash64(incident_number), 1000003) / 1000003 as d").filter(F.col("d") < edge).count() == 7
+
+
+def test_pages_of_finely_counted_times(spark, monkeypatch):
+    """Made-up calls, most of them within one second, counted in few buckets."""
+    monkeypatch.setattr(calls_plans, "TIME_BUCKETS", 4)
+    monkeypatch.setattr(calls_plans, "SORTED_ROWS", 10)
+    seconds = [0, 9_000_000.5, *(500 + i / 7e4 for i in range(300)), *[500.25] * 50, *range(600, 650)]
+    rows = spark.createDataFrame([(f"F{i:03}", float(x)) for i, x in enumerate(seconds)], "incident_number string, s double")
+    others = [F.lit(None).cast(t).alias(c) for c, t in (("incident_type", "string"), ("address", "string"), ("latitude", "double"), ("longitude", "double"))]
+    time = F.timestamp_seconds("s").cast("timestamp_ntz")
+    calls = rows.select("incident_number", time.alias("incident_timestamp"), *others, time.alias("ingested_at_utc"))
+    want = [r.incident_number for r in calls.orderBy("incident_timestamp", "incident_number").collect()]
+    for offset, limit in ((0, 7), (150, 40), (160, 1), (390, 100), (0, 1000), (402, 5)):
+        page = sorted(calls_plans.ordered_call_page(calls, offset, limit).collect())
+        assert [r.position for r in page] == list(range(offset + 1, min(offset + limit, len(want)) + 1))
+        assert [r.incident_number for r in page] == want[offset : offset + limit]
+    assert calls_plans.ordered_call_page(calls.limit(0)).collect() == []
