@@ -16,6 +16,16 @@ EXACT = DecimalType(38, 18)
 WHOLE = DecimalType(38, 0)
 
 
+#: Decimal text, with white space around it at most.  A cast alone also accepts "NaN", "Infinity" and "1d".
+NUMBER_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
+
+
+def strict_number(text: Column) -> Column:
+    """Text as double, NULL for NULL; other text than a number fails the job."""
+    failure = F.raise_error(F.concat(F.lit("not a number: "), text))
+    return F.when(text.isNull() | text.rlike(NUMBER_PATTERN), text.try_cast("double")).otherwise(failure)
+
+
 def exact_mean(value: Column, scale: int) -> Column:
     """Aggregate: mean of non-NULL values, rounded half up to ``scale`` places."""
     return F.round(F.avg(value.cast(EXACT)), scale).cast("double")

@@ -180,7 +180,10 @@ def call_volume_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 def calls_per_capita(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per tract and census year: rate, dense rank and quintile."""
     ensure_utc(spark)
-    return summaries.calls_per_capita(enriched_from_tables(spark, data_dir))
+    calls = clean.clean_incidents(_calls(spark, data_dir))
+    tracts = clean.clean_tracts(read_table(spark, data_dir, "tract_shapes"))
+    census = clean.clean_census(read_table(spark, data_dir, "census_rows"))
+    return summaries.calls_per_capita(enrich.with_demographics(calls, tracts, census))
 
 
 # ---------------------------------------------------------------- call analytics

@@ -173,19 +173,18 @@ def daily_volume_quantiles(calls: DataFrame, quantiles=(0.5, 0.9, 0.99)) -> Data
 def heavy_hitter_addresses(calls: DataFrame, share: float = 0.01) -> DataFrame:
     """Normalised addresses holding at least ``share`` of all addressed calls.
 
-    Counts are exact: a distributed count per address with map-side
-    combining, then a threshold from the total.  Reported as
-    ``estimated_calls`` (exact counts satisfy any error bound).
+    One pass with bounded memory: each task keeps a summary of frequent items,
+    and summaries are merged.  ``estimated_calls`` is never below the exact count
+    and at most a tenth of the threshold above it, so no address that belongs in
+    the result is missing, and none with less than nine tenths of the share is in it.
     """
-    counts = (
-        calls.withColumn("address_key", address_key(F.col("address")))
-        .filter(F.col("address_key").isNotNull())
-        .groupBy("address_key")
-        .agg(F.count("*").alias("calls"))
-    )
-    total = counts.agg(F.sum("calls").alias("n")).first()["n"] or 0
-    return counts.filter(F.col("calls") >= F.lit(share * total)).select(
-        "address_key", F.col("calls").cast("double").alias("estimated_calls")
+    # The summary's error is at most 3.5 / 0.75 of all calls over the number of items tracked.
+    tracked = math.ceil(50 / share)
+    addressed = calls.select(address_key(F.col("address")).alias("address_key")).where("address_key is not null")
+    frequent = F.call_function("approx_top_k", "address_key", F.lit(math.ceil(1 / (0.9 * share))), F.lit(tracked))
+    found = addressed.agg(F.count("*").alias("calls"), frequent.alias("frequent")).select("calls", F.inline("frequent"))
+    return found.where(F.col("count") >= share * F.col("calls")).select(
+        F.col("item").alias("address_key"), F.col("count").cast("double").alias("estimated_calls")
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sirenscope.functions import geometry as G
+from sirenscope.functions.numeric import NUMBER_PATTERN, strict_number
 from sirenscope.functions.timestamps import parse_iso_timestamp, utc_wall_clock
 
 # The census "not available" code for median household income.
@@ -104,7 +105,7 @@ def run_timestamp(run_ts) -> Column:
 
 def location_coordinate(text: Column, location: Column, index: int) -> Column:
     """A coordinate from its text field, else from the GeoJSON ``[lon, lat]``."""
-    return F.coalesce(text.cast("double"), F.get(location["coordinates"], index))
+    return F.coalesce(strict_number(text), F.get(location["coordinates"], index))
 
 
 def clean_incidents(calls: DataFrame, keep_raw_location: bool = False, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -223,9 +224,7 @@ def quarantine_reason(calls: DataFrame) -> Column:
     that is not a number.
     """
     lat, lon = F.col("LATITUDE"), F.col("LONGITUDE")
-    bad_number = (lat.isNotNull() & lat.try_cast("double").isNull()) | (
-        lon.isNotNull() & lon.try_cast("double").isNull()
-    )
+    bad_number = ~lat.rlike(NUMBER_PATTERN) | ~lon.rlike(NUMBER_PATTERN)
     return (
         F.when(F.col("INCIDENT_NUMBER").isNull(), "missing_number")
         .when(parse_iso_timestamp(F.col("DATETIME")).isNull(), "bad_time")

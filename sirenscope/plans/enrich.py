@@ -90,23 +90,18 @@ def call_tract_assignment(
     )
 
 
-def incident_enriched(
+def with_demographics(
     incidents: DataFrame,
     tracts: DataFrame,
     census: DataFrame,
-    hourly_weather: DataFrame,
-    station: str | None = DEFAULT_STATION,
     cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
     broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
     cells: DataFrame | None = None,
-    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Attach tract, census figures for the call year and same-hour weather.
+    """Attach to each call its tracts and their census figures for the call year.
 
-    Every combination of matches is one row; a step without a match keeps
-    one row with NULLs, so repeated tract or census rows repeat calls.  With
-    ``station=None`` all stations join, one row per station-hour.  ``keep``
-    names other call columns to carry along at the end.
+    Every combination of matches is one row; a step without a match keeps one
+    row with NULLs, so repeated tract or census rows repeat calls.
     """
     with_tract = call_tract_assignment(
         incidents,
@@ -123,12 +118,33 @@ def incident_enriched(
         "median_household_income",
     )
     demographics = maybe_broadcast(cut_lineage(demographics), 96, broadcast_limit_bytes)
-    with_census = with_tract.join(
+    return with_tract.join(
         demographics,
         (F.col("tract_geoid") == F.col("_c_geoid"))
         & (F.col("incident_year") == F.col("census_year")),
         "left",
     ).drop("_c_geoid")
+
+
+def incident_enriched(
+    incidents: DataFrame,
+    tracts: DataFrame,
+    census: DataFrame,
+    hourly_weather: DataFrame,
+    station: str | None = DEFAULT_STATION,
+    cells_per_degree: int = DEFAULT_CELLS_PER_DEGREE,
+    broadcast_limit_bytes: int = DEFAULT_BROADCAST_LIMIT_BYTES,
+    cells: DataFrame | None = None,
+    keep: tuple[str, ...] = (),
+) -> DataFrame:
+    """Attach tract, census figures for the call year and same-hour weather.
+
+    Every combination of matches is one row; a step without a match keeps
+    one row with NULLs, so repeated tract or census rows repeat calls.  With
+    ``station=None`` all stations join, one row per station-hour.  ``keep``
+    names other call columns to carry along at the end.
+    """
+    with_census = with_demographics(incidents, tracts, census, cells_per_degree, broadcast_limit_bytes, cells)
     weather = hourly_weather
     if station is not None:
         weather = weather.filter(F.col("station_id") == station)

@@ -56,10 +56,11 @@ def polygon_wkt(rings: list[list[tuple[float, float]]]) -> str:
     parts = [[list(reversed(o))] for o in outers]
     for hole in holes:
         x, y = hole[0]
-        owner = next((p for p, o in zip(parts, outers) if _ring_contains(o, x, y)), None)
-        if owner is None:
+        # An island may lie in another part's hole: its own holes are in both outer rings.
+        around = [i for i, outer in enumerate(outers) if _ring_contains(outer, x, y)]
+        if not around:
             raise ValueError("hole outside every outer ring")
-        owner.append(list(reversed(hole)))
+        parts[min(around, key=lambda i: abs(_signed_area(outers[i])))].append(list(reversed(hole)))
 
     def ring_text(r):
         return "(" + ", ".join(f"{_format(a)} {_format(b)}" for a, b in r) + ")"

@@ -8,9 +8,9 @@ successful fetch of each page offset counts.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DoubleType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructField, StructType
 
 from sirenscope.operators.dedup import keep_first
 
@@ -50,6 +50,12 @@ def latest_successful_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def parsed_body(schema: DataType | str) -> Column:
+    """A page's ``body`` as an array of records; a body that is no whole JSON array fails the job."""
+    failure = F.raise_error(F.concat(F.lit("no JSON array in the feed page fetched at "), F.col("fetched_at").cast("string")))
+    return F.coalesce(F.from_json("body", schema), failure)
+
+
 def page_records(pages: DataFrame) -> DataFrame:
     """One landed call row per record of each page body.
 
@@ -59,7 +65,7 @@ def page_records(pages: DataFrame) -> DataFrame:
     """
     records = pages.select(
         F.col("fetched_at").alias("_INGESTED_AT_UTC"),
-        F.explode(F.from_json(F.col("body"), ArrayType(FEED_RECORD))).alias("r"),
+        F.explode(parsed_body(ArrayType(FEED_RECORD))).alias("r"),
     )
     return records.select(
         *[F.col(f"r.{f.name}").alias(f.name.upper()) for f in FEED_RECORD.fields],

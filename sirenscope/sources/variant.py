@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sirenscope.sources.pages import FEED_RECORD
+from sirenscope.sources.pages import FEED_RECORD, parsed_body
 
 
 def as_variant(df: DataFrame, column: str = "record") -> DataFrame:
@@ -29,7 +29,7 @@ def variant_field(record: Column, path: str, data_type: str = "string") -> Colum
 
 def feed_records(pages: DataFrame, column: str = "record") -> DataFrame:
     """Every record of saved feed pages as one value with all its keys, and the page's ``fetched_at``."""
-    bodies = pages.select("fetched_at", F.from_json("body", "array<variant>").alias("_records"))
+    bodies = pages.select("fetched_at", parsed_body("array<variant>").alias("_records"))
     return bodies.select(F.explode("_records").alias(column), "fetched_at")
 
 

@@ -24,7 +24,7 @@ def _records_of_batch(pages: DataFrame) -> DataFrame:
     return latest.select(
         "page_offset",
         "fetched_at",
-        F.explode_outer(F.from_json("body", page_source.ArrayType(page_source.FEED_RECORD))).alias("r"),
+        F.explode_outer(page_source.parsed_body(page_source.ArrayType(page_source.FEED_RECORD))).alias("r"),
     ).select(
         "page_offset",
         "fetched_at",
