@@ -11,8 +11,9 @@ over all parts.  Texts are scored where the pairs are: each sends its own pairs
 to the parts and gets back sums.  Pairs travel packed, one array for each part
 of a slice of texts, in which frequent words take two bytes.
 
-Counts of the most frequent words travel with the model; only the other words
-are joined to the table of counts, which has no frequent keys left to be skewed by.
+Counts of the most frequent words travel with the model.  The other words of the
+texts go on, packed by hash, to where their counts are; no such word is frequent
+enough to make one part much larger than the others.
 """
 
 from __future__ import annotations
@@ -35,6 +36,8 @@ from sirenscope.session import cut_lineage
 RELIABLE = 5
 #: Words whose counts travel with the model, and contexts whose pairs are spread over all parts.
 CARRIED, SPREAD = 65_000, 1_024
+#: Parts of the pair table are as many as shuffle partitions, and more where they would hold more tokens than this.
+PART_TOKENS = 1 << 24
 #: Number of the end of a text, which is also the context of its first word.  Carried words have the next
 #: numbers, by falling count; any other word is known by its hash, which is negative.
 END = 0
@@ -199,10 +202,14 @@ def _count_words(texts: DataFrame) -> tuple[DataFrame, int, int, Unigrams]:
     number = texts.count()
     total = counts.agg(F.sum("count"), F.count("*")).first()
     tokens, kinds = (total[0] or 0) + number, total[1] + (number > 0)
-    top = [(r.word, r["count"]) for r in counts.orderBy(F.desc("count"), "word").limit(CARRIED).collect()]
-    known, carried = np.array(top, np.int64).reshape(-1, 2).T
+    # How many words have each count tells from which count on they are few enough to be carried.
+    small = {r["count"]: r.kinds for r in counts.groupBy("count").agg(F.count("*").alias("kinds")).collect()}
+    sizes = np.array(sorted(small, reverse=True), np.int64)
+    few = sizes[np.cumsum([small[x] for x in sizes.tolist()]) <= CARRIED]
+    top = counts.where(F.col("count") >= int(few[-1])).collect() if len(few) else []
+    top = sorted(((r["count"], r.word) for r in top), key=lambda x: (-x[0], x[1]))
+    carried, known = np.array(top, np.int64).reshape(-1, 2).T
     order = np.argsort(known)
-    small = {r["count"]: r.kinds for r in counts.where(F.col("count") <= RELIABLE + 1).groupBy("count").agg(F.count("*").alias("kinds")).collect()}
     if number:
         small[number] = small.get(number, 0) + 1
     factors = discounts(small)
@@ -215,7 +222,7 @@ def learn(documents: DataFrame, text_column: str = "text") -> KatzModel:
     """Count all words and all pairs of neighbouring words of all texts; a null text counts as empty."""
     texts = documents.select(documents[text_column].cast("string").alias("text"))
     counts, tokens, kinds, unigrams = _count_words(texts)
-    parts = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = max(int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions")), tokens // PART_TOKENS)
 
     def count_pairs(carried: bool):
         def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -288,8 +295,18 @@ def score_documents(
     kind = picked.dtypes[0][1]
     empty = lambda fields: to_arrow_schema(picked.sparkSession.createDataFrame([], fields).schema)
     sent_fields = f"part long, row long, id {kind}, tokens long, data binary"
-    fields = f"row long, word long, id {kind}, tokens long, known long, base double, score double"
-    sent_schema, schema = empty(sent_fields), empty(fields)
+    values = f"row long, id {kind}, tokens long, known long, base double, score double"
+    fields = f"part long, {values}, data binary"
+    sent_schema, schema, summed_schema = empty(sent_fields), empty(fields), empty(values)
+
+    def sums_of_rows(rows: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
+        """One row of sums for each run of equal rows."""
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        return [rows[starts], *(sums(x, np.append(starts, len(rows))) for x in (known, base, score))]
+
+    def table(number: int, columns: dict[str, object], schema: pa.Schema) -> pa.Table:
+        """Rows with the given columns, and nulls in the others."""
+        return pa.table([pa.array(columns[x.name], x.type) if x.name in columns else pa.nulls(number, x.type) for x in schema], schema=schema)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
@@ -306,11 +323,13 @@ def score_documents(
             yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(np.full(len(part), row)), *none, pa.array(data, pa.binary())], schema=sent_schema)
             row += batch.num_rows
 
-    def look_up(sent: pa.Table, table: pa.Table) -> pa.Table:
+    def look_up(sent: pa.Table, pairs: pa.Table) -> pa.Table:
         texts, asked = sent.filter(sent["data"].is_null()), sent.filter(sent["data"].is_valid())
-        zeros = pa.array(np.zeros(len(texts)))
-        found = [pa.table([texts["row"], texts["row"], texts["id"], texts["tokens"], zeros.cast(pa.int64()), zeros, zeros], schema=schema)]
-        held = unpack(table["data"][0].as_py(), 4) if len(table) else np.zeros((4, 0), np.int64)
+        own = {x: texts[x].combine_chunks() for x in ("row", "id", "tokens")}
+        zeros = np.zeros(len(texts), np.int64)
+        found = [table(len(texts), own | {"part": texts["row"].to_numpy() % parts, "known": zeros, "base": zeros, "score": zeros}, schema)]
+        others = []
+        held = unpack(pairs["data"][0].as_py(), 4) if len(pairs) else np.zeros((4, 0), np.int64)
         before, word, times, own = unigrams.fill(held)
         contexts, values = _contexts(before, times, own, factors, unigrams)
         shared = (contexts >= 0) & (contexts < SPREAD)
@@ -339,31 +358,38 @@ def score_documents(
             here = word >= 0
             at = np.where(here, word, END)
             score += np.where(here, carried_score[at], 0.0)
-            starts = np.flatnonzero(np.diff(rows, prepend=-1))
-            edges = np.append(starts, len(rows))
-            known = sums((here & (unigrams.carried[at] > 0)).astype(np.int64), edges)
-            summed = [rows[starts] + first, known, sums(np.where(here, carried_base[at], 0.0), edges), sums(score, edges)]
-            none = [pa.nulls(len(starts), x) for x in schema.types[2:4]]
-            found.append(pa.table([pa.array(summed[0]), pa.array(summed[0]), *none, *map(pa.array, summed[1:])], schema=schema))
-            # The counts of other words are still to be joined.
-            others = [rows[~here] + first, word[~here]]
-            found.append(pa.table([*map(pa.array, others), *(pa.nulls(len(others[0]), x) for x in schema.types[2:])], schema=schema))
+            base = np.where(here, carried_base[at], 0.0)
+            summed = sums_of_rows(rows + first, (here & (unigrams.carried[at] > 0)).astype(np.int64), base, score)
+            columns = dict(zip(("row", "known", "base", "score"), summed)) | {"part": summed[0] % parts}
+            found.append(table(len(summed[0]), columns, schema))
+            others.append(np.stack([rows[~here] + first, word[~here]]))
+        # The counts of other words are elsewhere.  Rows are sent as steps from one to the next, which are small.
+        rows, word = np.concatenate(others, axis=1) if others else np.zeros((2, 0), np.int64)
+        order = np.lexsort((rows, word % parts))
+        rows, word = rows[order], word[order]
+        starts = np.flatnonzero(np.diff(word % parts, prepend=-1))
+        ends = [*starts[1:], len(rows)]
+        data = [pack(np.diff(rows[a:b], prepend=0), word[a:b]) for a, b in zip(starts, ends)]
+        return pa.concat_tables([*found, table(len(starts), {"part": word[starts] % parts, "data": data}, schema)])
+
+    def look_up_alone(sent: pa.Table, counts: pa.Table) -> pa.Table:
+        """Add what words that are not carried have by themselves; other rows pass through."""
+        packed = sent.filter(sent["data"].is_valid())
+        found = [sent.filter(sent["data"].is_null()).select(summed_schema.names).cast(summed_schema)]
+        words, times = counts["word"].to_numpy(), counts["count"].to_numpy()
+        order = np.argsort(words)
+        words, times = np.append(words[order], 0), np.append(times[order], 0)
+        for data in packed["data"].to_pylist():
+            steps, word = unpack(data, 2)
+            place = np.searchsorted(words[:-1], word)
+            count = np.where(words[place] == word, times[place], 0)
+            summed = sums_of_rows(np.cumsum(steps), (count > 0).astype(np.int64), np.log10(count + 1), np.log10(unigrams.probability(count)))
+            found.append(table(len(summed[0]), dict(zip(("row", "known", "base", "score"), summed)), summed_schema))
         return pa.concat_tables(found)
 
     asked = picked.mapInArrow(send, sent_fields).groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(look_up, fields)
-    # Words not carried have at most the least carried count.
-    count = F.coalesce("count", F.lit(0))
-    small = [float(x) for x in np.log10(unigrams.probability(np.arange(RELIABLE + 1)))]
-    scale = float(np.log10(unigrams.total))
-    alone = F.when(count <= RELIABLE, F.element_at(F.lit(small), (count + 1).cast("int"))).otherwise(F.log10(count) - scale)
-    joined = asked.join(model.counts, "word", "left").select(
-        "row",
-        "id",
-        "tokens",
-        F.coalesce("known", (count > 0).cast("long")).alias("known"),
-        F.coalesce("base", F.log10(count + 1)).alias("base"),
-        F.coalesce("score", alone).alias("score"),
-    )
+    alone = model.counts.withColumn("part", F.pmod("word", F.lit(parts)))
+    joined = asked.groupBy("part").cogroup(alone.groupBy("part")).applyInArrow(look_up_alone, values)
     summed = joined.groupBy("row").agg(F.max("id").alias(id_column), *[F.sum(x).alias(x) for x in ("tokens", "known", "base", "score")])
     spread_ = float(np.log10(model.tokens + model.kinds + 1))
     return summed.select(
