@@ -18,13 +18,15 @@ enough to make one part much larger than the others.
 
 from __future__ import annotations
 
+import gc
+import time
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -278,6 +280,18 @@ def learn(documents: DataFrame, text_column: str = "text") -> KatzModel:
     return KatzModel(counts, tokens, kinds, unigrams, pairs, parts, factors, spread)
 
 
+def _forget_finished_plans(spark: SparkSession) -> None:
+    """Let Spark delete shuffle files that only finished plans use.
+
+    It does so when the plans' objects are collected as garbage.  An idle driver
+    would do that only after all texts are scored, with both sets of files on disk.
+    """
+    gc.collect()
+    # Python's side tells the JVM of its dropped objects from a thread of its own.
+    time.sleep(2)
+    spark.sparkContext._jvm.System.gc()
+
+
 def score_documents(
     documents: DataFrame, model: KatzModel, id_column: str = "doc_id", text_column: str = "text"
 ) -> DataFrame:
@@ -290,24 +304,38 @@ def score_documents(
     repeated rows are kept; other input columns are ignored, whatever their names.
     """
     picked = documents.select(documents[id_column].alias("id"), documents[text_column].cast("string").alias("text"))
+    _forget_finished_plans(documents.sparkSession)
     unigrams, parts, factors, spread = model.unigrams, model.parts, model.factors, model.spread
     unheard = unigrams.unheard / unigrams.total
     kind = picked.dtypes[0][1]
     empty = lambda fields: to_arrow_schema(picked.sparkSession.createDataFrame([], fields).schema)
     sent_fields = f"part long, row long, id {kind}, tokens long, data binary"
-    values = f"row long, id {kind}, tokens long, known long, base double, score double"
-    fields = f"part long, {values}, data binary"
+    fields = f"part long, row long, id {kind}, tokens long, words binary, sums binary"
+    values = f"id {kind}, tokens long, known long, base double, score double"
     sent_schema, schema, summed_schema = empty(sent_fields), empty(fields), empty(values)
 
-    def sums_of_rows(rows: np.ndarray, known: np.ndarray, base: np.ndarray, score: np.ndarray) -> list[np.ndarray]:
-        """One row of sums for each run of equal rows."""
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        return [rows[starts], *(sums(x, np.append(starts, len(rows))) for x in (known, base, score))]
-
     def table(number: int, columns: dict[str, object], schema: pa.Schema) -> pa.Table:
         """Rows with the given columns, and nulls in the others."""
         return pa.table([pa.array(columns[x.name], x.type) if x.name in columns else pa.nulls(number, x.type) for x in schema], schema=schema)
 
+    def row_sums(rows: np.ndarray, *columns: np.ndarray) -> np.ndarray:
+        """The rows of each run of equal rows and the sums of the columns, as a matrix of 8-byte values."""
+        starts = np.flatnonzero(np.diff(rows, prepend=-1))
+        return np.stack([rows[starts].view(float), *(sums(x.astype(float), np.append(starts, len(rows))) for x in columns)])
+
+    def deal_sums(found: list[np.ndarray]) -> pa.Table:
+        """Row sums, added up and packed by the part that each text belongs to."""
+        columns = np.concatenate([np.zeros((4, 0)), *found], axis=1)
+        columns = columns[:, np.argsort(columns[0].view(np.int64), kind="stable")]
+        columns = row_sums(columns[0].view(np.int64), *columns[1:])
+        rows = columns[0].view(np.int64)
+        part = rows % parts
+        order = np.argsort(part, kind="stable")
+        starts = np.flatnonzero(np.diff(part[order], prepend=-1))
+        runs = [order[a:b] for a, b in zip(starts, [*starts[1:], len(order)])]
+        data = [columns[:, run].tobytes() for run in runs]
+        return table(len(starts), {"part": part[order][starts], "sums": data}, schema)
+
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in slices(batches, most=2 << 20):
@@ -326,8 +354,8 @@ def score_documents(
     def look_up(sent: pa.Table, pairs: pa.Table) -> pa.Table:
         texts, asked = sent.filter(sent["data"].is_null()), sent.filter(sent["data"].is_valid())
         own = {x: texts[x].combine_chunks() for x in ("row", "id", "tokens")}
-        zeros = np.zeros(len(texts), np.int64)
-        found = [table(len(texts), own | {"part": texts["row"].to_numpy() % parts, "known": zeros, "base": zeros, "score": zeros}, schema)]
+        found = [table(len(texts), own | {"part": texts["row"].to_numpy() % parts}, schema)]
+        here_sums = []
         others = []
         held = unpack(pairs["data"][0].as_py(), 4) if len(pairs) else np.zeros((4, 0), np.int64)
         before, word, times, own = unigrams.fill(held)
@@ -359,9 +387,7 @@ def score_documents(
             at = np.where(here, word, END)
             score += np.where(here, carried_score[at], 0.0)
             base = np.where(here, carried_base[at], 0.0)
-            summed = sums_of_rows(rows + first, (here & (unigrams.carried[at] > 0)).astype(np.int64), base, score)
-            columns = dict(zip(("row", "known", "base", "score"), summed)) | {"part": summed[0] % parts}
-            found.append(table(len(summed[0]), columns, schema))
+            here_sums.append(row_sums(rows + first, here & (unigrams.carried[at] > 0), base, score))
             others.append(np.stack([rows[~here] + first, word[~here]]))
         # The counts of other words are elsewhere.  Rows are sent as steps from one to the next, which are small.
         rows, word = np.concatenate(others, axis=1) if others else np.zeros((2, 0), np.int64)
@@ -370,27 +396,37 @@ def score_documents(
         starts = np.flatnonzero(np.diff(word % parts, prepend=-1))
         ends = [*starts[1:], len(rows)]
         data = [pack(np.diff(rows[a:b], prepend=0), word[a:b]) for a, b in zip(starts, ends)]
-        return pa.concat_tables([*found, table(len(starts), {"part": word[starts] % parts, "data": data}, schema)])
+        found.append(table(len(starts), {"part": word[starts] % parts, "words": data}, schema))
+        return pa.concat_tables([*found, deal_sums(here_sums)])
 
     def look_up_alone(sent: pa.Table, counts: pa.Table) -> pa.Table:
-        """Add what words that are not carried have by themselves; other rows pass through."""
-        packed = sent.filter(sent["data"].is_valid())
-        found = [sent.filter(sent["data"].is_null()).select(summed_schema.names).cast(summed_schema)]
+        """Add what words that are not carried have by themselves; texts pass through."""
+        found = []
         words, times = counts["word"].to_numpy(), counts["count"].to_numpy()
         order = np.argsort(words)
         words, times = np.append(words[order], 0), np.append(times[order], 0)
-        for data in packed["data"].to_pylist():
+        for data in sent["words"].drop_null().to_pylist():
             steps, word = unpack(data, 2)
             place = np.searchsorted(words[:-1], word)
             count = np.where(words[place] == word, times[place], 0)
-            summed = sums_of_rows(np.cumsum(steps), (count > 0).astype(np.int64), np.log10(count + 1), np.log10(unigrams.probability(count)))
-            found.append(table(len(summed[0]), dict(zip(("row", "known", "base", "score"), summed)), summed_schema))
-        return pa.concat_tables(found)
+            found.append(row_sums(np.cumsum(steps), count > 0, np.log10(count + 1), np.log10(unigrams.probability(count))))
+        # The sums of the texts that belong here are added up before they go on.
+        found += [np.frombuffer(x).reshape(4, -1) for x in sent["sums"].drop_null().to_pylist()]
+        return pa.concat_tables([sent.filter(sent["row"].is_valid()).cast(schema), deal_sums(found)])
+
+    def add_up(rows: pa.Table) -> pa.Table:
+        """One row for each text, with all its sums."""
+        texts = rows.filter(rows["row"].is_valid()).sort_by("row")
+        parts_ = [np.frombuffer(x).reshape(4, -1) for x in rows["sums"].drop_null().to_pylist()]
+        place = np.searchsorted(texts["row"].to_numpy(), np.concatenate([x[0].view(np.int64) for x in parts_]))
+        known, base, score = (np.bincount(place, np.concatenate([x[i] for x in parts_]), len(texts)) for i in (1, 2, 3))
+        own = {x: texts[x].combine_chunks() for x in ("id", "tokens")}
+        return table(len(texts), own | {"known": known.astype(np.int64), "base": base, "score": score}, summed_schema)
 
     asked = picked.mapInArrow(send, sent_fields).groupBy("part").cogroup(model.pairs.groupBy("part")).applyInArrow(look_up, fields)
     alone = model.counts.withColumn("part", F.pmod("word", F.lit(parts)))
-    joined = asked.groupBy("part").cogroup(alone.groupBy("part")).applyInArrow(look_up_alone, values)
-    summed = joined.groupBy("row").agg(F.max("id").alias(id_column), *[F.sum(x).alias(x) for x in ("tokens", "known", "base", "score")])
+    dealt = asked.groupBy("part").cogroup(alone.groupBy("part")).applyInArrow(look_up_alone, fields)
+    summed = dealt.groupBy("part").applyInArrow(add_up, values).withColumnRenamed("id", id_column)
     spread_ = float(np.log10(model.tokens + model.kinds + 1))
     return summed.select(
         id_column,

@@ -11,6 +11,7 @@ PER_DOCUMENT = [
     "document_languages",
     "document_toxicity",
     "document_probabilities",
+    "documents_without_repeated_lines",
 ]
 
 
@@ -30,4 +31,5 @@ def test_other_tables(spark, data_root):
     folder = f"{data_root}/odd"
     assert queries.page_verdicts(spark, folder).count() == spark.read.parquet(f"{folder}/pages.parquet").count()
     assert queries.nearest_vectors(spark, folder).count() > 0
+    assert queries.whitened_vectors(spark, folder).count() > 0
     assert corpus_pipeline.run(spark, folder).count() > 0
