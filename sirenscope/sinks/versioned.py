@@ -1,18 +1,13 @@
-"""Tables whose partitions are replaced by writing new versions.
+"""Numbered versions of a table, each in a ``version=<n>`` folder.
 
-A write puts the given partitions under a new ``version=<n>`` folder; a
-reader takes, for every partition value, the folder of its greatest version.
-Replacing a partition therefore deletes nothing, a repeated write of the
-same rows leaves the table as it was, and untouched partitions are never
-rewritten.  Only committed folders (with ``_SUCCESS``) are read.
+A new version is written beside the old ones, so nothing is deleted and readers
+of an earlier version are not disturbed.  Only committed folders (with
+``_SUCCESS``) count as complete.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import SparkSession
 
 
 def _fs(spark: SparkSession, path: str):
@@ -21,29 +16,6 @@ def _fs(spark: SparkSession, path: str):
     return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
 
-def latest_partitions(spark: SparkSession, root: str, key: str) -> dict[str, str]:
-    """Partition value (as text) -> folder of its latest committed version."""
-    base, fs = _fs(spark, root)
-    if not fs.exists(base):
-        return {}
-    jvm = spark.sparkContext._jvm
-    latest: dict[str, tuple[int, str]] = {}
-    for v in fs.listStatus(base):
-        name = v.getPath().getName()
-        if not name.startswith("version="):
-            continue
-        if not fs.exists(jvm.org.apache.hadoop.fs.Path(v.getPath(), "_SUCCESS")):
-            continue
-        version = int(name.split("=", 1)[1])
-        for part in fs.listStatus(v.getPath()):
-            pname = part.getPath().getName()
-            if pname.startswith(f"{key}="):
-                value = pname.split("=", 1)[1]
-                if value not in latest or latest[value][0] < version:
-                    latest[value] = (version, part.getPath().toString())
-    return {value: path for value, (_, path) in latest.items()}
-
-
 def versions(spark: SparkSession, root: str, complete: bool = False) -> list[int]:
     """Numbers of the ``version=<n>`` folders under ``root``; only committed ones if ``complete``."""
     base, fs = _fs(spark, root)
@@ -52,45 +24,3 @@ def versions(spark: SparkSession, root: str, complete: bool = False) -> list[int
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
     folders = [x.getPath() for x in fs.listStatus(base) if x.getPath().getName().startswith("version=")]
     return [int(x.getName().split("=", 1)[1]) for x in folders if not complete or fs.exists(path(x, "_SUCCESS"))]
-
-
-def next_version(spark: SparkSession, root: str) -> int:
-    return max(versions(spark, root), default=0) + 1
-
-
-def write_partitions(df: DataFrame, root: str, key: str, values: Iterable = ()) -> int:
-    """Write ``df``'s partitions of ``key`` as a new version; return it.
-
-    ``values`` names the partitions that are replaced even if ``df`` has no row
-    for them: such a partition is empty from then on.
-    """
-    spark = df.sparkSession
-    version = next_version(spark, root)
-    folder = f"{root.rstrip('/')}/version={version}"
-    # The folders come first, so that the write's commit covers them too.
-    for value in values:
-        path, fs = _fs(spark, f"{folder}/{key}={value}")
-        fs.mkdirs(path)
-    df.write.mode("append").partitionBy(key).parquet(folder)
-    return version
-
-
-def read_latest(spark: SparkSession, root: str, key: str, schema: StructType, values=None) -> DataFrame:
-    """The table as its latest partitions; ``values`` limits which ones.
-
-    ``schema`` lists the data columns (without ``key``); the key is added
-    back from the folder name, as text.
-    """
-    from pyspark.sql import functions as F
-
-    parts = latest_partitions(spark, root, key)
-    if values is not None:
-        wanted = {str(v) for v in values}
-        parts = {k: p for k, p in parts.items() if k in wanted}
-    if not parts:
-        return spark.createDataFrame([], schema).withColumn(key, F.lit(None).cast("string"))
-    frames = [spark.read.schema(schema).parquet(p).withColumn(key, F.lit(k)) for k, p in sorted(parts.items())]
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f)
-    return out
