@@ -59,12 +59,12 @@ def parse_wkt_polygon(wkt: Column) -> Column:
     A POLYGON body is wrapped in one more pair of brackets so both kinds share
     one path: strip the three outer brackets, split parts on ``)), ((``, rings
     on ``), (`` and vertices on commas.  Malformed text fails the job through
-    the strict numeric cast or ``raise_error``.
+    the strict numeric cast or ``raise_error``; NULL stays NULL.
     """
     keyword = F.upper(F.regexp_extract(wkt, _KEYWORD, 1))
     body = F.trim(F.regexp_replace(wkt, _KEYWORD, ""))
     body = F.when(keyword == "POLYGON", F.concat(F.lit("("), body, F.lit(")"))).when(
-        keyword == "MULTIPOLYGON", body
+        (keyword == "MULTIPOLYGON") | wkt.isNull(), body
     ).otherwise(F.raise_error(F.concat(F.lit("not a polygon WKT: "), F.substring(wkt, 1, 60))))
     inner = F.regexp_replace(body, r"^\(\s*\(\s*\(\s*|\s*\)\s*\)\s*\)$", "")
     parts = F.split(inner, r"\)\s*\)\s*,\s*\(\s*\(")

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from sirenscope.operators import dedup
 from sirenscope.plans import calls as calls_plans
-from sirenscope.plans import clean, enrich, histories, quality, refresh, reports, summaries, weather
+from sirenscope.plans import clean, enrich, histories, locations, quality, refresh, reports, summaries, surges, weather
 from sirenscope.plans import tracts as tracts_plans
 from sirenscope.session import cut_lineage, ensure_utc, run_folder
 from sirenscope.sinks import landing
@@ -303,6 +303,25 @@ def call_weather_as_of(spark: SparkSession, data_dir: str, station: str = enrich
     return histories.call_weather_as_of(_deduplicated_calls(spark, data_dir), reports_, station)
 
 
+def call_location_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated calls, those without a usable location placed where their address usually is."""
+    ensure_utc(spark)
+    return locations.call_location_repair(_deduplicated_calls(spark, data_dir))
+
+
+def grid_call_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Calls per 1,000 residents of each grid cell and census year."""
+    ensure_utc(spark)
+    census = clean.clean_census(dedup.latest_census_snapshot(read_table(spark, data_dir, "census_rows")))
+    return locations.grid_call_rates(_deduplicated_calls(spark, data_dir), _latest_tracts(spark, data_dir), census)
+
+
+def weekly_hotspot_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each week, the neighbouring tracts where calls have lately surged most."""
+    ensure_utc(spark)
+    return surges.weekly_hotspot_scan(_assigned_deduplicated_calls(spark, data_dir), _latest_tracts(spark, data_dir))
+
+
 # ---------------------------------------------------------------- refresh-built reports
 
 
@@ -579,6 +598,48 @@ def full_refresh(
     )
 
 
+def raw_source_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    output_root: str | None = None,
+    run_ts=None,
+    station: str | None = enrich.DEFAULT_STATION,
+) -> DataFrame:
+    """Land the sources as they were fetched, then rebuild the ten derived tables from them.
+
+    Calls come from ``fire_calls`` and the saved feed pages, demographics from
+    the census answers, tracts from the archives of the latest edition, weather
+    from ``weather_obs``.  All sources are landed before any derived table is
+    written, so one that fails leaves the old tables in place.  Returns the
+    written ``spatial_hotspots``; the report of the checks lies beside the tables.
+    """
+    ensure_utc(spark)
+    root = output_root or run_folder(spark, "raw_source_refresh")
+    archived = spark.read.parquet(f"{data_dir}/tract_archives.parquet")
+    latest = archived.where(F.col("year") == archived.agg(F.max("year")).first()[0])
+    sources = {
+        "call_pages": pages.paged_call_rows(read_table(spark, data_dir, "call_pages")).withColumn("landed_path", F.lit("call_pages")),
+        "census_responses": census_response_scan(spark, data_dir).withColumn("landed_path", F.lit("census_responses")),
+        "tract_archives": archives.read_archives(latest, archives.TRACT_ATTRIBUTES).withColumnRenamed("archive_path", "landed_path"),
+    }
+    landed = run_folder(spark, "landed_sources")
+    for name, rows in sources.items():
+        rows.write.parquet(f"{landed}/{name}")
+    fetched = {name: spark.read.parquet(f"{landed}/{name}") for name in sources}
+    refresh.full_refresh(
+        spark,
+        read_table(spark, data_dir, "fire_calls").unionByName(fetched["call_pages"]),
+        _weather_reports(spark, data_dir),
+        fetched["census_responses"],
+        fetched["tract_archives"],
+        root,
+        run_ts,
+        station,
+        on_failure="report",
+    )
+    return refresh.current_table(spark, root, "spatial_hotspots")
+
+
 def layer_table_publish(spark: SparkSession, data_dir: str, output_root: str | None = None) -> DataFrame:
     """Rebuild the ten derived tables and publish them by name in their layers' schemas."""
     root = output_root or run_folder(spark, "layer_table_publish")

@@ -20,6 +20,7 @@ JOBS = [
     "tract_neighbors", "weather_coverage_gaps", "quality_report", "column_null_profile",
     "key_uniqueness_check", "paged_call_ingest", "census_response_scan", "ordered_call_page",
     "call_quarantine", "call_location_clusters", "daily_volume_forecast",
+    "call_location_repair", "grid_call_rates", "weekly_hotspot_scan", "raw_source_refresh",
 ]
 
 

@@ -9,7 +9,7 @@ import pytest
 
 from sirenscope import jobs
 from sirenscope.operators import dedup
-from sirenscope.plans import calls, clean, quality, reports, tracts, weather
+from sirenscope.plans import calls, clean, locations, quality, reports, tracts, weather
 from sirenscope.sinks import landing
 from sirenscope.sources import census_api, pages
 
@@ -41,6 +41,7 @@ CASES = [
     ("grid_hotspot_gi_star", jobs.grid_hotspot_gi_star, reports.GRID_HOTSPOT_GI_STAR_SQL),
     ("column_null_profile", jobs.column_null_profile, quality.COLUMN_NULL_PROFILE_SQL),
     ("dated_call_landing", jobs.dated_call_landing, landing.DATED_CALL_LANDING_SQL),
+    ("call_location_repair", jobs.call_location_repair, locations.CALL_LOCATION_REPAIR_SQL),
     ("quality_report", jobs.quality_report, quality.QUALITY_REPORT_SQL),
 ]
 
