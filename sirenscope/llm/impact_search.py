@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 #: Least absolute impacts of the segments, as shares of the greatest in the block.
-SEGMENTS = (0.35, 0.15, 0.0)
+SEGMENTS = (0.35, 0.15, 0.05, 0.0)
 #: Reading stops early when at most this share of a block can still be among the best.
 FEW = 1 / 16
 
@@ -53,7 +53,7 @@ class ImpactIndex:
     def __init__(self, ids: np.ndarray, impacts: np.ndarray):
         self.ids, self.impacts = ids, impacts
         sizes = np.abs(impacts)
-        left, self.segments = np.ones(impacts.shape, bool), []
+        left, self.segments, self.last_read = np.ones(impacts.shape, bool), [], 0
         for share in SEGMENTS:
             taken = left & (sizes >= share * sizes.max(initial=0))
             left &= ~taken
@@ -63,7 +63,8 @@ class ImpactIndex:
     def search(self, ids: np.ndarray, queries: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """For each query the positions and scores of its k best, by score and then by smaller id.
 
-        A vector with the query's own id is left out.
+        A vector with the query's own id is left out.  ``last_read`` tells how
+        many segments the search has read.
         """
         width = min(queries.shape[1], self.impacts.shape[1])
         queries = queries[:, :width]
@@ -84,6 +85,7 @@ class ImpactIndex:
             possible = scores + doubt >= at_least[:, None]
             if number == len(self.segments) or possible.mean() <= FEW:
                 break
+        self.last_read = number
         for i, members in enumerate(map(np.flatnonzero, possible)):
             members = members[np.isfinite(scores[i, members])]
             exact = self.impacts[members, :width] @ queries[i]
@@ -131,11 +133,14 @@ def top_k(
     )
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        indexed, index = None, None
         for batch in batches:
             for row in range(batch.num_rows):
-                ids, impacts, query_ids, query_impacts = (batch.column(i)[row].as_py() for i in range(4))
-                index = ImpactIndex(*_unpack(ids, impacts))
-                query_ids, query_impacts = _unpack(query_ids, query_impacts)
+                block = batch.column(0)[row].as_py()
+                # The query blocks of an indexed block follow one another.
+                if block != indexed:
+                    indexed, index = block, ImpactIndex(*_unpack(*(batch.column(i)[row].as_py() for i in (1, 2))))
+                query_ids, query_impacts = _unpack(*(batch.column(i)[row].as_py() for i in (3, 4)))
                 found = [
                     (np.full(len(members), query_ids[i]), index.ids[members], scores)
                     for i, members, scores in index.search(query_ids, query_impacts, k)
@@ -143,7 +148,7 @@ def top_k(
                 columns = map(np.concatenate, zip(*found))
                 yield pa.RecordBatch.from_arrays([pa.array(x.astype(np.int64)) for x in columns], ["query_id", "id", "score"])
 
-    pairs = packed(rows, blocks).join(queries, "block").drop("block")
+    pairs = packed(rows, blocks).join(queries, "block").select("block", "ids", "impacts", "query_ids", "query_impacts")
     found = pairs.mapInArrow(search, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     return found.withColumn("rank", rank).where(F.col("rank") <= k).select(

@@ -25,6 +25,14 @@ def test_whole_table_against_every_pair(spark, small_dir):
     assert found == _expected(vectors, lambda i: i % 20 == 0, 20)
 
 
+def test_search_of_embeddings_stops_before_the_last_segment(spark, data_root):
+    rows = spark.read.parquet(f"{data_root}/sf0.1/embeddings.parquet").where("vec_id < 4096").orderBy("vec_id").collect()
+    ids, impacts = np.array([r.vec_id for r in rows]), np.floor(64 * np.array([r.embedding for r in rows], np.float64))
+    index = ImpactIndex(ids, impacts)
+    assert len(list(index.search(ids[::20], impacts[::20], 20))) == len(ids[::20])
+    assert index.last_read < len(index.segments)
+
+
 @pytest.mark.parametrize("shape", ["clustered", "sparse", "equal"])
 def test_early_stops_lose_nothing(shape):
     random = np.random.default_rng(3)
