@@ -219,10 +219,15 @@ def _index(percent: int):
 
 
 def _links(percent: int):
-    """Step 4: compare the texts of one or two blocks of a cluster; one link per text joined to another."""
+    """Step 4: compare the texts of one or two blocks of a cluster.
+
+    Returns for each linked text how many others it is linked with and, in
+    ``dst``, a text of its group (itself, if no other stands for the group).
+    """
 
     def links(rows: pa.Table) -> pa.Table:
         nodes, once = np.unique(rows["node"].to_numpy(), return_index=True)
+        ids, copies, own = (rows[name].to_numpy()[once] for name in ("id", "copies", "own"))
         sets = [np.frombuffer(x, np.uint64) for x in rows["set"].take(once).to_pylist()]
         sizes = np.array([len(x) for x in sets])
         owners, hashes = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets)
@@ -246,8 +251,13 @@ def _links(percent: int):
             label = new
             new = np.where(linked, label, len(sets)).min(axis=1)
             new = np.minimum(new, label)
-        joined = label != np.arange(len(sets))
-        return pa.table({"src": nodes[joined], "dst": nodes[label[joined]]})
+        # Pairs within a block are counted where it meets itself.
+        counted = linked & ((own[:, None] != own) | (rows["one"][0] == rows["two"][0]))
+        counted[np.diag_indices(len(sets))] = False
+        partners = counted @ copies
+        kept = (partners > 0) | (label != np.arange(len(sets)))
+        content = [ids[kept], nodes[kept], ids[label[kept]], nodes[label[kept]], partners[kept]]
+        return pa.table(content, ["src_id", "src_node", "dst_id", "dst_node", "partners"])
 
     return links
 
@@ -261,8 +271,9 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """Group texts whose shingle sets have a Jaccard similarity of ``percent`` or more, directly or through others.
 
-    Returns the id column (long), ``n_shingles`` and ``component_id``, the
-    smallest id of the text's group.  A text that is null or has no word has no
+    Returns the id column (long), ``n_shingles``, ``component_id``, the smallest
+    id of the text's group, and ``n_links``, the number of other rows whose text
+    is that similar to this one itself.  A text that is null or has no word has no
     shingle and is alone, except for rows of its own id.  Rows with a null id are
     left out; repeated rows are kept.  Other input columns are ignored, whatever
     their names.
@@ -282,33 +293,45 @@ def near_duplicate_groups(
     members = cut_lineage(roots.union(roots.select("component", "component").distinct()).toDF("node", "cluster"))
 
     blocks = members.groupBy("cluster").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
-    speakers = texts.groupBy("node").agg(F.min("id").alias("id"))
+    speakers = cut_lineage(texts.where("size > 0").groupBy("node").agg(F.min("id").alias("id"), F.count("*").alias("copies")))
     compared = members.join(speakers, "node").join(blocks, "cluster")
+    columns = ["node", "cluster", "blocks", "id", "copies"]
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, text=3):
-            hashes, edges = shingles(batch.column(3), words)
+        for batch in slices(batches, text=5):
+            hashes, edges = shingles(batch.column(5), words)
             sets = pa.array([hashes[a:b].tobytes() for a, b in zip(edges, edges[1:])], pa.binary())
-            found = pa.RecordBatch.from_arrays([*batch.columns[:3], sets], ["node", "cluster", "blocks", "set"])
+            found = pa.RecordBatch.from_arrays([*batch.columns[:5], sets], [*columns, "set"])
             # Another text under the same id is not the one that was asked for.
             yield found.filter(pa.array(_nodes(hashes, edges) == found["node"].to_numpy()))
 
     sets = (
         compared.join(picked.where(F.length("text") > 0), "id")
-        .select("node", "cluster", "blocks", "text")
-        .mapInArrow(hashed, "node long, cluster long, blocks long, set binary")
+        .select(*columns, "text")
+        .mapInArrow(hashed, "node long, cluster long, blocks long, id long, copies long, set binary")
     )
     own, other = F.pmod(F.xxhash64("node"), F.col("blocks")), F.col("other")
     # A block meets itself and every other block of its cluster.
     pairs = sets.withColumn("own", own).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-    pairs = pairs.select("cluster", F.least("own", other).alias("one"), F.greatest("own", other).alias("two"), "node", "set")
-    links = pairs.groupBy("cluster", "one", "two").applyInArrow(_links(percent), "src long, dst long")
+    pairs = pairs.select("cluster", F.least("own", other).alias("one"), F.greatest("own", other).alias("two"), "own", "node", "id", "copies", "set")
+    links = cut_lineage(
+        pairs.groupBy("cluster", "one", "two").applyInArrow(
+            _links(percent), "src_id long, src_node long, dst_id long, dst_node long, partners long"
+        )
+    )
 
-    groups = texts.join(component_roots(links).withColumnRenamed("id", "node"), "node", "left")
-    groups = groups.withColumn("root", F.coalesce("component", "node"))
+    # Texts are ordered by their smallest id, so the least one of a group holds the group's smallest id.
+    joined = links.select(*[F.struct(F.col(f"{end}_id").alias("id"), F.col(f"{end}_node").alias("node")).alias(end) for end in ("src", "dst")])
+    groups = component_roots(joined).select(F.col("id.node").alias("node"), F.col("component.id").alias("least"))
+    partners = links.groupBy(F.col("src_node").alias("node")).agg(F.sum("partners").alias("partners"))
+    labels = speakers.join(groups, "node", "left").join(partners, "node", "left")
+    labels = cut_lineage(
+        labels.select("node", F.coalesce("least", "id").alias("least"), (F.coalesce("partners", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    )
     # Texts without a word share a node but no link.
-    alone = F.col("size") == 0
-    least = groups.where(~alone).groupBy("root").agg(F.min("id").alias("least"))
-    return groups.join(least, "root", "left").select(
-        F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.when(alone, F.col("id")).otherwise(F.col("least")).alias("component_id")
+    return texts.join(labels, "node", "left").select(
+        F.col("id").alias(id_column),
+        F.col("size").alias("n_shingles"),
+        F.coalesce("least", "id").alias("component_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"),
     )

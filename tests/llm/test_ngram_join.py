@@ -7,7 +7,7 @@ import pytest
 from sirenscope.llm import ngram_join, queries
 
 
-def _expected(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
+def _expected(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int, int]]:
     sets = {}
     for key, text in rows:
         words = (text or "").encode().lower().split()
@@ -16,7 +16,7 @@ def _expected(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
     for key, own in sets.items():
         for shingle in own:
             holders.setdefault(shingle, []).append(key)
-    label = {key: key for key in sets}
+    label, links = {key: key for key in sets}, dict.fromkeys(sets, 0)
 
     def root(key):
         while label[key] != key:
@@ -28,7 +28,9 @@ def _expected(rows: list[tuple[int, str | None]]) -> dict[int, tuple[int, int]]:
             if 100 * len(own & sets[other]) >= 75 * len(own | sets[other]):
                 a, b = sorted((root(key), root(other)))
                 label[b] = a
-    return {key: (len(own), root(key)) for key, own in sets.items()}
+                links[key] += 1
+                links[other] += 1
+    return {key: (len(own), root(key), links[key]) for key, own in sets.items()}
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01"])
@@ -62,7 +64,7 @@ def test_odd_rows(spark):
     long = " ".join(str(i) for i in range(60_000))
     rows = [(9, None), (8, ""), (7, " \n"), (6, "One two"), (5, "one  TWO"), (4, "two one"), (12, long), (11, long + " x"), (None, "one two")]
     frame = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, n_shingles int")
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicate_groups(frame).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id, r.n_links) for r in ngram_join.near_duplicate_groups(frame).collect()}
     assert found == _expected([r for r in rows if r[0] is not None])
     assert ngram_join.near_duplicate_groups(frame.limit(0)).collect() == []
     assert len(ngram_join.near_duplicate_groups(frame.union(frame)).collect()) == 16
