@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql.types import (
     BooleanType,
     DataType,
+    DateType,
     DoubleType,
     LongType,
     StringType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 _TYPES: dict[str, DataType] = {
+    "date": DateType(),
     "string": StringType(),
     "long": LongType(),
     "bigint": LongType(),

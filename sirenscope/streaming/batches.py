@@ -26,10 +26,10 @@ def _committed(spark: SparkSession, root: str, batches: str = "batch_id=*") -> d
     return {x.getParent().getName(): x.toString() for x in attempts}
 
 
-def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
+def write_batch(df: DataFrame, root: str, batch_id: int, *partition_by: str) -> None:
     """Append ``df`` as batch ``batch_id`` of the table at ``root``, once."""
     if not _committed(df.sparkSession, root, f"batch_id={batch_id}"):
-        df.write.mode("errorifexists").parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(f"{root.rstrip('/')}/batch_id={batch_id}/attempt={uuid.uuid4().hex}")
 
 
 def read_batches(spark: SparkSession, root: str, schema: StructType) -> DataFrame:
