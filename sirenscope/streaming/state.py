@@ -1,24 +1,21 @@
 """Current state of each call from the landing stream.
 
-Keyed state (``applyInPandasWithState``) holds, per call number, the row the
-latest-landing rule prefers among all rows seen so far.  Only rows that
-become the new preferred version are emitted; each micro-batch appends them
-to the current-state table, and readers take each number's row from its
-latest batch.  Rows without a call number are not kept.
+A streaming aggregate keeps, per call number, the row the latest-landing rule
+prefers among all rows seen so far: the smallest under an order that has the
+preferred row first.  Each micro-batch appends the state of the calls it holds
+to the current-state table, and readers take each number's row from its latest
+batch.  Rows without a call number are not kept.
+
+The state grows with the number of calls, so it is kept in RocksDB, on disk.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
 from sirenscope.functions.schemas import schema
-
 from sirenscope.streaming.batches import latest_per_key, read_batches, write_batch
 
 STATE_COLUMNS = [
@@ -32,66 +29,60 @@ STATE_COLUMNS = [
     "landed_path",
 ]
 # The state row, with the landing time as epoch microseconds.
-STATE_SCHEMA = schema(
+OUTPUT_SCHEMA = schema(
     "INCIDENT_NUMBER string, DATETIME string, TYPE string, ADDRESS string, LATITUDE string, "
     "LONGITUDE string, ingested_us long, landed_path string"
 )
-OUTPUT_SCHEMA = STATE_SCHEMA
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+HEX, REVERSED_HEX = "0123456789ABCDEF", "FEDCBA9876543210"
 
 
-def _rank_key(row: dict) -> tuple:
-    """Larger is preferred: latest landing, greatest path, then smallest rest."""
+def _reversed(text: Column) -> Column:
+    """Text that sorts the other way round; the end mark puts longer texts before their beginnings."""
+    return F.concat(F.translate(F.hex(F.encode(text, "UTF-8")), HEX, REVERSED_HEX), F.lit("G"))
 
-    def asc_nulls_last(v):
-        return (1, "") if v is None else (0, v)
 
-    rest = tuple(asc_nulls_last(row[c]) for c in ("DATETIME", "TYPE", "ADDRESS", "LATITUDE", "LONGITUDE"))
-    inverted = tuple((-a, [-ord(ch) for ch in b] + [1]) for a, b in rest)
-    return (row["ingested_us"], row["landed_path"] or "", inverted)
+def _restored(text: Column) -> Column:
+    return F.decode(F.unhex(F.translate(text, REVERSED_HEX + "G", HEX)), "UTF-8")
 
 
-def _prefer(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    best = None
-    if state.exists:
-        best = dict(zip(STATE_SCHEMA.fieldNames(), state.get))
-    changed = False
-    for pdf in batches:
-        for row in pdf.to_dict("records"):
-            row = {k: (None if isinstance(v, float) and pd.isna(v) else v) for k, v in row.items()}
-            if best is None or _rank_key(row) > _rank_key(best):
-                best, changed = row, True
-    if changed:
-        state.update(tuple(best[c] for c in STATE_SCHEMA.fieldNames()))
-        yield pd.DataFrame([best], columns=STATE_SCHEMA.fieldNames())
+def _preferred_first() -> Column:
+    """Order of a call's rows: latest landing, greatest path, then smallest rest, NULLs last."""
+    fields = [(-F.unix_micros("_INGESTED_AT_UTC")).alias("landed")]
+    for name, value in [("landed_path", _reversed(F.col("landed_path"))), *((x, F.col(x)) for x in STATE_COLUMNS[1:6])]:
+        fields += [F.col(name).isNull().alias(f"no_{name}"), value.alias(name)]
+    return F.struct(*fields)
 
 
 def track_call_state(spark: SparkSession, landing_dir: str, source_schema: StructType, table_dir: str, checkpoint_dir: str) -> None:
     """Process all landing files not seen before, updating call state."""
     stream = spark.readStream.schema(source_schema).option("recursiveFileLookup", "true").parquet(landing_dir)
-    rows = stream.filter(F.col("INCIDENT_NUMBER").isNotNull()).select(
+    numbered = stream.filter(F.col("INCIDENT_NUMBER").isNotNull())
+    best = numbered.groupBy("INCIDENT_NUMBER").agg(F.min(_preferred_first()).alias("best"))
+    updates = best.select(
         "INCIDENT_NUMBER",
-        "DATETIME",
-        "TYPE",
-        "ADDRESS",
-        "LATITUDE",
-        "LONGITUDE",
-        F.unix_micros("_INGESTED_AT_UTC").alias("ingested_us"),
-        "landed_path",
-    )
-    updates = rows.groupBy("INCIDENT_NUMBER").applyInPandasWithState(
-        _prefer, OUTPUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout
+        *[F.col(f"best.{x}") for x in STATE_COLUMNS[1:6]],
+        (-F.col("best.landed")).alias("ingested_us"),
+        _restored(F.col("best.landed_path")).alias("landed_path"),
     )
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         write_batch(batch, table_dir, batch_id)
 
-    query = (
-        updates.writeStream.foreachBatch(sink)
-        .outputMode("update")
-        .option("checkpointLocation", checkpoint_dir)
-        .trigger(availableNow=True)
-        .start()
-    )
+    # A query takes the session's settings when it starts.
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = (
+            updates.writeStream.foreachBatch(sink)
+            .outputMode("update")
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set(STATE_STORE, before)
     query.awaitTermination()
 
 
