@@ -3,8 +3,8 @@
 Applying landings appends the latest row of each call they hold, whatever the
 size of the table, so the cost follows the landings.  Readers take, for each
 call number, the row that the latest-landing rule prefers among the table's
-base and the changes since; base rows whose call has no change are passed on
-as they are.  Once the changes have grown to a share of the base, both are
+base and the changes since; rows that are the only one of their call are passed
+on as they are.  Once the changes have grown to a share of the base, both are
 merged into a new base.  The rule picks the same row whatever the order of
 arrival, so landings applied twice or late change nothing.
 
@@ -20,12 +20,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from sirenscope.operators.broadcast import maybe_broadcast
+from sirenscope.operators.broadcast import DEFAULT_BROADCAST_LIMIT_BYTES, measured_bytes
 from sirenscope.operators.dedup import keep_first, latest_landing_first
 from sirenscope.sinks.manifest import publish, read_manifest
 
-#: Changes are merged into the base once they have more than this share of its rows.
-MERGE_SHARE = 0.25
+#: Changes are merged into the base once they have more than this share of its rows.  As each
+#: merge then at least doubles the base, all merges together write little more than the table.
+MERGE_SHARE = 1.0
 KEY = "_call"
 
 
@@ -50,25 +51,36 @@ def write_folder(rows: DataFrame, root: str, name: str, *partition_by: str) -> s
 
 
 def latest_rows(rows: DataFrame, *batch: str) -> DataFrame:
-    """The preferred row of each call, or of each call and batch."""
-    columns = [c for c in rows.columns if c not in (KEY, *batch)]
-    return keep_first(rows, [KEY, *batch], latest_landing_first(columns))
+    """The preferred row of each call, or of each call and batch.
+
+    Most calls have one row.  Digests of the keys tell which may have more, and only
+    the rows of these are brought together, as long as there are few enough of them.
+    """
+    keys = [KEY, *batch]
+    order = latest_landing_first([c for c in rows.columns if c not in keys])
+    digest = F.xxhash64(*keys).alias("_digest")
+    repeated = rows.groupBy(digest).agg(F.count("*").alias("n")).where("n > 1").select("_digest")
+    if measured_bytes(repeated, 16) > DEFAULT_BROADCAST_LIMIT_BYTES:
+        return keep_first(rows, keys, order)
+    marked = rows.select("*", digest)
+    contested = marked.join(F.broadcast(repeated), "_digest", "left_semi").drop("_digest")
+    single = marked.join(F.broadcast(repeated), "_digest", "left_anti").drop("_digest")
+    return keep_first(contested, keys, order).unionByName(single)
 
 
 def resolve(spark: SparkSession, root: str, content: dict, schema: StructType) -> DataFrame:
     """The current row of each call, with its ``KEY``, from the folders that a manifest names."""
     keyed = StructType([*schema.fields, StructField(KEY, StringType())])
-    changes = read_folders(spark, root, content.get("changes", []), keyed)
-    base = read_folders(spark, root, content.get("base", []), keyed)
-    changed = maybe_broadcast(changes.select(KEY).distinct(), F.octet_length(KEY) + 32)
-    contested = changes.unionByName(base.join(changed, KEY, "left_semi"))
-    return latest_rows(contested).unionByName(base.join(changed, KEY, "left_anti"))
+    return latest_rows(read_folders(spark, root, [*content.get("base", []), *content.get("changes", [])], keyed))
 
 
 def append_changes(spark: SparkSession, root: str, content: dict, rows: DataFrame) -> dict:
     """Write keyed rows as changes, merge if due, and return the content of the manifest that names the result."""
     schema = rows.drop(KEY).schema
-    content = content | {"changes": [*content.get("changes", []), write_folder(rows, root, "changes")]}
+    written = write_folder(rows, root, "changes")
+    if not content.get("base"):
+        return content | {"base": [written], "changes": []}
+    content = content | {"changes": [*content.get("changes", []), written]}
     sizes = [read_folders(spark, root, content.get(x, []), schema).count() for x in ("changes", "base")]
     if sizes[0] > MERGE_SHARE * sizes[1]:
         content |= {"base": [write_folder(resolve(spark, root, content, schema), root, "base")], "changes": []}
