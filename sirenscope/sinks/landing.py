@@ -27,9 +27,14 @@ def load_date_columns(ts: Column) -> dict[str, Column]:
 
 
 def append_by_load_date(df: DataFrame, path: str, load_time: Column) -> None:
-    """Append ``df`` under its load-date folders."""
+    """Append ``df`` under its load-date folders.
+
+    Rows are brought together by load date first, so that a date gets one file, or
+    a few large ones, and not one from every task.
+    """
     (
         df.withColumns(load_date_columns(load_time))
+        .hint("rebalance", *LOAD_DATE_COLUMNS)
         .write.mode("append")
         .partitionBy(*LOAD_DATE_COLUMNS)
         .parquet(path)
