@@ -8,10 +8,11 @@ and sums are the sums of these effects; the commonest value comes from signed
 counts per value.  As sums are exact decimals, the summaries equal those of a
 full rebuild.
 
-Calls are kept as in ``operators.upsert``: applying a landing reads the current
-versions of the calls in it, not the landings before.  The fact table is kept by
-call year, and only the years that a landing touches are written again.  One
-manifest names all these files, so a landing counts wholly or not at all, and
+The current version of each call and the fact table are both kept by call year, and
+only the years that a landing touches are written again.  Most landed calls are new
+and have one row.  Digests tell which do not, so that only the rows of revised calls
+are brought together, and a landing applied again is known without moving its rows.
+One manifest names all these files, so a landing counts wholly or not at all, and
 applying it again changes nothing.
 """
 
@@ -27,8 +28,8 @@ from pyspark.sql.types import StructType
 from sirenscope.functions.numeric import EXACT, ratio
 from sirenscope.functions.timestamps import parse_iso_timestamp, truncate
 from sirenscope.operators.broadcast import maybe_broadcast
-from sirenscope.operators.dedup import latest_landing_first
-from sirenscope.operators.upsert import KEY, append_changes, call_key, latest_rows, read_folders, resolve, write_folder
+from sirenscope.operators.dedup import keep_first, latest_landing_first
+from sirenscope.operators.upsert import KEY, call_key, read_folders, write_folder
 from sirenscope.plans import clean, enrich, summaries
 from sirenscope.session import cut_lineage
 from sirenscope.sinks.manifest import publish, read_manifest
@@ -54,24 +55,47 @@ class Dimensions:
         return enrich.incident_enriched(cleaned, self.tracts, self.census, self.hourly_weather, self.station, cells=self.cells, keep=keep)
 
 
-def version_changes(versions: DataFrame) -> DataFrame:
-    """Signed rows for every time the current version of a call changes.
+def known_calls(landed: DataFrame, stored: DataFrame, columns: list[str]) -> DataFrame:
+    """Digests of the landed calls that have more than one row, landed or stored.
+
+    ``_copies`` tells that all rows of a call are copies of the stored one, so that
+    landing them changes nothing.
+    """
+    digests = [F.xxhash64(KEY).alias("_digest"), F.xxhash64(*columns).alias("_row")]
+    every = landed.select(*digests, F.lit(0).alias("_stored")).union(stored.select(*digests, F.lit(1)))
+    counted = every.groupBy("_digest").agg(
+        F.count("*").alias("n"), F.sum("_stored").alias("n_stored"), F.min("_row").alias("low"), F.max("_row").alias("high")
+    )
+    return counted.where("n > 1 and n > n_stored").select("_digest", F.expr("n_stored > 0 and low = high").alias("_copies"))
+
 
-    ``versions`` has one row per call and ``_batch`` (the landing's date), and
-    the stored version with a NULL ``_batch``.  Each current version counts +1 on
-    the date it arrives, if it was not stored, and -1 on the date of the next.
+def current_versions(rows: DataFrame) -> DataFrame:
+    """The versions of each call that are or were current.
+
+    ``rows`` have ``_batch`` (the landing's date); it is NULL for the stored version.
+    ``_next`` is the date of the landing that replaced a version, if one did.
     """
-    columns = [c for c in versions.columns if c not in (KEY, "_batch")]
+    columns = [c for c in rows.columns if c not in (KEY, "_batch")]
+    versions = keep_first(rows.repartition(KEY), [KEY, "_batch"], latest_landing_first(columns))
     by_date = Window.partitionBy(KEY).orderBy(F.col("_batch").asc_nulls_first())
     preferred = Window.partitionBy(KEY).orderBy(*latest_landing_first(columns), F.col("_batch").asc_nulls_first())
     ranked = versions.withColumn("_rank", F.row_number().over(preferred))
     best = F.min("_rank").over(by_date.rowsBetween(Window.unboundedPreceding, -1))
-    current = ranked.withColumn("_best", best).where("_best is null or _rank < _best").withColumn("_next", F.lead("_batch").over(by_date))
+    current = ranked.withColumn("_best", best).where("_best is null or _rank < _best").drop("_rank", "_best")
+    return current.withColumn("_next", F.lead("_batch").over(by_date))
+
+
+def version_changes(versions: DataFrame) -> DataFrame:
+    """Signed rows for every time the current version of a call changes.
+
+    Each of the ``current_versions`` counts +1 on the date it arrives, if it was not
+    stored, and -1 on the date of the next.
+    """
     events = F.array(
         F.struct(F.lit(1).alias("_sign"), F.col("_batch").alias("landing_date")),
         F.struct(F.lit(-1).alias("_sign"), F.col("_next").alias("landing_date")),
     )
-    return current.select(*columns, F.inline(F.filter(events, lambda x: x["landing_date"].isNotNull())))
+    return versions.select("*", F.inline(F.filter(events, lambda x: x["landing_date"].isNotNull()))).drop(KEY, "_batch", "_next")
 
 
 def _effects(signed: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
@@ -85,30 +109,58 @@ def _effects(signed: DataFrame, keys: list[str], measures: list[str]) -> DataFra
     return signed.groupBy("landing_date", *keys).agg(*sums)
 
 
+def _write_years(rows: DataFrame, root: str, name: str, old: dict, years: set[str]) -> tuple[str, dict]:
+    """Write the rows of some years; returns their folder, and the folder of each year of the table."""
+    folder = write_folder(rows, root, name, YEAR)
+    filled = {r[0] for r in rows.sparkSession.read.schema(f"{YEAR} string").parquet(f"{root}/{folder}").distinct().collect()}
+    kept = {year: path for year, path in old.items() if year not in years}
+    return folder, kept | {year: f"{folder}/{YEAR}={year}" for year in filled}
+
+
 def apply_landings(spark: SparkSession, root: str, calls: DataFrame, landing_date: Column, dimensions: Dimensions) -> None:
     """Apply landed calls, dated by ``landing_date``; a backlog is applied as if date by date."""
     number, content = read_manifest(spark, root)
-    keyed = calls.withColumns({KEY: call_key(calls.columns), "_batch": landing_date})
-    landed = cut_lineage(latest_rows(keyed, "_batch"))
-    asked = maybe_broadcast(landed.select(KEY).distinct(), F.octet_length(KEY) + 32)
-    stored = resolve(spark, root, content, calls.schema).join(asked, KEY, "left_semi")
-    changes = version_changes(landed.unionByName(stored.withColumn("_batch", F.lit(None).cast("date"))))
-    signed = dimensions.enrich(changes, ("_sign", "landing_date"))
-    signed = cut_lineage(signed.withColumn("incident_date", truncate("day", F.col("incident_timestamp"))))
-
+    columns, folders = calls.columns, content.get("calls", {})
+    key, no_date = call_key(columns), F.lit(None).cast("date")
+    year = F.coalesce(F.year(parse_iso_timestamp(F.col("DATETIME"))).cast("string"), F.lit("unknown"))
+
+    def read_stored(years: set[str]) -> DataFrame:
+        rows = read_folders(spark, root, sorted(folders[x] for x in years), calls.schema)
+        return rows.withColumns({KEY: key, "_batch": no_date})
+
+    landed, stored = calls.withColumns({KEY: key, "_batch": landing_date}), read_stored({*folders})
+    known = cut_lineage(known_calls(landed, stored, columns))
+    revised = maybe_broadcast(known.where("not _copies").select("_digest"), 16)
+    known = maybe_broadcast(known.select("_digest"), 16)
+
+    def having(rows: DataFrame, digests: DataFrame, how: str) -> DataFrame:
+        return rows.withColumn("_digest", F.xxhash64(KEY)).join(digests, "_digest", how).drop("_digest")
+
+    new = having(landed, known, "left_anti")
+    versions = cut_lineage(current_versions(having(landed.unionByName(stored), revised, "left_semi")))
+    changes = version_changes(versions)
+    years = {r[0] for r in new.select(year).union(changes.select(year)).distinct().collect()}
+    if not years:
+        return
+
+    # New calls keep their landing date until their year is written again: they alone count as added below.
+    unchanged = having(read_stored(years & folders.keys()), revised, "left_anti")
+    settled = versions.where("_next is null").where(year.isin(*years)).withColumn("_batch", no_date).drop("_next")
+    current = new.unionByName(unchanged).unionByName(settled).withColumnRenamed("_batch", "landing_date")
+    folder, content["calls"] = _write_years(current.drop(KEY).withColumn(YEAR, year), root, "calls", folders, years)
+
+    written = spark.read.schema(current.drop(KEY).schema).parquet(f"{root}/{folder}")
+    facts = dimensions.enrich(written, ("landing_date",)).withColumn(YEAR, F.col("incident_year"))
+    folder, content["facts"] = _write_years(facts, root, "facts", content.get("facts", {}), years)
+
+    added = spark.read.schema(facts.schema).parquet(f"{root}/{folder}").where("landing_date is not null").withColumn("_sign", F.lit(1))
+    used = ["_sign", "landing_date", "incident_timestamp", "present_weather", *MEASURES, *TRACT_KEYS]
+    signed = added.select(used).unionByName(cut_lineage(dimensions.enrich(changes, ("_sign", "landing_date")).select(used)))
+    signed = signed.withColumn("incident_date", truncate("day", F.col("incident_timestamp")))
     days = write_folder(_effects(signed, DAY_KEYS, MEASURES), root, "days")
     placed = signed.where("tract_geoid is not null")
     tracts = write_folder(_effects(placed, TRACT_KEYS, ["temperature_f", "precipitation_6hr_mm"]), root, "tracts")
     content |= {"days": [*content.get("days", []), days], "tracts": [*content.get("tracts", []), tracts]}
-    content |= append_changes(spark, root, content, landed.drop("_batch"))
-
-    years = [r[0] for r in signed.select("incident_year").distinct().collect()]
-    in_years = F.year(parse_iso_timestamp(F.col("DATETIME"))).isin(years)
-    facts = dimensions.enrich(resolve(spark, root, content, calls.schema).where(in_years))
-    folder = write_folder(facts.withColumn(YEAR, F.col("incident_year")), root, "facts", YEAR)
-    filled = {r[0] for r in spark.read.schema(f"{YEAR} long").parquet(f"{root}/{folder}").distinct().collect()}
-    kept = {year: path for year, path in content.get("facts", {}).items() if int(year) not in years}
-    content["facts"] = kept | {str(year): f"{folder}/{YEAR}={year}" for year in filled}
     publish(spark, root, number + 1, content)
 
 
