@@ -18,7 +18,7 @@ import uuid
 from collections import defaultdict
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,11 +49,12 @@ class _Folder:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*[f"{self.root}/{x}" for x in files])
 
-    def count(self, files: list[str]) -> DataFrame:
+    def count(self, files: list[str]) -> dict[str, Row]:
         """``file`` (as Spark names it) and ``rows`` of each file with rows."""
         if not files:
-            return self.spark.createDataFrame([], "file string, rows long")
-        return self.read(files).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+            return {}
+        counted = self.read(files).groupBy(F.col("_metadata.file_path").alias("file")).agg(F.count("*").alias("rows"))
+        return {self.below(r.file): r for r in counted.collect()}
 
 
 def _current(landed: list[str], manifest: dict) -> list[str]:
@@ -85,8 +86,8 @@ def compact_landed(spark: SparkSession, root: str, schema: StructType, max_rows:
     number, manifest = folder.manifest()
     files = _current(folder.landed(), manifest)
     uncounted = [x for x in files if x not in manifest["files"]]
-    rows = {**dict.fromkeys(uncounted, 0), **{folder.below(r.file): r.rows for r in folder.count(uncounted).collect()}}
-    rows |= manifest["files"]
+    counted = folder.count(uncounted)
+    rows = dict.fromkeys(uncounted, 0) | {file: r.rows for file, r in counted.items()} | manifest["files"]
     groups = defaultdict(list)
     for file in files:
         groups[_group(file)].append(file)
@@ -96,7 +97,8 @@ def compact_landed(spark: SparkSession, root: str, schema: StructType, max_rows:
     after = {group: len(members) for group, members in groups.items()}
     if scattered:
         old = [x for x in files if _group(x) in scattered]
-        new = _rewrite(folder, old, sum(fewest[g] for g in scattered), max_rows)
+        counted |= folder.count([x for x in old if x in manifest["files"]])
+        new = _rewrite(folder, {x: counted[x] for x in old if x in counted}, max_rows)
         for group in scattered:
             written = [n for file, n in new.items() if _group(file) == group]
             if sum(written) != totals[group]:
@@ -109,19 +111,30 @@ def compact_landed(spark: SparkSession, root: str, schema: StructType, max_rows:
     return spark.createDataFrame(report, "group string, files_before long, files_after long, row_count long")
 
 
-def _rewrite(folder: _Folder, files: list[str], parts: int, max_rows: int) -> dict[str, int]:
-    """Write the rows of ``files`` into new full files, and return these with their row counts."""
-    starts, filled = [], defaultdict(int)
-    for row in folder.count(files).orderBy("file").collect():
-        group = _group(folder.below(row.file))
-        starts.append((row.file, group, filled[group]))
-        filled[group] += row.rows
-    placed = folder.spark.createDataFrame(starts, "_file string, _group string, _start long")
-    rows = folder.read(files).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+def _rewrite(folder: _Folder, files: dict[str, Row], max_rows: int) -> dict[str, int]:
+    """Write the rows of counted ``files`` into new full files, and return these with their row counts.
+
+    Every new file has a task of its own, so no task has to sort and write the rows of several.
+    """
+    if not files:
+        return {}
+    groups = defaultdict(list)
+    for file in sorted(files):
+        groups[_group(file)].append(files[file])
+    starts, parts = [], 0
+    for group, members in groups.items():
+        filled = 0
+        for row in members:
+            starts.append((row.file, group, filled, parts))
+            filled += row.rows
+        parts += -(-filled // max_rows)
+    placed = folder.spark.createDataFrame(starts, "_file string, _group string, _start long, _before long")
+    rows = folder.read([*files]).select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
     placed = rows.join(maybe_broadcast(placed, F.octet_length("_file") + 64), "_file")
-    part = F.floor((F.col("_start") + F.col("_index")) / max_rows)
+    placed = placed.withColumn("_part", F.floor((F.col("_start") + F.col("_index")) / max_rows))
+    task = (F.col("_before") + F.col("_part")).cast("int")
     target = f"_compacted/{uuid.uuid4().hex}"
-    placed = placed.withColumn("_part", part).drop("_file", "_index", "_start").repartition(max(parts, 1), "_group", "_part")
+    placed = placed.repartitionById(parts, task).drop("_file", "_index", "_start", "_before")
     placed.write.partitionBy("_group", "_part").parquet(f"{folder.root}/{target}")
     written = folder.spark.read.schema(folder.schema).option("recursiveFileLookup", "true").parquet(f"{folder.root}/{target}")
-    return {folder.below(r.file): r.rows for r in folder.count(list(map(folder.below, written.inputFiles()))).collect()}
+    return {file: r.rows for file, r in folder.count(list(map(folder.below, written.inputFiles()))).items()}

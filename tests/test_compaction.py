@@ -51,6 +51,16 @@ def test_fewest_files_and_the_same_rows(spark, landing, tmp_path):
     assert len(_rows(spark, root)) == 167
 
 
+def test_every_new_file_is_written_by_its_own_task(spark, landing, tmp_path):
+    root, land = landing
+    for month in range(4, 13):
+        land(f"2024-{month:02}", 2, 5)
+    assert len(_compact(spark, root, 20)) == 12
+    written = [x.name for x in tmp_path.rglob("_compacted/**/part-*.parquet")]
+    # Spark puts the number of the writing task first: part-00003-...
+    assert len(written) == 15 and len({x.split("-")[1] for x in written}) == 15
+
+
 @pytest.mark.parametrize("stop", ["before the manifest", "while writing it"])
 def test_a_stop_changes_nothing_for_readers(spark, landing, monkeypatch, stop):
     root, _ = landing
